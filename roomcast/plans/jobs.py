@@ -10,12 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from roomcast.operators import anomalies, nowcast, resample, signals, transforms
 from roomcast.plans.inputs import StudyInputs
 from roomcast.plans.study import Study
-from roomcast.session import new_run_dir
+from roomcast.session import new_run_dir, ship_package
 from roomcast.sources import checkpoint_pages, earnings, labor, quotes, search, sinks
 from roomcast.sources.tables import read_landed
 
@@ -476,3 +475,35 @@ def regime_changes(spark: SparkSession, landed_dir: str) -> DataFrame:
 def market_scorecard(spark: SparkSession, landed_dir: str) -> DataFrame:
     """One row per market: current call, nowcast lead, backtest and risk gaps."""
     return _study(spark, landed_dir).scorecard
+
+
+# ---- streams ----------------------------------------------------------------
+
+def _run_stream(spark: SparkSession, module, landed_dir: str, table: str, glob: str):
+    ship_package(spark)
+    run = new_run_dir(spark, table)
+    query = module.start(spark, landed_dir, sinks.run_path(run, table),
+                         sinks.run_path(run, "_checkpoint"), file_glob=glob)
+    query.awaitTermination()
+    return sinks.run_path(run, table)
+
+
+def quotes_stream_upsert(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Stream the vendor feed into the close table and return the merged table."""
+    from roomcast.streaming import quotes_upsert as stream
+    return stream.close_table(spark, _run_stream(spark, stream, landed_dir, "closes",
+                                                 "quotes.parquet"))
+
+
+def driver_incremental(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Stream landed pages into the driver table and return the merged table."""
+    from roomcast.streaming import driver_incremental as stream
+    return stream.driver_table(spark, _run_stream(spark, stream, landed_dir, "driver",
+                                                  "checkpoint_pages.parquet"))
+
+
+def regime_stream(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Stream watcher runs through change detection and return the change records."""
+    from roomcast.streaming import regime_watch as stream
+    return stream.change_table(spark, _run_stream(spark, stream, landed_dir, "regime_changes",
+                                                  "regime_snapshots.parquet"))

@@ -57,3 +57,32 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, never reused folder under the checkpoint root for one run."""
     return os.path.join(checkpoint_root(spark), "runs",
                         f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (like ``--py-files``).
+
+    Needed only by the stages that run Python code on executors (the
+    stateful regime watcher).  The package is zipped once per session into
+    a run folder and added with ``addPyFile``; on shared cluster storage the
+    package is expected to be shipped at submit time instead.
+    """
+    if spark.conf.get("spark.roomcast.package.shipped", "false") == "true":
+        return
+    import zipfile
+
+    root = os.path.dirname(os.path.abspath(__file__))
+    run = new_run_dir(spark, "package")
+    local = run[len("file:"):] if run.startswith("file:") else run
+    if "://" in local:
+        return  # shared storage on a cluster: ship the package at submit time
+    os.makedirs(local, exist_ok=True)
+    target = os.path.join(local, "roomcast.zip")
+    with zipfile.ZipFile(target, "w") as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    spark.sparkContext.addPyFile(target)
+    spark.conf.set("spark.roomcast.package.shipped", "true")
