@@ -56,3 +56,19 @@ def regime_changes(snapshots: DataFrame) -> DataFrame:
                        changed.alias("changed"),
                        F.when(flipped, F.concat(prev_gate, F.lit(" -> "), F.col("gate")))
                        .otherwise(F.col("gate")).alias("tag"))
+
+
+# DuckDB statement over ``regime_snapshots``: change flags per distinct run.
+RUN_CHANGES_SQL = """
+WITH r AS (
+  SELECT DISTINCT ON (snapshot_id) market, snapshot_id, snapshot_ts, gate,
+         list_sort(coalesce(alerts, []::VARCHAR[])) AS alerts
+  FROM regime_snapshots),
+w AS (
+  SELECT *, lag(gate) OVER o AS pg, lag(alerts) OVER o AS pa, row_number() OVER o AS rn
+  FROM r WINDOW o AS (PARTITION BY market ORDER BY snapshot_ts, snapshot_id))
+SELECT market, snapshot_id, snapshot_ts, gate, alerts,
+       (rn = 1 OR gate <> pg OR alerts <> pa) AS changed,
+       CASE WHEN rn > 1 AND gate <> pg THEN pg || ' -> ' || gate ELSE gate END AS tag
+FROM w
+"""

@@ -87,3 +87,46 @@ def weekly_ffill(monthly: DataFrame, keys: Sequence[str] = MARKET,
             .where(F.col("_a") <= F.col("_b"))
             .select(*keys, F.explode(F.sequence("_a", "_b", F.expr("interval 7 days"))).alias("week"),
                     F.col(value_col).alias("value")))
+
+
+# DuckDB statements of the driver and close resampling over the landed
+# tables (they embed the cleaning statements of the sources).
+def _driver_sql():
+    from roomcast.sources.checkpoint_pages import DAILY_COUNTS_SQL
+    return DAILY_COUNTS_SQL
+
+
+def _closes_sql():
+    from roomcast.sources.quotes import LATEST_CLOSES_SQL
+    return LATEST_CLOSES_SQL
+
+
+DRIVER_MONTHLY_MEAN_SQL = f"""
+WITH d AS ({_driver_sql()}),
+a AS (SELECT market, CAST(date_trunc('month', date) AS DATE) AS month,
+             avg(value) AS value, count(value) AS n_days FROM d GROUP BY ALL),
+s AS (SELECT market, CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))
+                          AS DATE) AS month FROM a GROUP BY market)
+SELECT s.market, s.month, a.value, coalesce(a.n_days, 0) AS n_days
+FROM s LEFT JOIN a USING (market, month)
+"""
+
+DRIVER_WEEKLY_MEAN_SQL = f"""
+WITH d AS ({_driver_sql()}),
+a AS (SELECT market, CAST(date + INTERVAL ((7 - isodow(date)) % 7) DAY AS DATE) AS week,
+             avg(value) AS value FROM d GROUP BY ALL),
+s AS (SELECT market, CAST(unnest(generate_series(min(week), max(week), INTERVAL 7 DAY))
+                          AS DATE) AS week FROM a GROUP BY market)
+SELECT s.market, s.week, a.value FROM s LEFT JOIN a USING (market, week)
+"""
+
+MONTH_END_CLOSE_SQL = f"""
+WITH c AS ({_closes_sql()}),
+a AS (SELECT ticker, any_value(market) AS market, CAST(date_trunc('month', trade_date) AS DATE) AS month,
+             arg_max(close, trade_date) FILTER (WHERE close IS NOT NULL) AS close
+      FROM c GROUP BY ticker, 3),
+s AS (SELECT ticker, any_value(market) AS market,
+             CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month
+      FROM a GROUP BY ticker)
+SELECT s.ticker, s.market, s.month, a.close FROM s LEFT JOIN a USING (ticker, month)
+"""

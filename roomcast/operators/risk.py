@@ -145,3 +145,17 @@ def risk_metrics(returns: DataFrame, base: DataFrame, keys: Sequence[str] = MARK
                     "n_invested", F.col("sharpe").alias("deployed_sharpe"),
                     F.col("sharpe_lo").alias("deployed_lo"),
                     F.col("sharpe_hi").alias("deployed_hi")))
+
+
+# DuckDB statement of the equal-weight basket return over the landed tables.
+def _fwd_sql():
+    from roomcast.operators.transforms import FORWARD_RETURN_SQL
+    return FORWARD_RETURN_SQL
+
+
+EQUAL_WEIGHT_RETURN_SQL = f"""
+SELECT f.market, f.month, avg(f.fwd * 100) AS ew_return, count(*) AS n
+FROM ({_fwd_sql()}) f JOIN securities s ON s.ticker = f.ticker AND s.traded
+WHERE f.fwd IS NOT NULL
+GROUP BY f.market, f.month
+"""

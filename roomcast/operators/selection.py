@@ -118,3 +118,21 @@ def signal_history(trades: DataFrame, keys: Sequence[str] = MARKET) -> DataFrame
                     F.array_join(F.transform("_p", lambda s: s["ticker"]), ", ").alias("picks"),
                     mean.alias("mean_return"),
                     F.when(mean > 0, "up").otherwise("down").alias("direction"))
+
+
+# DuckDB statement of the always-long baseline over the landed tables.
+def _fwd_sql():
+    from roomcast.operators.transforms import FORWARD_RETURN_SQL
+    return FORWARD_RETURN_SQL
+
+
+BASELINE_STATS_SQL = f"""
+WITH r AS (
+  SELECT f.market, f.fwd * 100 AS r
+  FROM ({_fwd_sql()}) f JOIN securities s ON s.ticker = f.ticker AND s.traded
+  WHERE f.fwd IS NOT NULL),
+m AS (SELECT DISTINCT market FROM securities WHERE traded)
+SELECT m.market, avg(CASE WHEN r > 0 THEN 1.0 ELSE 0.0 END) AS baseline_hit,
+       avg(r) AS baseline_mean, count(r) AS n
+FROM m LEFT JOIN r USING (market) GROUP BY m.market
+"""

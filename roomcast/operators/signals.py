@@ -136,3 +136,15 @@ def interest_wide(search: DataFrame, securities: DataFrame, positions: int = 6,
     return (rows.groupBy(*keys, "week")
             .agg(*[F.max(F.when(F.col("ord") == i, F.col("interest"))).alias(f"p{i}")
                    for i in range(1, positions + 1)]))
+
+
+# DuckDB statement of the gate over the landed tables.
+def _accel_sql():
+    from roomcast.operators.transforms import DRIVER_ACCELERATION_SQL
+    return DRIVER_ACCELERATION_SQL
+
+
+DEMAND_GATE_SQL = f"""
+SELECT market, month, yoy, accel, CAST(accel > 0 AS INTEGER) AS gate
+FROM ({_accel_sql()}) a WHERE accel IS NOT NULL
+"""

@@ -89,3 +89,35 @@ def forward_return(month_end: DataFrame, keys: Sequence[str] = ("ticker",),
     w = Window.partitionBy(*keys).orderBy("month")
     return month_end.withColumn("fwd", ratio_growth(F.lead(value_col, horizon).over(w),
                                                     F.col(value_col)))
+
+
+# DuckDB statements of the growth transforms over the landed tables.
+def _monthly_sql():
+    from roomcast.operators.resample import DRIVER_MONTHLY_MEAN_SQL
+    return DRIVER_MONTHLY_MEAN_SQL
+
+
+def _month_end_sql():
+    from roomcast.operators.resample import MONTH_END_CLOSE_SQL
+    return MONTH_END_CLOSE_SQL
+
+
+DRIVER_YOY_SQL = f"""
+SELECT market, month,
+       CASE WHEN l12 IS NULL OR l12 = 0 OR value IS NULL THEN NULL
+            ELSE (value / l12 - 1) * 100 END AS yoy
+FROM (SELECT *, lag(value, 12) OVER (PARTITION BY market ORDER BY month) AS l12
+      FROM ({_monthly_sql()}) m) t
+"""
+
+DRIVER_ACCELERATION_SQL = f"""
+SELECT market, month, yoy, yoy - lag(yoy) OVER (PARTITION BY market ORDER BY month) AS accel
+FROM ({DRIVER_YOY_SQL}) y
+"""
+
+FORWARD_RETURN_SQL = f"""
+SELECT ticker, market, month,
+       CASE WHEN close IS NULL OR close = 0 OR nxt IS NULL THEN NULL ELSE nxt / close - 1 END AS fwd
+FROM (SELECT *, lead(close) OVER (PARTITION BY ticker ORDER BY month) AS nxt
+      FROM ({_month_end_sql()}) m) t
+"""

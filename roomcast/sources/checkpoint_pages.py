@@ -86,3 +86,53 @@ def driver_rejects(pages: DataFrame) -> DataFrame:
     """Body rows whose date or count does not parse, with raw cell text."""
     return (parsed_rows(pages).where(~F.col("ok"))
             .select("page_id", "market", "position", "date_text", "count_text"))
+
+
+# DuckDB statement of the same parse over the ``checkpoint_pages`` table:
+# first-table body rows, trimmed M/D/YYYY dates, digit-only counts.
+PAGE_ROWS_SQL = r"""
+WITH t AS (
+  SELECT page_id, market, page_year, fetched_at,
+         regexp_extract(html, '(?is)<table\b.*?</table>') AS tbl
+  FROM checkpoint_pages),
+b AS (
+  SELECT *, CASE WHEN regexp_extract(tbl, '(?is)<tbody\b[^>]*>(.*?)</tbody>', 1) <> ''
+                 THEN regexp_extract(tbl, '(?is)<tbody\b[^>]*>(.*?)</tbody>', 1)
+                 ELSE tbl END AS body
+  FROM t),
+r AS (
+  SELECT page_id, market, page_year, fetched_at,
+         list_filter(regexp_extract_all(body, '(?is)<tr\b[^>]*>(.*?)</tr>', 1),
+                     lambda x: regexp_matches(x, '(?i)<td\b')) AS rows
+  FROM b),
+e AS (
+  SELECT page_id, market, page_year, fetched_at,
+         unnest(range(1, len(rows) + 1)) AS position, unnest(rows) AS row_html
+  FROM r),
+c AS (
+  SELECT page_id, market, page_year, fetched_at, CAST(position AS INTEGER) AS position,
+         regexp_extract_all(row_html, '(?is)<td\b[^>]*>(.*?)</td>', 1) AS cells
+  FROM e)
+SELECT page_id, market, page_year, fetched_at, position,
+       cells[1] AS date_text, cells[2] AS count_text,
+       CAST(try_strptime(regexp_replace(cells[1], '^\s+|\s+$', '', 'g'), '%m/%d/%Y') AS DATE) AS date,
+       CASE WHEN regexp_matches(regexp_replace(cells[2], '[,\s]', '', 'g'), '^[0-9]+$')
+            THEN CAST(regexp_replace(cells[2], '[,\s]', '', 'g') AS DOUBLE) END AS value
+FROM c
+"""
+
+# Daily driver: first parsed row per (market, date) in page order, from 2019.
+DAILY_COUNTS_SQL = f"""
+SELECT market, date,
+       arg_min(value, (page_year, fetched_at, page_id, position)) AS value
+FROM ({PAGE_ROWS_SQL}) p
+WHERE date IS NOT NULL AND value IS NOT NULL AND date >= DATE '2019-01-01'
+GROUP BY market, date
+"""
+
+# Rows of the first table whose date or count does not parse.
+UNPARSED_ROWS_SQL = f"""
+SELECT page_id, market, position, date_text, count_text
+FROM ({PAGE_ROWS_SQL}) p
+WHERE date IS NULL OR value IS NULL
+"""

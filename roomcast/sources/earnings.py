@@ -22,3 +22,14 @@ def event_calendar(events: DataFrame, start: str = STUDY_START) -> DataFrame:
     return (events.select("event_id", "ticker", ts.alias("event_ts"))
             .where(F.col("event_ts").isNotNull()
                    & (F.col("event_ts") >= F.lit(start).cast("timestamp_ntz"))))
+
+
+# DuckDB statement over ``earnings_events``: wall-clock time, offset dropped.
+EVENT_TIMESTAMPS_SQL = r"""
+SELECT event_id, ticker,
+       try_strptime(regexp_extract(event_time, '^\s*(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})', 1),
+                    '%Y-%m-%d %H:%M:%S') AS event_ts
+FROM earnings_events
+WHERE try_strptime(regexp_extract(event_time, '^\s*(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})', 1),
+                   '%Y-%m-%d %H:%M:%S') >= TIMESTAMP '2019-01-01 00:00:00'
+"""

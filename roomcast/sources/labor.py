@@ -114,3 +114,39 @@ def labor_rejects(payloads: DataFrame) -> DataFrame:
                           F.col("value_text").alias("value"),
                           F.lit("unparsable value").alias("reason")))
     return failed.unionByName(bad_values)
+
+
+# DuckDB statement over ``labor_payloads`` and ``labor_series``: monthly
+# values, latest successful request (then larger id, later listing) wins.
+MONTHLY_VALUES_SQL = r"""
+WITH p AS (
+  SELECT payload_id, market, requested_at,
+         json_extract_string(body, '$.status') AS status,
+         json_extract(body, '$.Results.series') AS series
+  FROM labor_payloads),
+s AS (
+  SELECT payload_id, market, requested_at,
+         unnest(range(len(CAST(series AS JSON[])))) AS series_pos,
+         unnest(CAST(series AS JSON[])) AS s
+  FROM p WHERE status = 'REQUEST_SUCCEEDED' AND series IS NOT NULL),
+o AS (
+  SELECT payload_id, market, requested_at, series_pos,
+         json_extract_string(s, '$.seriesID') AS series_id,
+         unnest(range(len(CAST(json_extract(s, '$.data') AS JSON[])))) AS obs_pos,
+         unnest(CAST(json_extract(s, '$.data') AS JSON[])) AS o
+  FROM s),
+v AS (
+  SELECT o.*, json_extract_string(o.o, '$.year') AS year,
+         json_extract_string(o.o, '$.period') AS period,
+         TRY_CAST(replace(json_extract_string(o.o, '$.value'), ',', '') AS DOUBLE) AS value
+  FROM o)
+SELECT v.market, ls.measure,
+       make_date(CAST(year AS INTEGER), CAST(substr(period, 2, 2) AS INTEGER), 1) AS month,
+       arg_max(struct_pack(v := value, p := payload_id),
+               (requested_at, payload_id, series_pos, obs_pos)).v AS value,
+       arg_max(payload_id, (requested_at, payload_id, series_pos, obs_pos)) AS payload_id
+FROM v JOIN labor_series ls USING (series_id)
+WHERE regexp_matches(period, '^M(0[1-9]|1[0-2])$')
+  AND make_date(CAST(year AS INTEGER), CAST(substr(period, 2, 2) AS INTEGER), 1) >= DATE '2019-01-01'
+GROUP BY 1, 2, 3
+"""

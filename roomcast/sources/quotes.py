@@ -93,3 +93,34 @@ def quote_quality_report(quotes: DataFrame) -> DataFrame:
             .select("market", *[F.col(c).cast("bigint").alias(c) for c in
                                 ("n_rows", "n_keys", "n_repeats", "n_restated",
                                  "n_null_close", "n_nan_close", "n_late")]))
+
+
+# DuckDB statement over ``quotes``: latest load per (ticker, trade_date),
+# NaN closes as NULL.
+LATEST_CLOSES_SQL = """
+SELECT ticker, w.m AS market, trade_date, CASE WHEN isnan(w.c) THEN NULL ELSE w.c END AS close,
+       w.v AS volume, w.l AS loaded_at
+FROM (SELECT ticker, trade_date,
+             arg_max(struct_pack(m := market, c := close, v := volume, l := loaded_at),
+                     loaded_at) AS w
+      FROM quotes GROUP BY ticker, trade_date) t
+"""
+
+# DuckDB statement of the feed validation counts per market.
+FEED_QUALITY_SQL = """
+WITH k AS (
+  SELECT market, ticker, trade_date, count(*) AS n, count(DISTINCT loaded_at) AS loads
+  FROM quotes GROUP BY ALL),
+d AS (SELECT market, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM quotes) GROUP BY market),
+m AS (
+  SELECT market, count(*) AS n_rows,
+         count(*) FILTER (WHERE close IS NULL) AS n_null_close,
+         count(*) FILTER (WHERE isnan(close)) AS n_nan_close,
+         count(*) FILTER (WHERE CAST(timezone('UTC', loaded_at) AS DATE) > trade_date) AS n_late
+  FROM quotes GROUP BY market)
+SELECT m.market, m.n_rows, (SELECT count(*) FROM k WHERE k.market = m.market) AS n_keys,
+       m.n_rows - d.distinct_rows AS n_repeats,
+       (SELECT count(*) FROM k WHERE k.market = m.market AND loads > 1) AS n_restated,
+       m.n_null_close, m.n_nan_close, m.n_late
+FROM m JOIN d USING (market)
+"""

@@ -25,3 +25,14 @@ def search_weekly(pulls: DataFrame) -> DataFrame:
             .select("market", "ticker", "week",
                     F.col("interest").cast("double").alias("interest"),
                     "is_partial"))
+
+
+# DuckDB statement over ``search_interest``: the weeks of each company's
+# latest pull (ties to the larger request id), copies collapsed.
+CURRENT_PULL_WEEKS_SQL = """
+WITH cur AS (
+  SELECT market, ticker, arg_max(request_id, (pulled_at, request_id)) AS request_id
+  FROM search_interest GROUP BY market, ticker)
+SELECT DISTINCT s.market, s.ticker, s.week, CAST(s.interest AS DOUBLE) AS interest, s.is_partial
+FROM search_interest s JOIN cur USING (market, ticker, request_id)
+"""
