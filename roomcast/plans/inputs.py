@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomcast.session import new_run_dir
 from roomcast.sources import checkpoint_pages, earnings, labor, quotes, search
-from roomcast.sources.tables import read_landed
+from roomcast.sources.sinks import run_path, write_table
+from roomcast.sources.tables import SCHEMAS, read_landed, table_path
+
+# Cleaned inputs already written in this process, by landed folder state.
+_STORED: dict[tuple, StudyInputs] = {}
 
 
 @dataclass(frozen=True)
@@ -48,6 +54,29 @@ class StudyInputs:
             calendar=earnings.event_calendar(read("earnings_events")),
         )
 
+    @classmethod
+    def stored(cls, spark: SparkSession, landed_dir: str) -> StudyInputs:
+        """Cleaned inputs written once to the shared checkpoint folder and read back.
+
+        Ingestion (page parsing, payload flattening, pull selection, close
+        merging) then runs once per state of the landed tables instead of
+        once per analysis, and every analysis starts from compact Parquet
+        tables with pushdown and pruning.  The landed files' sizes and
+        modification times are part of the key, so new landings are
+        picked up.
+        """
+        key = (id(spark), landed_dir, _landed_state(landed_dir))
+        if key not in _STORED:
+            _STORED[key] = cls.from_landed(spark, landed_dir).write(spark)
+        return _STORED[key]
+
+    def write(self, spark: SparkSession) -> StudyInputs:
+        """Write every cleaned input under a fresh run folder and read it back."""
+        run = new_run_dir(spark, "inputs")
+        return replace(self, **{name: write_table(getattr(self, name), run_path(run, name))
+                                for name in ("driver", "labor", "search", "closes",
+                                             "calendar")})
+
     @property
     def entity_keys(self) -> list[str]:
         """Keys of company-level rows: the group keys other than market, plus ticker."""
@@ -98,3 +127,16 @@ class StudyInputs:
         for p in parts[1:]:
             out = out.unionByName(p)
         return out.select(*self.keys)
+
+
+def _landed_state(landed_dir: str) -> tuple:
+    """Sizes and modification times of the landed files (local paths only)."""
+    state = []
+    for name in SCHEMAS:
+        path = table_path(landed_dir, name)
+        try:
+            st = os.stat(path)
+            state.append((name, st.st_size, st.st_mtime_ns))
+        except OSError:
+            state.append((name, None, None))
+    return tuple(state)

@@ -29,7 +29,7 @@ def _persist(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
 
 
 def _inputs(spark, landed_dir) -> StudyInputs:
-    return StudyInputs.from_landed(spark, landed_dir)
+    return StudyInputs.stored(spark, landed_dir)
 
 
 def _study(spark, landed_dir, cut: str | None = None) -> Study:
