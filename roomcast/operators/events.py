@@ -121,8 +121,8 @@ def upcoming_events(calendar: DataFrame, securities: DataFrame, as_of: str,
     start = F.lit(as_of).cast("timestamp_ntz")
     nxt = (calendar.where(F.col("event_ts") >= start).groupBy("ticker")
            .agg(F.min("event_ts").alias("event_ts")))
-    days = F.floor((F.unix_micros(F.col("event_ts").cast("timestamp"))
-                    - F.unix_micros(start.cast("timestamp"))) / 86_400_000_000).cast("int")
+    # from midnight, whole days rounded down are the difference of the dates
+    days = F.datediff(F.to_date("event_ts"), F.lit(as_of).cast("date"))
     return (nxt.withColumn("days_out", days).where(F.col("days_out") <= within_days)
             .join(securities.select("ticker", "market"), "ticker", "left")
             .select("ticker", "market", "event_ts", "days_out"))

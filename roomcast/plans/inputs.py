@@ -119,7 +119,13 @@ class StudyInputs:
 
     def traded_markets(self) -> DataFrame:
         """Key rows of every market with traded companies (per window if any)."""
-        markets = self.securities.where(F.col("traded")).select("market").distinct()
+        return self._per_window(self.securities.where(F.col("traded")).select("market").distinct())
+
+    def all_markets(self) -> DataFrame:
+        """Key rows of every market with listed companies (per window if any)."""
+        return self._per_window(self.securities.select("market").distinct())
+
+    def _per_window(self, markets: DataFrame) -> DataFrame:
         if not self.starts:
             return markets
         parts = [markets.withColumn("start", F.lit(s).cast("date")) for s in self.starts]

@@ -404,7 +404,7 @@ def study_risk(spark: SparkSession, landed_dir: str, cut: str = STUDY_CUT) -> Da
     """Headline risk and significance on the study window."""
     s = _study(spark, landed_dir, cut)
     sig = s.significance.select("market", "naive_p", "clustered_p", "gate_p")
-    return s.risk.join(sig, "market", "left")
+    return s.risk.join(sig, "market")
 
 
 def stress_test(spark: SparkSession, landed_dir: str, start: str = STRESS_START) -> DataFrame:

@@ -31,8 +31,14 @@ class Study:
     # ---- shared frames -------------------------------------------------
     @cached_property
     def base(self) -> DataFrame:
+        """Markets with traded companies: the rows of selection results."""
         return self.inputs.traded_markets()
 
+    @cached_property
+    def markets(self) -> DataFrame:
+        """Every market with listed companies: the rows of market-wide results."""
+        return self.inputs.all_markets()
+
     @cached_property
     def driver_monthly(self) -> DataFrame:
         return resample.monthly_mean(self.inputs.driver, self.keys)
@@ -86,15 +92,15 @@ class Study:
 
     @cached_property
     def series_stats(self) -> DataFrame:
-        return risk.series_stats(self.returns, self.base, self.keys)
+        return risk.series_stats(self.returns, self.markets, self.keys)
 
     @cached_property
     def deployed(self) -> DataFrame:
-        return risk.deployed_stats(self.returns, self.base, self.keys)
+        return risk.deployed_stats(self.returns, self.markets, self.keys)
 
     @cached_property
     def risk(self) -> DataFrame:
-        return risk.risk_metrics(self.returns, self.base, self.keys)
+        return risk.risk_metrics(self.returns, self.markets, self.keys)
 
     @cached_property
     def naive_test(self) -> DataFrame:
@@ -106,7 +112,7 @@ class Study:
 
     @cached_property
     def welch_test(self) -> DataFrame:
-        return validation.gate_welch_test(self.gate, self.ew, self.base, self.keys)
+        return validation.gate_welch_test(self.gate, self.ew, self.markets, self.keys)
 
     @cached_property
     def significance(self) -> DataFrame:
@@ -116,12 +122,12 @@ class Study:
     @cached_property
     def pooled(self) -> DataFrame:
         return validation.pooled_validation(self.accel, self.fwd, self.inputs.securities,
-                                            self.base, self.keys)
+                                            self.markets, self.keys)
 
     @cached_property
     def bucket_pooled(self) -> DataFrame:
         return validation.pooled_validation(self.accel, self.fwd, self.inputs.securities,
-                                            self.base, self.keys, by=("bucket",))
+                                            self.markets, self.keys, by=("bucket",))
 
     @cached_property
     def current(self) -> DataFrame:

@@ -66,6 +66,11 @@ def close_prices(closes: DataFrame, securities: DataFrame,
     return out
 
 
+def utc_date(ts):
+    """Calendar date of an instant in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / 86_400_000_000).cast("int"))
+
+
 def quote_quality_report(quotes: DataFrame) -> DataFrame:
     """Per-market validation counts of the raw vendor feed.
 
@@ -80,7 +85,7 @@ def quote_quality_report(quotes: DataFrame) -> DataFrame:
                     F.count_distinct("loaded_at").alias("loads"),
                     F.sum(F.when(F.col("close").isNull(), F.col("copies"))).alias("null_close"),
                     F.sum(F.when(F.isnan("close"), F.col("copies"))).alias("nan_close"),
-                    F.sum(F.when(F.to_date("loaded_at") > F.col("trade_date"),
+                    F.sum(F.when(utc_date(F.col("loaded_at")) > F.col("trade_date"),
                                  F.col("copies"))).alias("late")))
     return (per_key.groupBy("market")
             .agg(F.sum("rows").alias("n_rows"),
