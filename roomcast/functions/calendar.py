@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -42,3 +42,29 @@ def month_spine(df: DataFrame, keys: Sequence[str], date_col: str = "month") ->
 
 def week_spine(df: DataFrame, keys: Sequence[str], date_col: str = "week") -> DataFrame:
     return spine(df, keys, date_col, "7 days")
+
+
+def fill_gaps(df: DataFrame, keys: Sequence[str], date_col: str, step: str) -> DataFrame:
+    """Insert the missing periods between each key's rows, with NULL values.
+
+    One window pass: every row explodes into itself plus the empty periods
+    up to the key's next row, so no bounds pass or join back is needed and
+    the result stays partitioned by ``keys`` for later windows.  ``step``
+    is ``'1 month'`` or ``'7 days'``; other columns are NULL on new rows.
+    """
+    keys = list(keys)
+    w = Window.partitionBy(*keys).orderBy(date_col)
+    nxt = F.col("_next")
+    if step == "1 month":
+        last = F.add_months(nxt, -1)
+    else:
+        last = F.date_sub(nxt, int(step.split()[0]))
+    periods = F.when(nxt.isNull() | (last < F.col(date_col)), F.array(F.col(date_col))) \
+        .otherwise(F.sequence(F.col(date_col), last, F.expr(f"interval {step}")))
+    others = [c for c in df.columns if c not in keys and c != date_col]
+    exploded = (df.withColumn("_next", F.lead(date_col).over(w))
+                .select(*keys, F.col(date_col).alias("_own"), *others,
+                        F.explode(periods).alias(date_col)))
+    own = F.col(date_col) == F.col("_own")
+    return exploded.select(*keys, date_col,
+                           *[F.when(own, F.col(c)).alias(c) for c in others])

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomcast.functions.calendar import month_spine
+from roomcast.functions.calendar import fill_gaps
 from roomcast.functions.stats import pair_count, pearson, t_two_sided_p
 from roomcast.operators.transforms import deseasonalize, mom_growth, with_yoy
 
@@ -26,7 +26,7 @@ def measure_monthly(labor: DataFrame, keys: Sequence[str] = MARKET,
     rows = labor if measures is None else labor.where(F.col("measure").isin(*measures))
     rows = rows.select(*keys, "measure", "month", "value")
     skeys = list(keys) + ["measure"]
-    return month_spine(rows, skeys).join(rows, skeys + ["month"], "left")
+    return fill_gaps(rows, skeys, "month", "1 month")
 
 
 def nonnull_yoy(monthly: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomcast.functions.calendar import month_spine, month_start, week_ending, week_spine
+from roomcast.functions.calendar import fill_gaps, month_start, week_ending
 
 MARKET = ("market",)
 
@@ -23,7 +23,7 @@ def monthly_mean(daily: DataFrame, keys: Sequence[str] = MARKET,
     agg = (daily.withColumn("month", month_start(date_col))
            .groupBy(*keys, "month")
            .agg(F.avg(value_col).alias("value"), F.count(value_col).alias("n_days")))
-    return (month_spine(agg, keys).join(agg, keys + ["month"], "left")
+    return (fill_gaps(agg, keys, "month", "1 month")
             .select(*keys, "month", "value",
                     F.coalesce("n_days", F.lit(0)).cast("bigint").alias("n_days")))
 
@@ -44,12 +44,12 @@ def monthly_last(daily: DataFrame, keys: Sequence[str] = ("ticker",),
            .agg(*[F.first(c, ignorenulls=True).alias(c) for c in carry],
                 F.max_by(value_col, F.when(F.col(value_col).isNotNull(),
                                            F.col(date_col))).alias(value_col)))
-    spine = month_spine(agg, keys)
+    filled = fill_gaps(agg, keys, "month", "1 month")
     if carry:
-        attrs = agg.groupBy(*keys).agg(*[F.first(c, ignorenulls=True).alias(c) for c in carry])
-        spine = spine.join(attrs, keys)
-    return (spine.join(agg.drop(*carry), keys + ["month"], "left")
-            .select(*keys, *carry, "month", value_col))
+        w = Window.partitionBy(*keys)
+        filled = filled.select(*keys, *[F.first(c, ignorenulls=True).over(w).alias(c)
+                                        for c in carry], "month", value_col)
+    return filled.select(*keys, *carry, "month", value_col)
 
 
 def weekly_mean(daily: DataFrame, keys: Sequence[str] = MARKET,
@@ -61,8 +61,7 @@ def weekly_mean(daily: DataFrame, keys: Sequence[str] = MARKET,
     keys = list(keys)
     agg = (daily.withColumn("week", week_ending(date_col))
            .groupBy(*keys, "week").agg(F.avg(value_col).alias("value")))
-    return (week_spine(agg, keys).join(agg, keys + ["week"], "left")
-            .select(*keys, "week", "value"))
+    return fill_gaps(agg, keys, "week", "7 days").select(*keys, "week", "value")
 
 
 def weekly_ffill(monthly: DataFrame, keys: Sequence[str] = MARKET,

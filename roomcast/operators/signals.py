@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomcast.functions.calendar import month_spine, month_start, week_ending, week_spine
+from roomcast.functions.calendar import fill_gaps, month_start, week_ending, week_spine
 from roomcast.operators.resample import monthly_mean, weekly_ffill, weekly_mean
 from roomcast.operators.transforms import acceleration, with_yoy, yoy_growth, zscore_full
 
@@ -40,7 +40,7 @@ def monthly_interest_yoy(search: DataFrame, keys: Sequence[str] = MARKET) -> Dat
     ekeys = list(keys) + ["ticker"]
     agg = (search.withColumn("month", month_start("week"))
            .groupBy(*ekeys, "month").agg(F.avg("interest").alias("value")))
-    monthly = month_spine(agg, ekeys).join(agg, ekeys + ["month"], "left")
+    monthly = fill_gaps(agg, ekeys, "month", "1 month")
     return with_yoy(monthly, ekeys, out="brand_mom").select(*ekeys, "month", "brand_mom")
 
 

@@ -65,7 +65,8 @@ class StudyInputs:
         modification times are part of the key, so new landings are
         picked up.
         """
-        key = (id(spark), landed_dir, _landed_state(landed_dir))
+        app = spark.sparkContext.applicationId
+        key = (app, landed_dir, _landed_state(landed_dir))
         if key not in _STORED:
             _STORED[key] = cls.from_landed(spark, landed_dir).write(spark)
         return _STORED[key]

@@ -32,9 +32,20 @@ def _inputs(spark, landed_dir) -> StudyInputs:
     return StudyInputs.stored(spark, landed_dir)
 
 
+_STUDIES: dict[tuple, Study] = {}
+
+
 def _study(spark, landed_dir, cut: str | None = None) -> Study:
+    """The study over the stored inputs, shared by every job of the session.
+
+    Its shared intermediates are checkpointed once, so a second report over
+    the same landed state starts from stored period-grain tables.
+    """
     inputs = _inputs(spark, landed_dir)
-    return Study(inputs.cut(cut) if cut else inputs)
+    key = (id(inputs), cut)
+    if key not in _STUDIES:
+        _STUDIES[key] = Study(inputs.cut(cut) if cut else inputs, materialize=True)
+    return _STUDIES[key]
 
 
 # ---- ingestion ---------------------------------------------------------------
@@ -419,7 +430,7 @@ def stress_test(spark: SparkSession, landed_dir: str, start: str = STRESS_START)
 def stress_windows(spark: SparkSession, landed_dir: str,
                    starts: tuple[str, ...] = STRESS_STARTS) -> DataFrame:
     """Stress statistics for several start dates in one plan, keyed by start."""
-    s = Study(_inputs(spark, landed_dir).windows(starts))
+    s = Study(_inputs(spark, landed_dir).windows(starts), materialize=True)
     return s.series_stats.select("market", "start", "portfolio", "months", "total_growth",
                                  "ann_return", "ann_vol", "sharpe", "max_drawdown", "in_market")
 

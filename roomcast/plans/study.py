@@ -17,16 +17,30 @@ from roomcast.operators import (
     validation,
 )
 from roomcast.plans.inputs import StudyInputs
+from roomcast.session import checkpoint_root
 
 UPCOMING_AS_OF = "2027-01-09"
 
 
 class Study:
-    """Every result of the study for the given inputs, keyed by ``inputs.keys``."""
+    """Every result of the study for the given inputs, keyed by ``inputs.keys``.
 
-    def __init__(self, inputs: StudyInputs):
+    With ``materialize`` the period-grain tables that several results share
+    (acceleration, momentum, forward returns, picks, trades, returns, weekly
+    signals) are checkpointed into the shared checkpoint folder when first
+    used, so each is computed once and later plans start from stored rows.
+    """
+
+    def __init__(self, inputs: StudyInputs, materialize: bool = False):
         self.inputs = inputs
         self.keys = list(inputs.keys)
+        self.materialize = materialize
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        if not self.materialize:
+            return df
+        checkpoint_root(df.sparkSession)
+        return df.checkpoint(eager=True)
 
     # ---- shared frames -------------------------------------------------
     @cached_property
@@ -45,8 +59,8 @@ class Study:
 
     @cached_property
     def accel(self) -> DataFrame:
-        return transforms.acceleration(transforms.yoy_growth(self.driver_monthly, self.keys),
-                                       self.keys)
+        return self._keep(transforms.acceleration(
+            transforms.yoy_growth(self.driver_monthly, self.keys), self.keys))
 
     @cached_property
     def gate(self) -> DataFrame:
@@ -54,12 +68,12 @@ class Study:
 
     @cached_property
     def momentum(self) -> DataFrame:
-        return signals.entity_momentum(self.gate, self.inputs.search, self.inputs.securities,
-                                       self.keys)
+        return self._keep(signals.entity_momentum(self.gate, self.inputs.search,
+                                                  self.inputs.securities, self.keys))
 
     @cached_property
     def picks(self) -> DataFrame:
-        return selection.gated_topk(self.gate, self.momentum, self.keys)
+        return self._keep(selection.gated_topk(self.gate, self.momentum, self.keys))
 
     @cached_property
     def month_end(self) -> DataFrame:
@@ -67,11 +81,11 @@ class Study:
 
     @cached_property
     def fwd(self) -> DataFrame:
-        return transforms.forward_return(self.month_end, self.inputs.entity_keys)
+        return self._keep(transforms.forward_return(self.month_end, self.inputs.entity_keys))
 
     @cached_property
     def trades(self) -> DataFrame:
-        return selection.backtest_trades(self.picks, self.fwd, self.keys)
+        return self._keep(selection.backtest_trades(self.picks, self.fwd, self.keys))
 
     @cached_property
     def baseline(self) -> DataFrame:
@@ -88,7 +102,7 @@ class Study:
 
     @cached_property
     def returns(self) -> DataFrame:
-        return risk.strategy_returns(self.ew, self.trades, self.keys)
+        return self._keep(risk.strategy_returns(self.ew, self.trades, self.keys))
 
     @cached_property
     def series_stats(self) -> DataFrame:
@@ -167,7 +181,8 @@ class Study:
     @cached_property
     def weekly_signals(self) -> DataFrame:
         i = self.inputs
-        return signals.weekly_signals(i.driver, i.search, i.labor, i.securities, self.keys)
+        return self._keep(signals.weekly_signals(i.driver, i.search, i.labor, i.securities,
+                                                 self.keys))
 
     @cached_property
     def anomalies(self) -> DataFrame:
