@@ -62,9 +62,13 @@ def driver_rejects(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 
 def labor_monthly(spark: SparkSession, landed_dir: str) -> DataFrame:
-    """Merge labor payloads into the monthly indicator table and store it."""
-    out = labor.labor_monthly(read_landed(spark, landed_dir, "labor_payloads"),
-                              read_landed(spark, landed_dir, "labor_series"))
+    """Merge labor payloads into the monthly indicator table and store it.
+
+    Failed payloads and unparsable values are set aside in their own table.
+    """
+    payloads = read_landed(spark, landed_dir, "labor_payloads")
+    _persist(spark, labor.labor_rejects(payloads), "labor_rejects")
+    out = labor.labor_monthly(payloads, read_landed(spark, landed_dir, "labor_series"))
     return _persist(spark, out, "labor_monthly")
 
 
