@@ -126,3 +126,19 @@ def upcoming_events(calendar: DataFrame, securities: DataFrame, as_of: str,
     return (nxt.withColumn("days_out", days).where(F.col("days_out") <= within_days)
             .join(securities.select("ticker", "market"), "ticker", "left")
             .select("ticker", "market", "event_ts", "days_out"))
+
+
+def _calendar_sql():
+    from roomcast.sources.earnings import EVENT_TIMESTAMPS_SQL
+    return EVENT_TIMESTAMPS_SQL
+
+
+# Next event per ticker within 30 days of 2027-01-09.
+UPCOMING_EVENTS_SQL = f"""
+WITH n AS (SELECT ticker, min(event_ts) AS event_ts FROM ({_calendar_sql()}) e
+           WHERE event_ts >= TIMESTAMP '2027-01-09 00:00:00' GROUP BY ticker)
+SELECT n.ticker, s.market, n.event_ts,
+       CAST(date_diff('day', DATE '2027-01-09', CAST(n.event_ts AS DATE)) AS INTEGER) AS days_out
+FROM n LEFT JOIN securities s USING (ticker)
+WHERE date_diff('day', DATE '2027-01-09', CAST(n.event_ts AS DATE)) <= 30
+"""

@@ -129,3 +129,19 @@ s AS (SELECT ticker, any_value(market) AS market,
       FROM a GROUP BY ticker)
 SELECT s.ticker, s.market, s.month, a.close FROM s LEFT JOIN a USING (ticker, month)
 """
+
+
+def _labor_sql():
+    from roomcast.sources.labor import MONTHLY_VALUES_SQL
+    return MONTHLY_VALUES_SQL
+
+
+# Job openings carried onto Sundays with an as-of join (NULL values kept).
+JOB_OPENINGS_SUNDAYS_SQL = f"""
+WITH l AS (SELECT market, month, value FROM ({_labor_sql()}) m WHERE measure = 'job_openings'),
+b AS (SELECT market, min(month) AS lo, max(month) AS hi FROM l GROUP BY market),
+s AS (SELECT market, CAST(unnest(generate_series(
+          lo + INTERVAL ((7 - isodow(lo)) % 7) DAY, hi + INTERVAL ((7 - isodow(hi)) % 7) DAY,
+          INTERVAL 7 DAY)) AS DATE) AS week FROM b)
+SELECT s.market, s.week, l.value FROM s ASOF JOIN l ON s.market = l.market AND l.month <= s.week
+"""

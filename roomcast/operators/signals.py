@@ -148,3 +148,38 @@ DEMAND_GATE_SQL = f"""
 SELECT market, month, yoy, accel, CAST(accel > 0 AS INTEGER) AS gate
 FROM ({_accel_sql()}) a WHERE accel IS NOT NULL
 """
+
+
+def _weekly_search_sql():
+    from roomcast.sources.search import CURRENT_PULL_WEEKS_SQL
+    return CURRENT_PULL_WEEKS_SQL
+
+
+def _driver_sql():
+    from roomcast.sources.checkpoint_pages import DAILY_COUNTS_SQL
+    return DAILY_COUNTS_SQL
+
+
+# Wide weekly interest by traded position.
+INTEREST_BY_POSITION_SQL = f"""
+SELECT s.market, s.week,
+       max(CASE WHEN c.ord = 1 THEN s.interest END) AS p1,
+       max(CASE WHEN c.ord = 2 THEN s.interest END) AS p2,
+       max(CASE WHEN c.ord = 3 THEN s.interest END) AS p3,
+       max(CASE WHEN c.ord = 4 THEN s.interest END) AS p4,
+       max(CASE WHEN c.ord = 5 THEN s.interest END) AS p5,
+       max(CASE WHEN c.ord = 6 THEN s.interest END) AS p6
+FROM ({_weekly_search_sql()}) s
+JOIN securities c ON c.ticker = s.ticker AND c.market = s.market AND c.traded
+GROUP BY s.market, s.week
+"""
+
+# Stand-in interest of 50 for traded companies over every driver week.
+CONSTANT_INTEREST_SQL = f"""
+WITH d AS (SELECT market, CAST(date + INTERVAL ((7 - isodow(date)) % 7) DAY AS DATE) AS week
+           FROM ({_driver_sql()}) x),
+s AS (SELECT market, CAST(unnest(generate_series(min(week), max(week), INTERVAL 7 DAY)) AS DATE)
+             AS week FROM d GROUP BY market)
+SELECT s.market, c.ticker, s.week, 50.0 AS interest
+FROM s JOIN securities c ON c.market = s.market AND c.traded
+"""

@@ -121,3 +121,52 @@ SELECT ticker, market, month,
 FROM (SELECT *, lead(close) OVER (PARTITION BY ticker ORDER BY month) AS nxt
       FROM ({_month_end_sql()}) m) t
 """
+
+
+def _labor_sql():
+    from roomcast.sources.labor import MONTHLY_VALUES_SQL
+    return MONTHLY_VALUES_SQL
+
+
+def _weekly_search_sql():
+    from roomcast.sources.search import CURRENT_PULL_WEEKS_SQL
+    return CURRENT_PULL_WEEKS_SQL
+
+
+# One-month growth of the driver mean and of target employment on their spines.
+DRIVER_TARGET_GROWTH_SQL = f"""
+WITH t AS (SELECT market, month, value FROM ({_labor_sql()}) l WHERE measure = 'accom_emp'),
+ts AS (SELECT market, CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))
+                           AS DATE) AS month FROM t GROUP BY market),
+both_series AS (
+  SELECT market, 'driver' AS series, month, value FROM ({_monthly_sql()}) d
+  UNION ALL
+  SELECT ts.market, 'target', ts.month, t.value FROM ts LEFT JOIN t USING (market, month))
+SELECT market, series, month,
+       CASE WHEN p IS NULL OR p = 0 OR value IS NULL THEN NULL ELSE value / p - 1 END AS growth
+FROM (SELECT *, lag(value) OVER (PARTITION BY market, series ORDER BY month) AS p
+      FROM both_series) x
+"""
+
+# Growth minus its calendar-month mean.
+DESEASONALIZED_GROWTH_SQL = f"""
+SELECT market, series, month,
+       growth - avg(growth) OVER (PARTITION BY market, series, month(month)) AS deseason
+FROM ({DRIVER_TARGET_GROWTH_SQL}) g
+"""
+
+# Whole-sample and trailing 52-row z of weekly search interest.
+SEARCH_Z_FULL_SQL = f"""
+SELECT market, ticker, week, CASE WHEN sd > 0 THEN (interest - m) / sd END AS z
+FROM (SELECT *, avg(interest) OVER w AS m, stddev_samp(interest) OVER w AS sd
+      FROM ({_weekly_search_sql()}) s WINDOW w AS (PARTITION BY market, ticker)) x
+"""
+
+SEARCH_Z_ROLLING_SQL = f"""
+SELECT market, ticker, week, CASE WHEN c = 52 AND sd > 0 THEN (interest - m) / sd END AS z
+FROM (SELECT *, count(interest) OVER w AS c, avg(interest) OVER w AS m,
+             stddev_samp(interest) OVER w AS sd
+      FROM ({_weekly_search_sql()}) s
+      WINDOW w AS (PARTITION BY market, ticker ORDER BY week
+                   ROWS BETWEEN 51 PRECEDING AND CURRENT ROW)) x
+"""

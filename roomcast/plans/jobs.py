@@ -522,3 +522,36 @@ def regime_stream(spark: SparkSession, landed_dir: str) -> DataFrame:
     from roomcast.streaming import regime_watch as stream
     return stream.change_table(spark, _run_stream(spark, stream, landed_dir, "regime_changes",
                                                   "regime_snapshots.parquet"))
+
+
+
+# ---- DuckDB statements of the cleaned-series reports ----------------------------
+
+def _cleaned_series_sql(cut: str | None) -> str:
+    from roomcast.sources.checkpoint_pages import DAILY_COUNTS_SQL
+    from roomcast.sources.labor import MONTHLY_VALUES_SQL
+    from roomcast.sources.quotes import LATEST_CLOSES_SQL
+    from roomcast.sources.search import CURRENT_PULL_WEEKS_SQL
+    where = f"WHERE date >= DATE '{cut}'" if cut else ""
+    return f"""
+SELECT * FROM (
+  SELECT 'driver' AS source, market, 'driver' AS series, date, value FROM ({DAILY_COUNTS_SQL}) a
+  UNION ALL
+  SELECT 'labor', market, measure, month, value FROM ({MONTHLY_VALUES_SQL}) b
+  UNION ALL
+  SELECT 'search', market, ticker, week, interest FROM ({CURRENT_PULL_WEEKS_SQL}) c
+  UNION ALL
+  SELECT 'price', market, ticker, trade_date, close FROM ({LATEST_CLOSES_SQL}) d) x
+{where}
+"""
+
+
+# Cleaned series cut at the study start.
+STUDY_SLICE_SQL = _cleaned_series_sql(STUDY_CUT)
+
+# First and latest dates and row counts of every cleaned series.
+SERIES_FRESHNESS_SQL = f"""
+SELECT source, market, series, min(date) AS first_date, max(date) AS last_date,
+       count(*) AS n_rows, count(value) AS n_values
+FROM ({_cleaned_series_sql(None)}) s GROUP BY source, market, series
+"""

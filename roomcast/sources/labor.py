@@ -150,3 +150,32 @@ WHERE regexp_matches(period, '^M(0[1-9]|1[0-2])$')
   AND make_date(CAST(year AS INTEGER), CAST(substr(period, 2, 2) AS INTEGER), 1) >= DATE '2019-01-01'
 GROUP BY 1, 2, 3
 """
+
+
+# DuckDB statement of the quarantine: failed payloads with their messages,
+# and monthly entries of successful payloads whose value does not parse.
+REJECTED_ENTRIES_SQL = r"""
+WITH p AS (
+  SELECT payload_id, market, json_extract_string(body, '$.status') AS status,
+         json_extract(body, '$.message') AS message,
+         json_extract(body, '$.Results.series') AS series
+  FROM labor_payloads),
+s AS (
+  SELECT payload_id, market, unnest(CAST(series AS JSON[])) AS s
+  FROM p WHERE status = 'REQUEST_SUCCEEDED' AND series IS NOT NULL),
+o AS (
+  SELECT payload_id, market, json_extract_string(s, '$.seriesID') AS series_id,
+         unnest(CAST(json_extract(s, '$.data') AS JSON[])) AS o
+  FROM s)
+SELECT payload_id, market, 'payload' AS kind, CAST(NULL AS VARCHAR) AS series_id,
+       CAST(NULL AS VARCHAR) AS year, CAST(NULL AS VARCHAR) AS period,
+       CAST(NULL AS VARCHAR) AS value,
+       coalesce(array_to_string(CAST(message AS VARCHAR[]), ' | '), '') AS reason
+FROM p WHERE status IS DISTINCT FROM 'REQUEST_SUCCEEDED'
+UNION ALL
+SELECT payload_id, market, 'value', series_id, json_extract_string(o, '$.year'),
+       json_extract_string(o, '$.period'), json_extract_string(o, '$.value'), 'unparsable value'
+FROM o
+WHERE regexp_matches(json_extract_string(o, '$.period'), '^M(0[1-9]|1[0-2])$')
+  AND TRY_CAST(replace(json_extract_string(o, '$.value'), ',', '') AS DOUBLE) IS NULL
+"""

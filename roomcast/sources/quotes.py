@@ -129,3 +129,14 @@ SELECT m.market, m.n_rows, (SELECT count(*) FROM k WHERE k.market = m.market) AS
        m.n_null_close, m.n_nan_close, m.n_late
 FROM m JOIN d USING (market)
 """
+
+
+# DuckDB statement of the traded and universe close sets from the fetch start.
+CLOSE_SETS_SQL = f"""
+WITH c AS ({LATEST_CLOSES_SQL})
+SELECT 'traded' AS set, market, ticker, trade_date, close FROM c
+WHERE trade_date >= DATE '2019-01-01' AND ticker IN (SELECT ticker FROM securities WHERE traded)
+UNION ALL
+SELECT 'universe', market, ticker, trade_date, close FROM c
+WHERE trade_date >= DATE '2019-01-01' AND ticker IN (SELECT ticker FROM securities)
+"""

@@ -4,12 +4,24 @@ from __future__ import annotations
 
 import pytest
 
-from roomcast.operators import regime, resample, risk, selection, signals, transforms
+from roomcast.operators import events, regime, resample, risk, selection, signals, transforms
 from roomcast.plans import jobs
 from roomcast.sources import checkpoint_pages, earnings, labor, quotes, search
 from tests.frames import close_rows, duck, duck_rows, spark_rows
 
 CASES = {
+    "labor_rejects": (jobs.labor_rejects, labor.REJECTED_ENTRIES_SQL),
+    "close_prices": (jobs.close_prices, quotes.CLOSE_SETS_SQL),
+    "weekly_ffill": (jobs.weekly_ffill, resample.JOB_OPENINGS_SUNDAYS_SQL),
+    "mom_growth": (jobs.mom_growth, transforms.DRIVER_TARGET_GROWTH_SQL),
+    "deseasonalize": (jobs.deseasonalize, transforms.DESEASONALIZED_GROWTH_SQL),
+    "zscore_full": (jobs.zscore_full, transforms.SEARCH_Z_FULL_SQL),
+    "rolling_zscore": (jobs.rolling_zscore, transforms.SEARCH_Z_ROLLING_SQL),
+    "interest_wide": (jobs.interest_wide, signals.INTEREST_BY_POSITION_SQL),
+    "constant_panel": (jobs.constant_panel, signals.CONSTANT_INTEREST_SQL),
+    "upcoming_events": (jobs.upcoming_events, events.UPCOMING_EVENTS_SQL),
+    "study_slice": (jobs.study_slice, jobs.STUDY_SLICE_SQL),
+    "series_freshness": (jobs.series_freshness, jobs.SERIES_FRESHNESS_SQL),
     "driver_daily": (jobs.driver_daily, checkpoint_pages.DAILY_COUNTS_SQL),
     "driver_rejects": (jobs.driver_rejects, checkpoint_pages.UNPARSED_ROWS_SQL),
     "labor_monthly": (jobs.labor_monthly, labor.MONTHLY_VALUES_SQL),
