@@ -128,16 +128,22 @@ def correlation_test(changes: DataFrame, keys: Sequence[str] = MARKET) -> DataFr
     return changes.select(*keys, r.alias("r"), n.alias("n"), t.alias("t"), p.alias("p"))
 
 
+def nowcast_record(lags: DataFrame, changes: DataFrame, base: DataFrame,
+                   keys: Sequence[str] = MARKET) -> DataFrame:
+    """Join the lag, change-correlation and significance results per key row."""
+    keys = list(keys)
+    best = best_lag(lags, base, keys)
+    test = correlation_test(changes, keys).select(*keys, F.col("p").alias("r_deseason_p"))
+    return (best.join(changes, keys, "left").join(test, keys, "left")
+            .select(*keys, "r_levels", "r_mom_growth", "r_deseason", "r_deseason_p",
+                    "r_deseason_n", "r_diff_yoy", "best_lag_months", "best_r"))
+
+
 def demand_nowcast(driver_monthly: DataFrame, target_monthly: DataFrame, base: DataFrame,
                    keys: Sequence[str] = MARKET) -> tuple[DataFrame, DataFrame]:
     """One nowcast record per key row, and the lag table it was built from."""
     keys = list(keys)
     lags = lag_correlation(nonnull_yoy(driver_monthly, keys),
                            nonnull_yoy(target_monthly, keys), keys)
-    best = best_lag(lags, base, keys)
     changes = change_correlations(driver_monthly, target_monthly, base, keys)
-    test = correlation_test(changes, keys).select(*keys, F.col("p").alias("r_deseason_p"))
-    record = (best.join(changes, keys, "left").join(test, keys, "left")
-              .select(*keys, "r_levels", "r_mom_growth", "r_deseason", "r_deseason_p",
-                      "r_deseason_n", "r_diff_yoy", "best_lag_months", "best_r"))
-    return record, lags
+    return nowcast_record(lags, changes, base, keys), lags

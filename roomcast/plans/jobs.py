@@ -492,6 +492,17 @@ def market_scorecard(spark: SparkSession, landed_dir: str) -> DataFrame:
     return _study(spark, landed_dir).scorecard
 
 
+# ---- the whole study ----------------------------------------------------------
+
+def study_summary(spark: SparkSession, landed_dir: str, cut: str = STUDY_CUT,
+                  stress_start: str = STRESS_START) -> DataFrame:
+    """Run the whole study, write every result table and return the summary."""
+    from roomcast.plans.report import run_study
+    run = new_run_dir(spark, "study")
+    return run_study(_study(spark, landed_dir, cut), _study(spark, landed_dir), run,
+                     stress_start)
+
+
 # ---- streams ----------------------------------------------------------------
 
 def _run_stream(spark: SparkSession, module, landed_dir: str, table: str, glob: str):

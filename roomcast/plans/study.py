@@ -55,7 +55,7 @@ class Study:
 
     @cached_property
     def driver_monthly(self) -> DataFrame:
-        return resample.monthly_mean(self.inputs.driver, self.keys)
+        return self._keep(resample.monthly_mean(self.inputs.driver, self.keys))
 
     @cached_property
     def accel(self) -> DataFrame:
@@ -93,8 +93,8 @@ class Study:
 
     @cached_property
     def backtest_summary(self) -> DataFrame:
-        return selection.backtest_summary(self.trades, self.picks, self.baseline, self.base,
-                                          self.keys)
+        return self._keep(selection.backtest_summary(self.trades, self.picks, self.baseline,
+                                                     self.base, self.keys))
 
     @cached_property
     def ew(self) -> DataFrame:
@@ -106,11 +106,11 @@ class Study:
 
     @cached_property
     def series_stats(self) -> DataFrame:
-        return risk.series_stats(self.returns, self.markets, self.keys)
+        return self._keep(risk.series_stats(self.returns, self.markets, self.keys))
 
     @cached_property
     def deployed(self) -> DataFrame:
-        return risk.deployed_stats(self.returns, self.markets, self.keys)
+        return self._keep(risk.deployed_stats(self.returns, self.markets, self.keys))
 
     @cached_property
     def risk(self) -> DataFrame:
@@ -130,13 +130,13 @@ class Study:
 
     @cached_property
     def significance(self) -> DataFrame:
-        return validation.strategy_significance(self.naive_test, self.clustered_test,
-                                                self.welch_test, self.base, self.keys)
+        return self._keep(validation.strategy_significance(
+            self.naive_test, self.clustered_test, self.welch_test, self.base, self.keys))
 
     @cached_property
     def pooled(self) -> DataFrame:
-        return validation.pooled_validation(self.accel, self.fwd, self.inputs.securities,
-                                            self.markets, self.keys)
+        return self._keep(validation.pooled_validation(
+            self.accel, self.fwd, self.inputs.securities, self.markets, self.keys))
 
     @cached_property
     def bucket_pooled(self) -> DataFrame:
@@ -150,7 +150,7 @@ class Study:
     # ---- nowcast ---------------------------------------------------------
     @cached_property
     def target_monthly(self) -> DataFrame:
-        return nowcast.measure_monthly(self.inputs.labor, self.keys).drop("measure")
+        return self._keep(nowcast.measure_monthly(self.inputs.labor, self.keys).drop("measure"))
 
     @cached_property
     def nowcast_base(self) -> DataFrame:
@@ -160,22 +160,20 @@ class Study:
         return d.join(t, self.keys)
 
     @cached_property
-    def _nowcast(self) -> tuple[DataFrame, DataFrame]:
-        return nowcast.demand_nowcast(self.driver_monthly, self.target_monthly,
-                                      self.nowcast_base, self.keys)
-
-    @property
-    def nowcast(self) -> DataFrame:
-        return self._nowcast[0]
-
-    @property
     def lag_table(self) -> DataFrame:
-        return self._nowcast[1]
+        return self._keep(nowcast.lag_correlation(
+            nowcast.nonnull_yoy(self.driver_monthly, self.keys),
+            nowcast.nonnull_yoy(self.target_monthly, self.keys), self.keys))
 
     @cached_property
     def changes(self) -> DataFrame:
-        return nowcast.change_correlations(self.driver_monthly, self.target_monthly,
-                                           self.nowcast_base, self.keys)
+        return self._keep(nowcast.change_correlations(self.driver_monthly, self.target_monthly,
+                                                      self.nowcast_base, self.keys))
+
+    @cached_property
+    def nowcast(self) -> DataFrame:
+        return self._keep(nowcast.nowcast_record(self.lag_table, self.changes,
+                                                 self.nowcast_base, self.keys))
 
     # ---- weekly signals and regime ----------------------------------------
     @cached_property
