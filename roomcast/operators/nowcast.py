@@ -147,3 +147,55 @@ def demand_nowcast(driver_monthly: DataFrame, target_monthly: DataFrame, base: D
                            nonnull_yoy(target_monthly, keys), keys)
     changes = change_correlations(driver_monthly, target_monthly, base, keys)
     return nowcast_record(lags, changes, base, keys), lags
+
+
+def _yoy_sql():
+    from roomcast.operators.transforms import DRIVER_YOY_SQL
+    return DRIVER_YOY_SQL
+
+
+def _labor_sql():
+    from roomcast.sources.labor import MONTHLY_VALUES_SQL
+    return MONTHLY_VALUES_SQL
+
+
+# DuckDB statement of the lag table: driver YoY rows numbered per market,
+# each target month paired with the driver row ``lag`` rows earlier.
+LAG_CORRELATION_SQL = f"""
+WITH d AS (SELECT market, month, yoy, row_number() OVER (PARTITION BY market ORDER BY month) AS rn
+           FROM ({_yoy_sql()}) y WHERE yoy IS NOT NULL),
+l AS (SELECT market, month, value FROM ({_labor_sql()}) x WHERE measure = 'accom_emp'),
+ls AS (SELECT market, CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))
+                           AS DATE) AS month FROM l GROUP BY market),
+lv AS (SELECT ls.market, ls.month, l.value FROM ls LEFT JOIN l USING (market, month)),
+t AS (SELECT market, month, yoy FROM (
+        SELECT market, month,
+               CASE WHEN p IS NULL OR p = 0 OR value IS NULL THEN NULL
+                    ELSE (value / p - 1) * 100 END AS yoy
+        FROM (SELECT *, lag(value, 12) OVER (PARTITION BY market ORDER BY month) AS p FROM lv) a) b
+      WHERE yoy IS NOT NULL),
+pairs AS (
+  SELECT t.market, g.lag, d2.yoy AS dy, t.yoy AS ty
+  FROM t JOIN d ON d.market = t.market AND d.month = t.month
+  CROSS JOIN (SELECT unnest(range(0, 7)) AS lag) g
+  JOIN d AS d2 ON d2.market = d.market AND d2.rn = d.rn - g.lag)
+SELECT market, CAST(lag AS INTEGER) AS lag_months,
+       CASE WHEN stddev_samp(dy) > 0 AND stddev_samp(ty) > 0 THEN corr(dy, ty) END AS r,
+       count(*) AS n
+FROM pairs GROUP BY market, lag HAVING count(*) > 6
+"""
+
+# Best lead by |r| (ties to the smaller lag) and the lag-0 r, per market
+# with both a driver and a target series.
+BEST_LAG_SQL = f"""
+WITH lt AS ({LAG_CORRELATION_SQL}),
+m AS (SELECT DISTINCT y.market FROM ({_yoy_sql()}) y
+      JOIN (SELECT DISTINCT market FROM ({_labor_sql()}) x WHERE measure = 'accom_emp') t
+      USING (market)),
+b AS (SELECT market, arg_min(lag_months, (-abs(r), lag_months)) AS best_lag_months,
+             arg_min(r, (-abs(r), lag_months)) AS best_r
+      FROM lt WHERE r IS NOT NULL GROUP BY market)
+SELECT m.market, l0.r AS r_levels, b.best_lag_months, b.best_r
+FROM m LEFT JOIN (SELECT market, r FROM lt WHERE lag_months = 0) l0 USING (market)
+LEFT JOIN b USING (market)
+"""

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import pytest
 
-from roomcast.operators import events, regime, resample, risk, selection, signals, transforms
+from roomcast.operators import (
+    events, nowcast, regime, resample, risk, selection, signals, transforms,
+)
 from roomcast.plans import jobs
 from roomcast.sources import checkpoint_pages, earnings, labor, quotes, search
 from tests.frames import close_rows, duck, duck_rows, spark_rows
 
 CASES = {
+    "lag_correlation": (jobs.lag_correlation, nowcast.LAG_CORRELATION_SQL),
+    "best_lag": (jobs.best_lag, nowcast.BEST_LAG_SQL),
     "labor_rejects": (jobs.labor_rejects, labor.REJECTED_ENTRIES_SQL),
     "close_prices": (jobs.close_prices, quotes.CLOSE_SETS_SQL),
     "weekly_ffill": (jobs.weekly_ffill, resample.JOB_OPENINGS_SUNDAYS_SQL),
