@@ -14,8 +14,35 @@ from roomcast.sources import checkpoint_pages, earnings, labor, quotes, search
 from roomcast.sources.sinks import run_path, write_table
 from roomcast.sources.tables import SCHEMAS, read_landed, table_path
 
-# Cleaned inputs already written in this process, by landed folder state.
-_STORED: dict[tuple, StudyInputs] = {}
+# Cleaned tables already written in this process, by landed folder state.
+_TABLES: dict[tuple, DataFrame] = {}
+
+CLEANERS = {
+    "driver": lambda read: checkpoint_pages.driver_daily(read("checkpoint_pages")),
+    "labor": lambda read: labor.labor_monthly(read("labor_payloads"), read("labor_series")),
+    "search": lambda read: search.search_weekly(read("search_interest")),
+    "closes": lambda read: quotes.quotes_upsert(read("quotes")),
+    "calendar": lambda read: earnings.event_calendar(read("earnings_events")),
+}
+
+
+def ingested(spark: SparkSession, landed_dir: str, name: str) -> DataFrame:
+    """A cleaned table, written once per state of the landed folder and read back.
+
+    Ingestion (page parsing, payload flattening, pull selection, close
+    merging, calendar flattening) runs once per landed state instead of once
+    per analysis, and every analysis starts from compact Parquet tables with
+    pushdown and pruning.  The landed files' sizes and modification times are
+    part of the key, so new landings are picked up (local paths only; on
+    shared storage a new session picks them up).
+    """
+    key = (spark.sparkContext.applicationId, landed_dir, _landed_state(landed_dir), name)
+    if key not in _TABLES:
+        def read(table):
+            return read_landed(spark, landed_dir, table)
+        run = new_run_dir(spark, name)
+        _TABLES[key] = write_table(CLEANERS[name](read), run_path(run, name))
+    return _TABLES[key]
 
 
 @dataclass(frozen=True)
@@ -56,27 +83,9 @@ class StudyInputs:
 
     @classmethod
     def stored(cls, spark: SparkSession, landed_dir: str) -> StudyInputs:
-        """Cleaned inputs written once to the shared checkpoint folder and read back.
-
-        Ingestion (page parsing, payload flattening, pull selection, close
-        merging) then runs once per state of the landed tables instead of
-        once per analysis, and every analysis starts from compact Parquet
-        tables with pushdown and pruning.  The landed files' sizes and
-        modification times are part of the key, so new landings are
-        picked up.
-        """
-        app = spark.sparkContext.applicationId
-        key = (app, landed_dir, _landed_state(landed_dir))
-        if key not in _STORED:
-            _STORED[key] = cls.from_landed(spark, landed_dir).write(spark)
-        return _STORED[key]
-
-    def write(self, spark: SparkSession) -> StudyInputs:
-        """Write every cleaned input under a fresh run folder and read it back."""
-        run = new_run_dir(spark, "inputs")
-        return replace(self, **{name: write_table(getattr(self, name), run_path(run, name))
-                                for name in ("driver", "labor", "search", "closes",
-                                             "calendar")})
+        """Cleaned inputs from the tables written by ``ingested``."""
+        tables = {name: ingested(spark, landed_dir, name) for name in CLEANERS}
+        return _stored_inputs(read_landed(spark, landed_dir, "securities"), tables)
 
     @property
     def entity_keys(self) -> list[str]:
@@ -147,3 +156,14 @@ def _landed_state(landed_dir: str) -> tuple:
         except OSError:
             state.append((name, None, None))
     return tuple(state)
+
+
+_INPUTS: dict[tuple, StudyInputs] = {}
+
+
+def _stored_inputs(securities: DataFrame, tables: dict[str, DataFrame]) -> StudyInputs:
+    """One StudyInputs object per set of stored tables, so studies can be shared."""
+    key = tuple(id(tables[name]) for name in sorted(tables))
+    if key not in _INPUTS:
+        _INPUTS[key] = StudyInputs(securities=securities, **tables)
+    return _INPUTS[key]

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomcast.operators import anomalies, nowcast, resample, signals, transforms
-from roomcast.plans.inputs import StudyInputs
+from roomcast.plans.inputs import StudyInputs, ingested
 from roomcast.plans.study import Study
 from roomcast.session import new_run_dir, ship_package
-from roomcast.sources import checkpoint_pages, earnings, labor, quotes, search, sinks
+from roomcast.sources import checkpoint_pages, earnings, labor, quotes, sinks
 from roomcast.sources.tables import read_landed
 
 STUDY_CUT = "2022-01-01"
@@ -52,8 +52,7 @@ def _study(spark, landed_dir, cut: str | None = None) -> Study:
 
 def driver_daily(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Parse checkpoint pages into the daily driver table and store it."""
-    pages = read_landed(spark, landed_dir, "checkpoint_pages")
-    return _persist(spark, checkpoint_pages.driver_daily(pages), "driver_daily")
+    return ingested(spark, landed_dir, "driver")
 
 
 def driver_rejects(spark: SparkSession, landed_dir: str) -> DataFrame:
@@ -68,8 +67,7 @@ def labor_monthly(spark: SparkSession, landed_dir: str) -> DataFrame:
     """
     payloads = read_landed(spark, landed_dir, "labor_payloads")
     _persist(spark, labor.labor_rejects(payloads), "labor_rejects")
-    out = labor.labor_monthly(payloads, read_landed(spark, landed_dir, "labor_series"))
-    return _persist(spark, out, "labor_monthly")
+    return ingested(spark, landed_dir, "labor")
 
 
 def labor_rejects(spark: SparkSession, landed_dir: str) -> DataFrame:
@@ -79,14 +77,12 @@ def labor_rejects(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 def search_weekly(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Keep each company's latest search pull as its weekly series and store it."""
-    out = search.search_weekly(read_landed(spark, landed_dir, "search_interest"))
-    return _persist(spark, out, "search_weekly")
+    return ingested(spark, landed_dir, "search")
 
 
 def quotes_upsert(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Merge the vendor feed into the close table (latest load wins) and store it."""
-    out = quotes.quotes_upsert(read_landed(spark, landed_dir, "quotes"))
-    return _persist(spark, out, "closes")
+    return ingested(spark, landed_dir, "closes")
 
 
 def quote_quality_report(spark: SparkSession, landed_dir: str) -> DataFrame:
