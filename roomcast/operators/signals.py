@@ -183,3 +183,46 @@ s AS (SELECT market, CAST(unnest(generate_series(min(week), max(week), INTERVAL
 SELECT s.market, c.ticker, s.week, 50.0 AS interest
 FROM s JOIN securities c ON c.market = s.market AND c.traded
 """
+
+
+# Search momentum of traded companies on the gate months.
+ENTITY_MOMENTUM_SQL = f"""
+WITH g AS ({DEMAND_GATE_SQL}),
+m AS (SELECT market, ticker, CAST(date_trunc('month', week) AS DATE) AS month,
+             avg(interest) AS v FROM ({_weekly_search_sql()}) s GROUP BY ALL),
+sp AS (SELECT market, ticker, CAST(unnest(generate_series(min(month), max(month),
+                                   INTERVAL 1 MONTH)) AS DATE) AS month
+       FROM m GROUP BY market, ticker),
+mv AS (SELECT sp.market, sp.ticker, sp.month, m.v FROM sp LEFT JOIN m USING (market, ticker, month)),
+y AS (SELECT market, ticker, month,
+             CASE WHEN p IS NULL OR p = 0 OR v IS NULL THEN NULL ELSE (v / p - 1) * 100 END
+             AS brand_mom
+      FROM (SELECT *, lag(v, 12) OVER (PARTITION BY market, ticker ORDER BY month) AS p
+            FROM mv) a)
+SELECT g.market, g.month, c.ticker, c.ord, y.brand_mom
+FROM g JOIN securities c ON c.market = g.market AND c.traded
+LEFT JOIN y ON y.market = g.market AND y.ticker = c.ticker AND y.month = g.month
+"""
+
+# Top two momentum names of each gate-on month with at least two scores.
+GATED_TOPK_SQL = f"""
+WITH e AS ({ENTITY_MOMENTUM_SQL}),
+g AS ({DEMAND_GATE_SQL}),
+c AS (SELECT e.market, e.month, e.ticker, e.brand_mom,
+             row_number() OVER (PARTITION BY e.market, e.month
+                                ORDER BY e.brand_mom DESC, e.ord, e.ticker) AS rank,
+             count(*) OVER (PARTITION BY e.market, e.month) AS n
+      FROM e JOIN g USING (market, month) WHERE g.gate = 1 AND e.brand_mom IS NOT NULL)
+SELECT market, month, CAST(rank AS INTEGER) AS rank, ticker, brand_mom
+FROM c WHERE n >= 2 AND rank <= 2
+"""
+
+# Latest gate month per market with its picks (empty when none).
+CURRENT_SIGNAL_SQL = f"""
+WITH g AS ({DEMAND_GATE_SQL}),
+l AS (SELECT market, max(month) AS month FROM g GROUP BY market),
+t AS ({GATED_TOPK_SQL}),
+p AS (SELECT market, month, list(ticker ORDER BY rank) AS picks FROM t GROUP BY market, month)
+SELECT g.market, g.month, g.yoy, g.accel, g.gate, coalesce(p.picks, []::VARCHAR[]) AS picks
+FROM g JOIN l USING (market, month) LEFT JOIN p USING (market, month)
+"""

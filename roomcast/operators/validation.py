@@ -129,3 +129,50 @@ def strategy_significance(naive: DataFrame, clustered: DataFrame, welch: DataFra
                     p_label(F.col("naive_p")).alias("naive_label"),
                     p_label(F.col("clustered_p")).alias("clustered_label"),
                     p_label(F.col("gate_p")).alias("gate_label")))
+
+
+def _pooled_sql(by_bucket: bool) -> str:
+    from roomcast.operators.transforms import DRIVER_ACCELERATION_SQL, FORWARD_RETURN_SQL
+    by = ", s.bucket" if by_bucket else ""
+    grp = ", bucket" if by_bucket else ""
+    base = ("SELECT DISTINCT market, bucket FROM securities" if by_bucket
+            else "SELECT DISTINCT market FROM securities")
+    z = 1.96
+    return f"""
+WITH a AS ({DRIVER_ACCELERATION_SQL}), f AS ({FORWARD_RETURN_SQL}),
+p AS (SELECT f.market{by}, f.month, a.accel, f.fwd * 100 AS r
+      FROM f JOIN securities s ON s.ticker = f.ticker
+      JOIN a ON a.market = f.market AND a.month = f.month
+      WHERE f.fwd IS NOT NULL AND a.accel IS NOT NULL),
+st AS (SELECT market{grp},
+              CASE WHEN stddev_samp(accel) > 0 AND stddev_samp(r) > 0 THEN corr(accel, r) END
+              AS pooled_r,
+              avg(CASE WHEN r > 0 THEN 1.0 ELSE 0.0 END) FILTER (WHERE accel > 0) AS signal_on_hit,
+              avg(r) FILTER (WHERE accel > 0) AS signal_on_mean,
+              avg(CASE WHEN r > 0 THEN 1.0 ELSE 0.0 END) AS baseline_hit,
+              avg(r) AS baseline_mean,
+              count(*) FILTER (WHERE accel > 0) AS n_obs,
+              count(DISTINCT month) FILTER (WHERE accel > 0) AS n_eff
+       FROM p GROUP BY market{grp}),
+j AS (SELECT b.*, st.pooled_r, st.signal_on_hit, st.signal_on_mean, st.baseline_hit,
+             st.baseline_mean, coalesce(st.n_obs, 0) AS n_obs, coalesce(st.n_eff, 0) AS n_eff
+      FROM ({base}) b LEFT JOIN st USING (market{grp}))
+SELECT *,
+  CASE WHEN n_eff > 0 AND signal_on_hit IS NOT NULL THEN
+    (signal_on_hit + {z * z} / (2 * n_eff)
+     - {z} * sqrt(signal_on_hit * (1 - signal_on_hit) / n_eff + {z * z} / (4 * n_eff * n_eff)))
+    / (1 + {z * z} / n_eff) END AS hit_lo,
+  CASE WHEN n_eff > 0 AND signal_on_hit IS NOT NULL THEN
+    (signal_on_hit + {z * z} / (2 * n_eff)
+     + {z} * sqrt(signal_on_hit * (1 - signal_on_hit) / n_eff + {z * z} / (4 * n_eff * n_eff)))
+    / (1 + {z * z} / n_eff) END AS hit_hi
+FROM j
+"""
+
+
+# DuckDB statements of the pooled validation, overall and per bucket.
+POOLED_VALIDATION_SQL = _pooled_sql(by_bucket=False)
+BUCKET_VALIDATION_SQL = _pooled_sql(by_bucket=True)
+HIT_RATE_INTERVAL_SQL = f"""
+SELECT market, signal_on_hit AS p, n_eff AS n, hit_lo, hit_hi FROM ({POOLED_VALIDATION_SQL}) v
+"""

@@ -5,13 +5,19 @@ from __future__ import annotations
 import pytest
 
 from roomcast.operators import (
-    events, nowcast, regime, resample, risk, selection, signals, transforms,
+    events, nowcast, regime, resample, risk, selection, signals, transforms, validation,
 )
 from roomcast.plans import jobs
 from roomcast.sources import checkpoint_pages, earnings, labor, quotes, search
 from tests.frames import close_rows, duck, duck_rows, spark_rows
 
 CASES = {
+    "entity_momentum": (jobs.entity_momentum, signals.ENTITY_MOMENTUM_SQL),
+    "gated_topk": (jobs.gated_topk, signals.GATED_TOPK_SQL),
+    "current_signal": (jobs.current_signal, signals.CURRENT_SIGNAL_SQL),
+    "pooled_validation": (jobs.pooled_validation, validation.POOLED_VALIDATION_SQL),
+    "bucket_validation": (jobs.bucket_validation, validation.BUCKET_VALIDATION_SQL),
+    "hit_rate_interval": (jobs.hit_rate_interval, validation.HIT_RATE_INTERVAL_SQL),
     "lag_correlation": (jobs.lag_correlation, nowcast.LAG_CORRELATION_SQL),
     "best_lag": (jobs.best_lag, nowcast.BEST_LAG_SQL),
     "labor_rejects": (jobs.labor_rejects, labor.REJECTED_ENTRIES_SQL),

@@ -21,7 +21,7 @@ def _plan(df) -> str:
 def test_batch_plan_stays_in_jvm(spark, small_dir, name):
     plan = _plan(getattr(jobs, name)(spark, small_dir))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas",
-                "CartesianProduct", "BroadcastNestedLoopJoin"):
+                "CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition"):
         assert bad not in plan, f"{name} plans {bad}"
 
 
