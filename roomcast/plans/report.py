@@ -4,7 +4,8 @@
 result, adds the full-history stress statistics, and writes the summary
 (JSON, one record per market) and the detail tables (delimited text with a
 header: lag table, trades, monthly signals, anomalies, events; JSON: stress).
-Empty tables are written too, so no stale output survives a run.
+Empty tables are written too.  ``out_dir`` must be a new folder: existing
+output is never replaced.
 """
 
 from __future__ import annotations
@@ -74,9 +75,8 @@ def write_results(study: Study, stress: Study, out_dir: str,
     paths = {name: os.path.join(out_dir, name) for name in (
         "summary", "stress", "nowcast_lags", "trades", "monthly_signals", "anomalies",
         "events")}
-    study_summary(study).write.mode("overwrite").json(paths["summary"])
-    (stress.series_stats.withColumn("start", F.lit(stress_start))
-     .write.mode("overwrite").json(paths["stress"]))
+    study_summary(study).write.json(paths["summary"])
+    (stress.series_stats.withColumn("start", F.lit(stress_start)).write.json(paths["stress"]))
     write_delimited(study.lag_table, paths["nowcast_lags"])
     write_delimited(study.trades.drop("month"), paths["trades"])
     write_delimited(monthly_signals(study), paths["monthly_signals"], date_first="month")

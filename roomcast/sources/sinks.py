@@ -9,13 +9,13 @@ from pyspark.sql import types as T
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as a Parquet table and return the table read back.
+    """Write ``df`` as a new Parquet table and return the table read back.
 
     Reading the written table back cuts the lineage, so later steps start
-    from the stored rows instead of recomputing the plan.  Empty results
-    are written too, so a stale table can never survive a run.
+    from the stored rows instead of recomputing the plan.  Empty results are
+    written too.  An existing path is an error: nothing is ever replaced.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -25,7 +25,7 @@ def write_delimited(df: DataFrame, path: str, date_first: str | None = None) ->
     if date_first:
         cols.remove(date_first)
         cols = [date_first] + cols
-    (df.select(*cols).write.mode("overwrite")
+    (df.select(*cols).write
      .option("header", "true").option("dateFormat", "yyyy-MM-dd")
      .csv(path))
 

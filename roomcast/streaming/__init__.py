@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep tables current as landed data arrives.
 
-Each job writes every micro-batch to its own epoch folder with overwrite
-semantics, so a batch replayed after a failure rewrites the same folder and
-changes nothing.  Readers merge the epoch folders by key (merge on read);
-``compact`` folds them into a single table when convenient.
+Each job writes every micro-batch attempt to a fresh epoch folder and never
+replaces stored files.  Readers merge the folders by key (merge on read) with
+rules that repeated rows cannot change, so a batch replayed after a failure
+changes nothing; ``compact`` folds them into a single new table.
 """

@@ -1,25 +1,34 @@
-"""Epoch-folder tables: idempotent micro-batch writes, merged on read."""
+"""Epoch-folder tables: one folder per micro-batch attempt, merged on read."""
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
 def epoch_path(table_dir: str, epoch_id: int) -> str:
-    return os.path.join(table_dir, f"epoch={int(epoch_id)}")
+    """A new folder for one attempt at storing micro-batch ``epoch_id``."""
+    return os.path.join(table_dir, f"epoch={int(epoch_id)}", f"attempt={uuid.uuid4().hex}")
 
 
 def write_epoch(df: DataFrame, table_dir: str, epoch_id: int) -> None:
-    """Store one micro-batch; a replay of the same epoch overwrites it."""
-    df.write.mode("overwrite").parquet(epoch_path(table_dir, epoch_id))
+    """Store one micro-batch in a fresh attempt folder; nothing is replaced.
+
+    A batch replayed after a failure stores the same rows again under a new
+    attempt.  Every reader merges rows by key with a rule that identical rows
+    cannot change (latest load, earliest page, latest emission), so repeated
+    or partly written attempts leave the merged table unchanged.
+    """
+    df.write.parquet(epoch_path(table_dir, epoch_id))
 
 
 def read_epochs(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
-    """All stored micro-batches with their ``epoch`` number (empty if none yet)."""
-    full = T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType())])
+    """All stored micro-batch rows with their ``epoch`` (empty if none yet)."""
+    full = T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType()),
+                                               T.StructField("attempt", T.StringType())])
     try:
         return spark.read.schema(full).parquet(table_dir)
     except Exception as err:  # no batch written yet

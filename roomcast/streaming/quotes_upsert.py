@@ -43,5 +43,5 @@ def close_table(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def compact(spark: SparkSession, table_dir: str, out_dir: str) -> DataFrame:
     """Write the merged close table to ``out_dir`` and return it read back."""
-    close_table(spark, table_dir).write.mode("overwrite").parquet(out_dir)
+    close_table(spark, table_dir).write.parquet(out_dir)
     return spark.read.schema(QUOTES).parquet(out_dir)

@@ -119,9 +119,9 @@ def start(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir:
 
 def _latest(spark: SparkSession, table_dir: str) -> DataFrame:
     stored = read_epochs(spark, table_dir, EMITTED)
-    w = Window.partitionBy("snapshot_id").orderBy(F.col("epoch").desc())
+    w = Window.partitionBy("snapshot_id").orderBy(F.col("epoch").desc(), F.col("attempt"))
     return (stored.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
-            .drop("_rn", "epoch"))
+            .drop("_rn", "epoch", "attempt"))
 
 
 def change_table(spark: SparkSession, table_dir: str, every_run: bool = False) -> DataFrame:

@@ -13,6 +13,7 @@ from roomcast.session import ship_package
 from roomcast.sources import checkpoint_pages, quotes
 from roomcast.sources.tables import read_landed
 from roomcast.streaming import driver_incremental, quotes_upsert, regime_watch
+from roomcast.streaming.epochs import write_epoch
 from tests.frames import close_rows, spark_rows
 
 
@@ -107,3 +108,18 @@ def test_regime_stream_corrects_late_runs(spark, small_dir):
     assert every.count() == batch.count()
     last = regime_watch.last_state(spark, out)
     assert last.count() == batch.select("market").distinct().count()
+
+
+def test_replayed_batch_changes_nothing(spark, odd_dir):
+    table = os.path.join(tempfile.mkdtemp(prefix="replay-"), "closes")
+    raw = read_landed(spark, odd_dir, "quotes")
+    first, second = raw.randomSplit([0.5, 0.5], seed=11)
+    write_epoch(quotes.latest_per_key(quotes.clean_close(first)), table, 0)
+    write_epoch(quotes.latest_per_key(quotes.clean_close(second)), table, 1)
+    once = spark_rows(quotes_upsert.close_table(spark, table), list(quotes.CLOSE_COLUMNS))
+    # the second batch is stored again, as after a restart before its commit
+    write_epoch(quotes.latest_per_key(quotes.clean_close(second)), table, 1)
+    again = spark_rows(quotes_upsert.close_table(spark, table), list(quotes.CLOSE_COLUMNS))
+    assert once == again
+    want = spark_rows(quotes.quotes_upsert(raw), list(quotes.CLOSE_COLUMNS))
+    assert close_rows(once, want)[0]
