@@ -17,6 +17,11 @@ from roomcast.sources.tables import SCHEMAS, read_landed, table_path
 # Cleaned tables already written in this process, by landed folder state.
 _TABLES: dict[tuple, DataFrame] = {}
 
+# Date column of each cleaned table: files are sorted by it within each task,
+# so row-group statistics let date cuts skip most of a large table.
+DATE_COLUMNS = {"driver": "date", "labor": "month", "search": "week", "closes": "trade_date",
+                "calendar": "event_ts"}
+
 CLEANERS = {
     "driver": lambda read: checkpoint_pages.driver_daily(read("checkpoint_pages")),
     "labor": lambda read: labor.labor_monthly(read("labor_payloads"), read("labor_series")),
@@ -41,7 +46,8 @@ def ingested(spark: SparkSession, landed_dir: str, name: str) -> DataFrame:
         def read(table):
             return read_landed(spark, landed_dir, table)
         run = new_run_dir(spark, name)
-        _TABLES[key] = write_table(CLEANERS[name](read), run_path(run, name))
+        cleaned = CLEANERS[name](read).sortWithinPartitions(DATE_COLUMNS[name])
+        _TABLES[key] = write_table(cleaned, run_path(run, name))
     return _TABLES[key]
 
 
