@@ -77,27 +77,29 @@ def utc_date(ts):
 def quote_quality_report(quotes: DataFrame) -> DataFrame:
     """Per-market validation counts of the raw vendor feed.
 
-    Three aggregation levels (whole row, key, market) each shrink the data
-    before the next shuffle; all counts are exact.
+    Rows equal in ticker, day and load time are copies of one delivery, so
+    distinct whole rows are distinct (ticker, trade_date, loaded_at) loads.
+    Three aggregation levels (load, key, market) each shrink the data before
+    the next shuffle, all with map-side partial steps; every count is exact.
     """
-    whole = (quotes.groupBy(*CLOSE_COLUMNS)
-             .agg(F.count(F.lit(1)).alias("copies")))
-    per_key = (whole.groupBy("market", "ticker", "trade_date")
-               .agg(F.sum("copies").alias("rows"),
-                    F.count(F.lit(1)).alias("distinct_rows"),
-                    F.count_distinct("loaded_at").alias("loads"),
-                    F.sum(F.when(F.col("close").isNull(), F.col("copies"))).alias("null_close"),
-                    F.sum(F.when(F.isnan("close"), F.col("copies"))).alias("nan_close"),
-                    F.sum(F.when(utc_date(F.col("loaded_at")) > F.col("trade_date"),
-                                 F.col("copies"))).alias("late")))
+    loads = (quotes.groupBy("market", "ticker", "trade_date", "loaded_at")
+             .agg(F.count(F.lit(1)).alias("copies"),
+                  F.count(F.when(F.col("close").isNull(), F.lit(1))).alias("null_close"),
+                  F.count(F.when(F.isnan("close"), F.lit(1))).alias("nan_close")))
+    late = utc_date(F.col("loaded_at")) > F.col("trade_date")
+    per_key = (loads.groupBy("market", "ticker", "trade_date")
+               .agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("loads"),
+                    F.sum("null_close").alias("null_close"),
+                    F.sum("nan_close").alias("nan_close"),
+                    F.sum(F.when(late, F.col("copies")).otherwise(0)).alias("late")))
     return (per_key.groupBy("market")
             .agg(F.sum("rows").alias("n_rows"),
                  F.count(F.lit(1)).alias("n_keys"),
-                 (F.sum("rows") - F.sum("distinct_rows")).alias("n_repeats"),
+                 (F.sum("rows") - F.sum("loads")).alias("n_repeats"),
                  F.count(F.when(F.col("loads") > 1, F.lit(1))).alias("n_restated"),
-                 F.coalesce(F.sum("null_close"), F.lit(0)).alias("n_null_close"),
-                 F.coalesce(F.sum("nan_close"), F.lit(0)).alias("n_nan_close"),
-                 F.coalesce(F.sum("late"), F.lit(0)).alias("n_late"))
+                 F.sum("null_close").alias("n_null_close"),
+                 F.sum("nan_close").alias("n_nan_close"),
+                 F.sum("late").alias("n_late"))
             .select("market", *[F.col(c).cast("bigint").alias(c) for c in
                                 ("n_rows", "n_keys", "n_repeats", "n_restated",
                                  "n_null_close", "n_nan_close", "n_late")]))
