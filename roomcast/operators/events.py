@@ -142,3 +142,47 @@ SELECT n.ticker, s.market, n.event_ts,
 FROM n LEFT JOIN securities s USING (ticker)
 WHERE date_diff('day', DATE '2027-01-09', CAST(n.event_ts AS DATE)) <= 30
 """
+
+
+
+def _closes_sql():
+    from roomcast.sources.quotes import LATEST_CLOSES_SQL
+    return LATEST_CLOSES_SQL
+
+
+def _search_sql():
+    from roomcast.sources.search import CURRENT_PULL_WEEKS_SQL
+    return CURRENT_PULL_WEEKS_SQL
+
+
+# DuckDB statements of the event features with as-of joins: the reaction from
+# the last close on or before the event day to the third close after it, and
+# the pre-event search z strictly before the event day.
+EVENT_REACTION_SQL = f"""
+WITH e AS (SELECT DISTINCT ticker, CAST(event_ts AS DATE) AS event_day FROM ({_calendar_sql()}) x),
+c AS (SELECT ticker, trade_date, close,
+             row_number() OVER (PARTITION BY ticker ORDER BY trade_date) AS rn
+      FROM ({_closes_sql()}) q WHERE close IS NOT NULL),
+b AS (SELECT e.ticker, e.event_day, c.close AS before, c.rn
+      FROM e ASOF JOIN c ON e.ticker = c.ticker AND c.trade_date <= e.event_day)
+SELECT b.ticker, b.event_day, (a.close / b.before - 1) * 100 AS reaction_pct
+FROM b JOIN c AS a ON a.ticker = b.ticker AND a.rn = b.rn + 3
+WHERE b.before <> 0
+"""
+
+PRE_EVENT_ZSCORE_SQL = f"""
+WITH e AS (SELECT DISTINCT ticker, CAST(event_ts AS DATE) AS event_day FROM ({_calendar_sql()}) x),
+s AS (SELECT ticker, week,
+             count(*) OVER (PARTITION BY ticker ORDER BY week
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cnt,
+             avg(interest) OVER (PARTITION BY ticker ORDER BY week
+                                 ROWS BETWEEN 3 PRECEDING AND CURRENT ROW) AS recent,
+             avg(interest) OVER (PARTITION BY ticker ORDER BY week
+                                 ROWS BETWEEN 51 PRECEDING AND CURRENT ROW) AS m,
+             stddev_samp(interest) OVER (PARTITION BY ticker ORDER BY week
+                                         ROWS BETWEEN 51 PRECEDING AND CURRENT ROW) AS sd
+      FROM ({_search_sql()}) w WHERE interest IS NOT NULL)
+SELECT e.ticker, e.event_day, (s.recent - s.m) / s.sd AS pre_search_z
+FROM e ASOF JOIN s ON e.ticker = s.ticker AND s.week < e.event_day
+WHERE s.cnt >= 30 AND s.sd > 0
+"""

@@ -159,32 +159,42 @@ def _labor_sql():
     return MONTHLY_VALUES_SQL
 
 
-# DuckDB statement of the lag table: driver YoY rows numbered per market,
-# each target month paired with the driver row ``lag`` rows earlier.
-LAG_CORRELATION_SQL = f"""
+def _lag_scan_sql(measures: str) -> str:
+    """DuckDB lag table of driver YoY against the YoY of the given measures."""
+    return f"""
 WITH d AS (SELECT market, month, yoy, row_number() OVER (PARTITION BY market ORDER BY month) AS rn
            FROM ({_yoy_sql()}) y WHERE yoy IS NOT NULL),
-l AS (SELECT market, month, value FROM ({_labor_sql()}) x WHERE measure = 'accom_emp'),
-ls AS (SELECT market, CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))
-                           AS DATE) AS month FROM l GROUP BY market),
-lv AS (SELECT ls.market, ls.month, l.value FROM ls LEFT JOIN l USING (market, month)),
-t AS (SELECT market, month, yoy FROM (
-        SELECT market, month,
+l AS (SELECT market, measure, month, value FROM ({_labor_sql()}) x WHERE {measures}),
+ls AS (SELECT market, measure,
+              CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE)
+              AS month
+       FROM l GROUP BY market, measure),
+lv AS (SELECT ls.market, ls.measure, ls.month, l.value
+       FROM ls LEFT JOIN l USING (market, measure, month)),
+t AS (SELECT market, measure, month, yoy FROM (
+        SELECT market, measure, month,
                CASE WHEN p IS NULL OR p = 0 OR value IS NULL THEN NULL
                     ELSE (value / p - 1) * 100 END AS yoy
-        FROM (SELECT *, lag(value, 12) OVER (PARTITION BY market ORDER BY month) AS p FROM lv) a) b
+        FROM (SELECT *, lag(value, 12) OVER (PARTITION BY market, measure ORDER BY month) AS p
+              FROM lv) a) b
       WHERE yoy IS NOT NULL),
 pairs AS (
-  SELECT t.market, g.lag, d2.yoy AS dy, t.yoy AS ty
+  SELECT t.market, t.measure, g.lag, d2.yoy AS dy, t.yoy AS ty
   FROM t JOIN d ON d.market = t.market AND d.month = t.month
   CROSS JOIN (SELECT unnest(range(0, 7)) AS lag) g
   JOIN d AS d2 ON d2.market = d.market AND d2.rn = d.rn - g.lag)
-SELECT market, CAST(lag AS INTEGER) AS lag_months,
+SELECT market, measure, CAST(lag AS INTEGER) AS lag_months,
        CASE WHEN stddev_samp(dy) > 0 AND stddev_samp(ty) > 0 THEN corr(dy, ty) END AS r,
        count(*) AS n
-FROM pairs GROUP BY market, lag HAVING count(*) > 6
+FROM pairs GROUP BY market, measure, lag HAVING count(*) > 6
 """
 
+
+# DuckDB statements of the lag tables: driver YoY rows numbered per market,
+# each target month paired with the driver row ``lag`` rows earlier.
+LAG_CORRELATION_SQL = _lag_scan_sql("measure = 'accom_emp'")
+INDICATOR_LAG_SCAN_SQL = _lag_scan_sql("TRUE")
+
 # Best lead by |r| (ties to the smaller lag) and the lag-0 r, per market
 # with both a driver and a target series.
 BEST_LAG_SQL = f"""
