@@ -49,3 +49,26 @@ def search_anomaly_scan(search: DataFrame, keys: Sequence[str] = ("market",)) ->
     weekly = weekly_mean(search, ekeys, date_col="week", value_col="interest")
     z = zscore_full(with_yoy(weekly, ekeys, order="week", periods=52), ekeys, "yoy")
     return anomaly_flags(z, ekeys)
+
+
+
+def _weekly_signals_sql():
+    from roomcast.operators.signals import WEEKLY_SIGNALS_SQL
+    return WEEKLY_SIGNALS_SQL
+
+
+# Latest-week flags over the weekly signals (2-decimal outputs rounded half
+# to even on the value scaled by 100).
+ANOMALY_FLAGS_SQL = f"""
+WITH nz AS (SELECT *, row_number() OVER (PARTITION BY market, signal ORDER BY week DESC) AS rn,
+                   count(*) OVER (PARTITION BY market, signal) AS tot
+            FROM ({_weekly_signals_sql()}) w WHERE z IS NOT NULL),
+g AS (SELECT market, signal, max(week) AS as_of, arg_max(z, week) AS latest, avg(z) AS m,
+             stddev_samp(z) AS sd, max(tot) AS tot
+      FROM nz WHERE rn <= 52 GROUP BY market, signal),
+f AS (SELECT *, CASE WHEN sd > 0 THEN (latest - m) / sd END AS zz FROM g WHERE tot >= 10)
+SELECT market, signal, as_of, round_even(latest * 100, 0) / 100 AS latest_z,
+       round_even(zz * 100, 0) / 100 AS z_vs_1y,
+       CASE WHEN abs(zz) >= 1.5 THEN 'YES' ELSE '' END AS alert
+FROM f
+"""

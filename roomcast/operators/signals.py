@@ -226,3 +226,40 @@ p AS (SELECT market, month, list(ticker ORDER BY rank) AS picks FROM t GROUP BY
 SELECT g.market, g.month, g.yoy, g.accel, g.gate, coalesce(p.picks, []::VARCHAR[]) AS picks
 FROM g JOIN l USING (market, month) LEFT JOIN p USING (market, month)
 """
+
+
+
+def _ffill_sql():
+    from roomcast.operators.resample import JOB_OPENINGS_SUNDAYS_SQL
+    return JOB_OPENINGS_SUNDAYS_SQL
+
+
+# Weekly z-scored 52-week YoY of the driver, traded search and filled job
+# openings, each on its own week spine, then cut to the driver's weeks.
+WEEKLY_SIGNALS_SQL = f"""
+WITH dw AS (SELECT market, CAST(date + INTERVAL ((7 - isodow(date)) % 7) DAY AS DATE) AS week,
+                   avg(value) AS v FROM ({_driver_sql()}) d GROUP BY ALL),
+dws AS (SELECT market, CAST(unnest(generate_series(min(week), max(week), INTERVAL 7 DAY)) AS DATE)
+               AS week FROM dw GROUP BY market),
+drv AS (SELECT dws.market, 'driver_yoy' AS signal, dws.week, dw.v
+        FROM dws LEFT JOIN dw USING (market, week)),
+sw AS (SELECT s.market, s.ticker,
+              CAST(s.week + INTERVAL ((7 - isodow(s.week)) % 7) DAY AS DATE) AS week,
+              avg(s.interest) AS v
+       FROM ({_weekly_search_sql()}) s JOIN securities c ON c.ticker = s.ticker AND c.traded
+       GROUP BY ALL),
+sws AS (SELECT market, ticker,
+               CAST(unnest(generate_series(min(week), max(week), INTERVAL 7 DAY)) AS DATE) AS week
+        FROM sw GROUP BY market, ticker),
+srch AS (SELECT sws.market, 'search_' || sws.ticker AS signal, sws.week, sw.v
+         FROM sws LEFT JOIN sw USING (market, ticker, week)),
+aux AS (SELECT market, 'aux_yoy' AS signal, week, value AS v FROM ({_ffill_sql()}) f),
+u AS (SELECT * FROM drv UNION ALL SELECT * FROM srch UNION ALL SELECT * FROM aux),
+y AS (SELECT market, signal, week,
+             CASE WHEN p IS NULL OR p = 0 OR v IS NULL THEN NULL ELSE (v / p - 1) * 100 END AS yoy
+      FROM (SELECT *, lag(v, 52) OVER (PARTITION BY market, signal ORDER BY week) AS p FROM u) a),
+z AS (SELECT *, avg(yoy) OVER (PARTITION BY market, signal) AS m,
+             stddev_samp(yoy) OVER (PARTITION BY market, signal) AS sd FROM y)
+SELECT z.market, z.signal, z.week, CASE WHEN sd > 0 THEN (yoy - m) / sd END AS z
+FROM z JOIN dws USING (market, week)
+"""

@@ -5,13 +5,16 @@ from __future__ import annotations
 import pytest
 
 from roomcast.operators import (
-    events, nowcast, regime, resample, risk, selection, signals, transforms, validation,
+    anomalies, events, nowcast, regime, resample, risk, selection, signals, transforms,
+    validation,
 )
 from roomcast.plans import jobs
 from roomcast.sources import checkpoint_pages, earnings, labor, quotes, search
 from tests.frames import close_rows, duck, duck_rows, spark_rows
 
 CASES = {
+    "weekly_signals": (jobs.weekly_signals, signals.WEEKLY_SIGNALS_SQL),
+    "anomaly_flags": (jobs.anomaly_flags, anomalies.ANOMALY_FLAGS_SQL),
     "entity_momentum": (jobs.entity_momentum, signals.ENTITY_MOMENTUM_SQL),
     "gated_topk": (jobs.gated_topk, signals.GATED_TOPK_SQL),
     "current_signal": (jobs.current_signal, signals.CURRENT_SIGNAL_SQL),
