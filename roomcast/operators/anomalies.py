@@ -72,3 +72,37 @@ SELECT market, signal, as_of, round_even(latest * 100, 0) / 100 AS latest_z,
        CASE WHEN abs(zz) >= 1.5 THEN 'YES' ELSE '' END AS alert
 FROM f
 """
+
+
+
+def _search_sql():
+    from roomcast.sources.search import CURRENT_PULL_WEEKS_SQL
+    return CURRENT_PULL_WEEKS_SQL
+
+
+# Flags on the 52-week YoY z of every company's weekly search interest.
+SEARCH_ANOMALY_SCAN_SQL = f"""
+WITH sw AS (SELECT market, ticker, week, avg(interest) AS v FROM ({_search_sql()}) s GROUP BY ALL),
+sws AS (SELECT market, ticker,
+               CAST(unnest(generate_series(min(week), max(week), INTERVAL 7 DAY)) AS DATE) AS week
+        FROM sw GROUP BY market, ticker),
+u AS (SELECT sws.market, sws.ticker, sws.week, sw.v FROM sws LEFT JOIN sw USING (market, ticker, week)),
+y AS (SELECT market, ticker, week,
+             CASE WHEN p IS NULL OR p = 0 OR v IS NULL THEN NULL ELSE (v / p - 1) * 100 END AS yoy
+      FROM (SELECT *, lag(v, 52) OVER (PARTITION BY market, ticker ORDER BY week) AS p FROM u) a),
+z AS (SELECT market, ticker, week,
+             CASE WHEN sd > 0 THEN (yoy - m) / sd END AS z
+      FROM (SELECT *, avg(yoy) OVER (PARTITION BY market, ticker) AS m,
+                   stddev_samp(yoy) OVER (PARTITION BY market, ticker) AS sd FROM y) b),
+nz AS (SELECT *, row_number() OVER (PARTITION BY market, ticker ORDER BY week DESC) AS rn,
+              count(*) OVER (PARTITION BY market, ticker) AS tot
+       FROM z WHERE z IS NOT NULL),
+g AS (SELECT market, ticker, max(week) AS as_of, arg_max(z, week) AS latest, avg(z) AS m,
+             stddev_samp(z) AS sd, max(tot) AS tot
+      FROM nz WHERE rn <= 52 GROUP BY market, ticker),
+f AS (SELECT *, CASE WHEN sd > 0 THEN (latest - m) / sd END AS zz FROM g WHERE tot >= 10)
+SELECT market, ticker, as_of, round_even(latest * 100, 0) / 100 AS latest_z,
+       round_even(zz * 100, 0) / 100 AS z_vs_1y,
+       CASE WHEN abs(zz) >= 1.5 THEN 'YES' ELSE '' END AS alert
+FROM f
+"""

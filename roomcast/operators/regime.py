@@ -72,3 +72,28 @@ SELECT market, snapshot_id, snapshot_ts, gate, alerts,
        CASE WHEN rn > 1 AND gate <> pg THEN pg || ' -> ' || gate ELSE gate END AS tag
 FROM w
 """
+
+
+
+def _gate_sql():
+    from roomcast.operators.signals import DEMAND_GATE_SQL
+    return DEMAND_GATE_SQL
+
+
+def _flags_sql():
+    from roomcast.operators.anomalies import ANOMALY_FLAGS_SQL
+    return ANOMALY_FLAGS_SQL
+
+
+# Current regime per market from the gate and the alerting signals.
+REGIME_STATE_SQL = f"""
+WITH g AS ({_gate_sql()}),
+l AS (SELECT market, max(month) AS month FROM g GROUP BY market),
+a AS (SELECT market, list_sort(list(signal)) AS alerts FROM ({_flags_sql()}) f
+      WHERE alert = 'YES' GROUP BY market)
+SELECT g.market, strftime(g.month, '%Y-%m') AS as_of,
+       CASE WHEN g.gate = 1 THEN 'ON' ELSE 'OFF' END AS gate,
+       round_even(g.yoy * 10, 0) / 10 AS yoy, round_even(g.accel * 100, 0) / 100 AS accel,
+       coalesce(a.alerts, []::VARCHAR[]) AS alerts
+FROM g JOIN l USING (market, month) LEFT JOIN a USING (market)
+"""

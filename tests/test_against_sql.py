@@ -15,6 +15,8 @@ from tests.frames import close_rows, duck, duck_rows, spark_rows
 CASES = {
     "weekly_signals": (jobs.weekly_signals, signals.WEEKLY_SIGNALS_SQL),
     "anomaly_flags": (jobs.anomaly_flags, anomalies.ANOMALY_FLAGS_SQL),
+    "search_anomaly_scan": (jobs.search_anomaly_scan, anomalies.SEARCH_ANOMALY_SCAN_SQL),
+    "regime_state": (jobs.regime_state, regime.REGIME_STATE_SQL),
     "entity_momentum": (jobs.entity_momentum, signals.ENTITY_MOMENTUM_SQL),
     "gated_topk": (jobs.gated_topk, signals.GATED_TOPK_SQL),
     "current_signal": (jobs.current_signal, signals.CURRENT_SIGNAL_SQL),
