@@ -57,8 +57,8 @@ def _weekly_signals_sql():
     return WEEKLY_SIGNALS_SQL
 
 
-# Latest-week flags over the weekly signals (2-decimal outputs rounded half
-# to even on the value scaled by 100).
+# Latest-week flags over the weekly signals (2-decimal outputs formatted from
+# the exact binary value, as the job rounds them).
 ANOMALY_FLAGS_SQL = f"""
 WITH nz AS (SELECT *, row_number() OVER (PARTITION BY market, signal ORDER BY week DESC) AS rn,
                    count(*) OVER (PARTITION BY market, signal) AS tot
@@ -67,8 +67,8 @@ g AS (SELECT market, signal, max(week) AS as_of, arg_max(z, week) AS latest, avg
              stddev_samp(z) AS sd, max(tot) AS tot
       FROM nz WHERE rn <= 52 GROUP BY market, signal),
 f AS (SELECT *, CASE WHEN sd > 0 THEN (latest - m) / sd END AS zz FROM g WHERE tot >= 10)
-SELECT market, signal, as_of, round_even(latest * 100, 0) / 100 AS latest_z,
-       round_even(zz * 100, 0) / 100 AS z_vs_1y,
+SELECT market, signal, as_of, CAST(printf('%.2f', latest) AS DOUBLE) AS latest_z,
+       CAST(printf('%.2f', zz) AS DOUBLE) AS z_vs_1y,
        CASE WHEN abs(zz) >= 1.5 THEN 'YES' ELSE '' END AS alert
 FROM f
 """
@@ -101,8 +101,8 @@ g AS (SELECT market, ticker, max(week) AS as_of, arg_max(z, week) AS latest, avg
              stddev_samp(z) AS sd, max(tot) AS tot
       FROM nz WHERE rn <= 52 GROUP BY market, ticker),
 f AS (SELECT *, CASE WHEN sd > 0 THEN (latest - m) / sd END AS zz FROM g WHERE tot >= 10)
-SELECT market, ticker, as_of, round_even(latest * 100, 0) / 100 AS latest_z,
-       round_even(zz * 100, 0) / 100 AS z_vs_1y,
+SELECT market, ticker, as_of, CAST(printf('%.2f', latest) AS DOUBLE) AS latest_z,
+       CAST(printf('%.2f', zz) AS DOUBLE) AS z_vs_1y,
        CASE WHEN abs(zz) >= 1.5 THEN 'YES' ELSE '' END AS alert
 FROM f
 """

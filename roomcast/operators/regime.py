@@ -93,7 +93,7 @@ a AS (SELECT market, list_sort(list(signal)) AS alerts FROM ({_flags_sql()}) f
       WHERE alert = 'YES' GROUP BY market)
 SELECT g.market, strftime(g.month, '%Y-%m') AS as_of,
        CASE WHEN g.gate = 1 THEN 'ON' ELSE 'OFF' END AS gate,
-       round_even(g.yoy * 10, 0) / 10 AS yoy, round_even(g.accel * 100, 0) / 100 AS accel,
+       CAST(printf('%.1f', g.yoy) AS DOUBLE) AS yoy, CAST(printf('%.2f', g.accel) AS DOUBLE) AS accel,
        coalesce(a.alerts, []::VARCHAR[]) AS alerts
 FROM g JOIN l USING (market, month) LEFT JOIN a USING (market)
 """

@@ -159,3 +159,73 @@ FROM ({_fwd_sql()}) f JOIN securities s ON s.ticker = f.ticker AND s.traded
 WHERE f.fwd IS NOT NULL
 GROUP BY f.market, f.month
 """
+
+
+
+def _trades_sql():
+    from roomcast.operators.selection import BACKTEST_TRADES_SQL
+    return BACKTEST_TRADES_SQL
+
+
+# Strategy and baseline returns, equity curves and their statistics.
+STRATEGY_RETURNS_SQL = f"""
+WITH h AS (SELECT market, month, avg(fwd_return_pct) AS t FROM ({_trades_sql()}) tr GROUP BY ALL)
+SELECT ew.market, ew.month, coalesce(h.t / 100, 0.0) AS strategy, ew.ew_return / 100 AS baseline
+FROM ({EQUAL_WEIGHT_RETURN_SQL}) ew LEFT JOIN h USING (market, month)
+"""
+
+EQUITY_CURVES_SQL = f"""
+SELECT market, month,
+       product(1 + strategy) OVER w AS strategy_equity,
+       product(1 + baseline) OVER w AS baseline_equity
+FROM ({STRATEGY_RETURNS_SQL}) r
+WINDOW w AS (PARTITION BY market ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+SERIES_STATS_SQL = f"""
+WITH r AS ({STRATEGY_RETURNS_SQL}),
+l AS (SELECT market, '{STRATEGY}' AS portfolio, month, strategy AS r FROM r
+      UNION ALL SELECT market, '{ALWAYS_LONG}', month, baseline FROM r),
+c AS (SELECT *, product(1 + r) OVER (PARTITION BY market, portfolio ORDER BY month
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum FROM l),
+d AS (SELECT *, cum / max(cum) OVER (PARTITION BY market, portfolio ORDER BY month
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - 1 AS dd FROM c),
+s AS (SELECT market, portfolio, count(r) AS months, arg_max(cum, month) AS total_growth,
+             stddev_samp(r) * sqrt(12) AS ann_vol, avg(r) AS mean, min(dd) AS max_drawdown,
+             avg(CASE WHEN r <> 0 THEN 1.0 ELSE 0.0 END) AS in_market
+      FROM d GROUP BY market, portfolio),
+m AS (SELECT DISTINCT market FROM securities),
+p AS (SELECT unnest(['{STRATEGY}', '{ALWAYS_LONG}']) AS portfolio)
+SELECT m.market, p.portfolio, coalesce(s.months, 0) AS months, s.total_growth,
+       pow(s.total_growth, 12.0 / s.months) - 1 AS ann_return, s.ann_vol,
+       CASE WHEN s.ann_vol > 0 THEN s.mean * 12 / s.ann_vol END AS sharpe,
+       s.max_drawdown, s.in_market
+FROM m CROSS JOIN p LEFT JOIN s USING (market, portfolio)
+"""
+
+DEPLOYED_STATS_SQL = f"""
+WITH g AS (SELECT market, count(*) AS n, avg(strategy) AS m, stddev_samp(strategy) AS sd
+           FROM ({STRATEGY_RETURNS_SQL}) r WHERE strategy <> 0 GROUP BY market),
+x AS (SELECT *, CASE WHEN n >= 2 AND sd > 0 THEN m / sd END AS sr FROM g),
+mk AS (SELECT DISTINCT market FROM securities)
+SELECT mk.market, coalesce(x.n, 0) AS n_invested,
+       CASE WHEN x.n >= 2 THEN x.m END AS mean_per_month,
+       CASE WHEN x.n >= 2 THEN pow(1 + x.m, 12) - 1 END AS ann_rate_deployed,
+       x.sr * sqrt(12) AS sharpe,
+       x.sr * sqrt(12) - {Z_95} * sqrt((1 + x.sr * x.sr / 2) / x.n) * sqrt(12) AS sharpe_lo,
+       x.sr * sqrt(12) + {Z_95} * sqrt((1 + x.sr * x.sr / 2) / x.n) * sqrt(12) AS sharpe_hi
+FROM mk LEFT JOIN x USING (market)
+"""
+
+RISK_METRICS_SQL = f"""
+WITH s AS ({SERIES_STATS_SQL}), d AS ({DEPLOYED_STATS_SQL}),
+a AS (SELECT market, months, sharpe AS signal_sharpe, max_drawdown AS signal_max_drawdown
+      FROM s WHERE portfolio = '{STRATEGY}'),
+b AS (SELECT market, sharpe AS long_sharpe, max_drawdown AS long_max_drawdown
+      FROM s WHERE portfolio = '{ALWAYS_LONG}')
+SELECT a.market, a.months, a.signal_sharpe, a.signal_max_drawdown, b.long_sharpe,
+       b.long_max_drawdown, a.signal_max_drawdown - b.long_max_drawdown AS dd_gap,
+       a.signal_sharpe - b.long_sharpe AS sharpe_gap, d.n_invested,
+       d.sharpe AS deployed_sharpe, d.sharpe_lo AS deployed_lo, d.sharpe_hi AS deployed_hi
+FROM a JOIN b USING (market) JOIN d USING (market)
+"""

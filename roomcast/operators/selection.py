@@ -136,3 +136,52 @@ SELECT m.market, avg(CASE WHEN r > 0 THEN 1.0 ELSE 0.0 END) AS baseline_hit,
        avg(r) AS baseline_mean, count(r) AS n
 FROM m LEFT JOIN r USING (market) GROUP BY m.market
 """
+
+
+
+def _picks_sql():
+    from roomcast.operators.signals import DEMAND_GATE_SQL, GATED_TOPK_SQL
+    return GATED_TOPK_SQL, DEMAND_GATE_SQL
+
+
+# Realised trades of the picks (2-decimal outputs formatted from the exact
+# binary value, as the job rounds them), the per-market summary, the
+# compounded position curve and the per-month history.
+BACKTEST_TRADES_SQL = f"""
+SELECT t.market, t.month, strftime(t.month, '%Y-%m') AS rebalance, t.rank, t.ticker,
+       CAST(printf('%.2f', g.accel) AS DOUBLE) AS accel,
+       CAST(printf('%.2f', t.brand_mom) AS DOUBLE) AS brand_mom,
+       CAST(printf('%.2f', f.fwd * 100) AS DOUBLE) AS fwd_return_pct
+FROM ({_picks_sql()[0]}) t JOIN ({_picks_sql()[1]}) g USING (market, month)
+JOIN ({_fwd_sql()}) f ON f.ticker = t.ticker AND f.month = t.month
+WHERE f.fwd IS NOT NULL
+"""
+
+BACKTEST_SUMMARY_SQL = f"""
+WITH tr AS ({BACKTEST_TRADES_SQL}),
+ts AS (SELECT market, avg(CASE WHEN fwd_return_pct > 0 THEN 1.0 ELSE 0.0 END) AS hit_rate,
+              avg(fwd_return_pct) AS mean_return, count(*) AS n_trades FROM tr GROUP BY market),
+rb AS (SELECT market, count(DISTINCT month) AS n_reb FROM ({_picks_sql()[0]}) k GROUP BY market),
+m AS (SELECT DISTINCT market FROM securities WHERE traded)
+SELECT m.market, ts.hit_rate, coalesce(ts.n_trades, 0) AS n_trades,
+       CASE WHEN coalesce(ts.n_trades, 0) > 0 THEN coalesce(rb.n_reb, 0) ELSE 0 END AS n_rebalances,
+       ts.mean_return, b.baseline_hit, b.baseline_mean
+FROM m LEFT JOIN ts USING (market) LEFT JOIN rb USING (market)
+LEFT JOIN ({BASELINE_STATS_SQL}) b USING (market)
+"""
+
+POSITION_CURVE_SQL = f"""
+SELECT market, row_number() OVER (PARTITION BY market ORDER BY rebalance, rank) AS seq,
+       rebalance, ticker,
+       product(1 + fwd_return_pct / 100) OVER (PARTITION BY market ORDER BY rebalance, rank
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS equity
+FROM ({BACKTEST_TRADES_SQL}) t
+"""
+
+SIGNAL_HISTORY_SQL = f"""
+SELECT market, rebalance, string_agg(ticker, ', ' ORDER BY rank) AS picks,
+       CAST(printf('%.2f', avg(fwd_return_pct)) AS DOUBLE) AS mean_return,
+       CASE WHEN CAST(printf('%.2f', avg(fwd_return_pct)) AS DOUBLE) > 0 THEN 'up' ELSE 'down' END
+       AS direction
+FROM ({BACKTEST_TRADES_SQL}) t GROUP BY market, rebalance
+"""

@@ -17,6 +17,15 @@ CASES = {
     "anomaly_flags": (jobs.anomaly_flags, anomalies.ANOMALY_FLAGS_SQL),
     "search_anomaly_scan": (jobs.search_anomaly_scan, anomalies.SEARCH_ANOMALY_SCAN_SQL),
     "regime_state": (jobs.regime_state, regime.REGIME_STATE_SQL),
+    "backtest_trades": (jobs.backtest_trades, selection.BACKTEST_TRADES_SQL),
+    "backtest_summary": (jobs.backtest_summary, selection.BACKTEST_SUMMARY_SQL),
+    "position_curve": (jobs.position_curve, selection.POSITION_CURVE_SQL),
+    "signal_history": (jobs.signal_history, selection.SIGNAL_HISTORY_SQL),
+    "strategy_returns": (jobs.strategy_returns, risk.STRATEGY_RETURNS_SQL),
+    "equity_curves": (jobs.equity_curves, risk.EQUITY_CURVES_SQL),
+    "series_stats": (jobs.series_stats, risk.SERIES_STATS_SQL),
+    "deployed_stats": (jobs.deployed_stats, risk.DEPLOYED_STATS_SQL),
+    "risk_metrics": (jobs.risk_metrics, risk.RISK_METRICS_SQL),
     "entity_momentum": (jobs.entity_momentum, signals.ENTITY_MOMENTUM_SQL),
     "gated_topk": (jobs.gated_topk, signals.GATED_TOPK_SQL),
     "current_signal": (jobs.current_signal, signals.CURRENT_SIGNAL_SQL),
