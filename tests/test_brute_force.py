@@ -13,6 +13,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from roomcast.operators import nowcast
 from roomcast.plans import jobs
 from roomcast.plans.inputs import StudyInputs
 from roomcast.plans.study import Study
@@ -208,3 +209,73 @@ def test_event_features_brute(study, frames):
     assert set(got_z) == set(want_z) and set(got_r) == set(want_r)
     assert all(abs(got_z[k] - want_z[k]) < 1e-9 for k in want_z)
     assert all(abs(got_r[k] - want_r[k]) < 1e-9 for k in want_r)
+
+
+def _t_two_sided(t: float, df: float) -> float:
+    """Two-sided Student t tail by direct integration of the density.
+
+    With s = sqrt(df) tan(theta) the tail integral becomes the integral of
+    cos(theta)^(df - 1) from atan(|t| / sqrt(df)) to pi/2 (Simpson's rule).
+    """
+    from math import atan, cos, exp, lgamma, pi, sqrt
+    lo = atan(abs(t) / sqrt(df))
+    n = 20000
+    h = (pi / 2 - lo) / n
+    total = 0.0
+    for i in range(n + 1):
+        w = 1 if i in (0, n) else (4 if i % 2 else 2)
+        total += w * max(cos(min(lo + i * h, pi / 2)), 0.0) ** (df - 1)
+    return 2 * exp(lgamma((df + 1) / 2) - lgamma(df / 2)) / sqrt(pi) * total * h / 3
+
+
+def test_significance_brute(study, spark):
+    trades = jobs._trade_columns(study.trades).toPandas()
+    sig = {r.market: r for r in study.significance.collect()}
+    for market, g in trades.groupby("market"):
+        x = g["fwd_return_pct"].to_numpy()
+        s = sig[market]
+        assert s.n_positions == len(x)
+        if len(x) >= 2 and x.std(ddof=1) > 0:
+            t = x.mean() / (x.std(ddof=1) / np.sqrt(len(x)))
+            assert s.naive_t == pytest.approx(t, rel=1e-9)
+            assert s.naive_p == pytest.approx(_t_two_sided(t, len(x) - 1), abs=1e-7)
+        monthly = g.groupby("rebalance")["fwd_return_pct"].mean().to_numpy()
+        assert s.n_months == len(monthly)
+        if len(monthly) >= 2 and monthly.std(ddof=1) > 0:
+            t = monthly.mean() / (monthly.std(ddof=1) / np.sqrt(len(monthly)))
+            assert s.clustered_p == pytest.approx(_t_two_sided(t, len(monthly) - 1), abs=1e-7)
+        if s.naive_p is not None:
+            assert s.naive_label == "p = %.3f (%s)" % (
+                s.naive_p, "significant" if s.naive_p < 0.05 else "not significant")
+
+
+def test_gate_welch_brute(study):
+    joined = study.gate.join(study.ew, ["market", "month"]).toPandas()
+    welch = {r.market: r for r in study.welch_test.collect()}
+    for market, g in joined.groupby("market"):
+        on = g[g["gate"] == 1]["ew_return"].to_numpy()
+        off = g[g["gate"] == 0]["ew_return"].to_numpy()
+        w = welch[market]
+        if len(on) < 2 or len(off) < 2:
+            assert w.gate_p is None
+            continue
+        a, b = on.var(ddof=1) / len(on), off.var(ddof=1) / len(off)
+        t = (on.mean() - off.mean()) / np.sqrt(a + b)
+        df = (a + b) ** 2 / (a * a / (len(on) - 1) + b * b / (len(off) - 1))
+        assert w.gate_t == pytest.approx(t, rel=1e-9)
+        assert w.gate_df == pytest.approx(df, rel=1e-9)
+        assert w.gate_p == pytest.approx(_t_two_sided(t, df), abs=1e-7)
+
+
+def test_correlation_test_brute(study):
+    rows = study.changes.collect()
+    tests = {r.market: r for r in nowcast.correlation_test(study.changes).collect()}
+    for c in rows:
+        r, n = c.r_deseason, c.r_deseason_n
+        got = tests[c.market]
+        if r is None or n < 3:
+            assert got.p is None
+        elif abs(r) < 1:
+            t = r * np.sqrt((n - 2) / (1 - r * r))
+            assert got.t == pytest.approx(t, rel=1e-9)
+            assert got.p == pytest.approx(_t_two_sided(t, n - 2), abs=1e-7)
