@@ -186,3 +186,27 @@ SELECT e.ticker, e.event_day, (s.recent - s.m) / s.sd AS pre_search_z
 FROM e ASOF JOIN s ON e.ticker = s.ticker AND s.week < e.event_day
 WHERE s.cnt >= 30 AND s.sd > 0
 """
+
+
+# Events with both features (rounded to 2 decimals from the exact binary
+# value), and the per-market study over them.
+EVENT_TABLE_SQL = f"""
+SELECT e.event_id, e.ticker, s.market, CAST(e.event_ts AS DATE) AS event_day,
+       CAST(printf('%.2f', z.pre_search_z) AS DOUBLE) AS pre_search_z,
+       CAST(printf('%.2f', r.reaction_pct) AS DOUBLE) AS reaction_pct
+FROM ({_calendar_sql()}) e
+JOIN ({PRE_EVENT_ZSCORE_SQL}) z ON z.ticker = e.ticker AND z.event_day = CAST(e.event_ts AS DATE)
+JOIN ({EVENT_REACTION_SQL}) r ON r.ticker = e.ticker AND r.event_day = CAST(e.event_ts AS DATE)
+LEFT JOIN securities s ON s.ticker = e.ticker
+"""
+
+EVENT_STUDY_SQL = f"""
+SELECT market,
+       CASE WHEN count(*) >= 3 AND stddev_samp(pre_search_z) > 0 AND stddev_samp(reaction_pct) > 0
+            THEN corr(pre_search_z, reaction_pct) END AS corr,
+       CASE WHEN count(*) >= 3 THEN
+            avg(CASE WHEN reaction_pct > 0 THEN 1.0 ELSE 0.0 END) FILTER (WHERE pre_search_z > 0)
+       END AS high_search_hit,
+       count(*) AS n
+FROM ({EVENT_TABLE_SQL}) t GROUP BY market
+"""

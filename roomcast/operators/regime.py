@@ -97,3 +97,9 @@ SELECT g.market, strftime(g.month, '%Y-%m') AS as_of,
        coalesce(a.alerts, []::VARCHAR[]) AS alerts
 FROM g JOIN l USING (market, month) LEFT JOIN a USING (market)
 """
+
+
+# The change records a watcher stream must end with: changed runs only.
+CHANGED_RUNS_SQL = f"""
+SELECT market, snapshot_id, snapshot_ts, gate, alerts, tag FROM ({RUN_CHANGES_SQL}) c WHERE changed
+"""

@@ -562,3 +562,16 @@ SELECT source, market, series, min(date) AS first_date, max(date) AS last_date,
        count(*) AS n_rows, count(value) AS n_values
 FROM ({_cleaned_series_sql(None)}) s GROUP BY source, market, series
 """
+
+
+def _series_stats_sql():
+    from roomcast.operators.risk import SERIES_STATS_SQL
+    return SERIES_STATS_SQL
+
+
+# Full-history risk statistics labelled by the stress start.
+STRESS_TEST_SQL = f"""
+SELECT market, '{STRESS_START}' AS start, portfolio, months, total_growth, ann_return, ann_vol,
+       sharpe, max_drawdown, in_market
+FROM ({_series_stats_sql()}) s
+"""

@@ -57,6 +57,10 @@ CASES = {
     "quote_quality_report": (jobs.quote_quality_report, quotes.FEED_QUALITY_SQL),
     "event_calendar": (jobs.event_calendar, earnings.EVENT_TIMESTAMPS_SQL),
     "regime_changes": (jobs.regime_changes, regime.RUN_CHANGES_SQL),
+    "regime_stream": (jobs.regime_stream, regime.CHANGED_RUNS_SQL),
+    "event_table": (jobs.event_table, events.EVENT_TABLE_SQL),
+    "event_study": (jobs.event_study, events.EVENT_STUDY_SQL),
+    "stress_test": (jobs.stress_test, jobs.STRESS_TEST_SQL),
     "monthly_mean": (jobs.monthly_mean, resample.DRIVER_MONTHLY_MEAN_SQL),
     "weekly_mean": (jobs.weekly_mean, resample.DRIVER_WEEKLY_MEAN_SQL),
     "monthly_last": (jobs.monthly_last, resample.MONTH_END_CLOSE_SQL),
