@@ -209,3 +209,64 @@ SELECT m.market, l0.r AS r_levels, b.best_lag_months, b.best_r
 FROM m LEFT JOIN (SELECT market, r FROM lt WHERE lag_months = 0) l0 USING (market)
 LEFT JOIN b USING (market)
 """
+
+
+
+def _growth_sql():
+    from roomcast.operators.transforms import DRIVER_TARGET_GROWTH_SQL
+    return DRIVER_TARGET_GROWTH_SQL
+
+
+def _monthly_sql():
+    from roomcast.operators.resample import DRIVER_MONTHLY_MEAN_SQL
+    return DRIVER_MONTHLY_MEAN_SQL
+
+
+# Correlations of raw growth, deseasonalized growth and differenced YoY,
+# each on its own complete month pairs.
+CHANGE_CORRELATIONS_SQL = f"""
+WITH g AS (SELECT market, series, month, growth,
+                  growth - avg(growth) OVER (PARTITION BY market, series, month(month)) AS ds
+           FROM ({_growth_sql()}) x),
+gp AS (SELECT d.market, d.growth AS gd, t.growth AS gt,
+              CASE WHEN d.ds IS NOT NULL AND t.ds IS NOT NULL THEN d.ds END AS sd,
+              CASE WHEN d.ds IS NOT NULL AND t.ds IS NOT NULL THEN t.ds END AS st
+       FROM g d JOIN g t ON d.market = t.market AND d.month = t.month
+       WHERE d.series = 'driver' AND t.series = 'target'),
+gc AS (SELECT market,
+              CASE WHEN stddev_samp(gd) FILTER (WHERE gt IS NOT NULL) > 0
+                    AND stddev_samp(gt) FILTER (WHERE gd IS NOT NULL) > 0
+                   THEN corr(gd, gt) END AS r_mom_growth,
+              CASE WHEN stddev_samp(sd) > 0 AND stddev_samp(st) > 0 THEN corr(sd, st) END
+              AS r_deseason,
+              count(sd) AS r_deseason_n
+       FROM gp GROUP BY market),
+lv AS (SELECT market, series, month, value FROM (
+         SELECT market, 'driver' AS series, month, value FROM ({_monthly_sql()}) a
+         UNION ALL
+         SELECT ls.market, 'target', ls.month, l.value
+         FROM (SELECT market, CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))
+                                  AS DATE) AS month
+               FROM ({_labor_sql()}) b WHERE measure = 'accom_emp' GROUP BY market) ls
+         LEFT JOIN (SELECT market, month, value FROM ({_labor_sql()}) c
+                    WHERE measure = 'accom_emp') l USING (market, month)) u),
+yy AS (SELECT market, series, month, yoy FROM (
+         SELECT market, series, month,
+                CASE WHEN p IS NULL OR p = 0 OR value IS NULL THEN NULL
+                     ELSE (value / p - 1) * 100 END AS yoy
+         FROM (SELECT *, lag(value, 12) OVER (PARTITION BY market, series ORDER BY month) AS p
+               FROM lv) a) b WHERE yoy IS NOT NULL),
+dy AS (SELECT market, series, month,
+              yoy - lag(yoy) OVER (PARTITION BY market, series ORDER BY month) AS dy FROM yy),
+dp AS (SELECT d.market, d.dy AS dd, t.dy AS dt FROM dy d JOIN dy t
+       ON d.market = t.market AND d.month = t.month
+       WHERE d.series = 'driver' AND t.series = 'target' AND d.dy IS NOT NULL AND t.dy IS NOT NULL),
+dc AS (SELECT market, CASE WHEN stddev_samp(dd) > 0 AND stddev_samp(dt) > 0 THEN corr(dd, dt) END
+              AS r_diff_yoy FROM dp GROUP BY market),
+m AS (SELECT DISTINCT a.market FROM ({_monthly_sql()}) a
+      JOIN (SELECT DISTINCT market FROM ({_labor_sql()}) b WHERE measure = 'accom_emp') t
+      USING (market))
+SELECT m.market, gc.r_mom_growth, gc.r_deseason, coalesce(gc.r_deseason_n, 0) AS r_deseason_n,
+       dc.r_diff_yoy
+FROM m LEFT JOIN gc USING (market) LEFT JOIN dc USING (market)
+"""

@@ -33,6 +33,7 @@ CASES = {
     "bucket_validation": (jobs.bucket_validation, validation.BUCKET_VALIDATION_SQL),
     "hit_rate_interval": (jobs.hit_rate_interval, validation.HIT_RATE_INTERVAL_SQL),
     "lag_correlation": (jobs.lag_correlation, nowcast.LAG_CORRELATION_SQL),
+    "change_correlations": (jobs.change_correlations, nowcast.CHANGE_CORRELATIONS_SQL),
     "indicator_lag_scan": (jobs.indicator_lag_scan, nowcast.INDICATOR_LAG_SCAN_SQL),
     "event_reaction": (jobs.event_reaction, events.EVENT_REACTION_SQL),
     "pre_event_zscore": (jobs.pre_event_zscore, events.PRE_EVENT_ZSCORE_SQL),
