@@ -98,3 +98,20 @@ def wilson_bounds(p: Column, n: Column, z: float = Z_95) -> tuple[Column, Column
     denom = 1 + z * z / nd
     return (F.when(ok, (centre - half) / denom),
             F.when(ok, (centre + half) / denom))
+
+
+
+def t_two_sided_p_sql(t: str, df: str, steps: int = 4000) -> str:
+    """DuckDB expression of the two-sided Student t tail for SQL statements.
+
+    With s = sqrt(df) tan(theta) the tail integral is the integral of
+    cos(theta)^(df - 1) from atan(|t| / sqrt(df)) to pi/2, evaluated by
+    Simpson's rule over ``steps`` intervals in a correlated subquery.
+    """
+    lo = f"atan(abs({t}) / sqrt({df}))"
+    h = f"((pi() / 2 - {lo}) / {steps})"
+    weight = f"CASE WHEN i = 0 OR i = {steps} THEN 1 WHEN i % 2 = 1 THEN 4 ELSE 2 END"
+    return (f"(SELECT CASE WHEN {t} IS NULL OR {df} IS NULL OR {df} <= 0 THEN NULL ELSE "
+            f"2 * exp(lgamma(({df} + 1) / 2) - lgamma({df} / 2)) / sqrt(pi()) * {h} / 3 * "
+            f"sum({weight} * pow(greatest(cos(least({lo} + i * {h}, pi() / 2)), 0), {df} - 1)) "
+            f"END FROM range(0, {steps} + 1) r(i))")

@@ -270,3 +270,28 @@ SELECT m.market, gc.r_mom_growth, gc.r_deseason, coalesce(gc.r_deseason_n, 0) AS
        dc.r_diff_yoy
 FROM m LEFT JOIN gc USING (market) LEFT JOIN dc USING (market)
 """
+
+
+
+def _correlation_test_sql() -> str:
+    from roomcast.functions.stats import t_two_sided_p_sql
+    return f"""
+WITH c AS (SELECT market, r_deseason AS r, r_deseason_n AS n FROM ({CHANGE_CORRELATIONS_SQL}) x),
+t AS (SELECT *, CASE WHEN r IS NOT NULL AND n >= 3 AND abs(r) < 1
+                     THEN r * sqrt((n - 2) / (1 - r * r)) END AS t FROM c)
+SELECT market, r, n, t,
+       CASE WHEN r IS NULL OR n < 3 THEN NULL WHEN abs(r) >= 1 THEN 0.0
+            ELSE {t_two_sided_p_sql("t", "(n - 2)")} END AS p
+FROM t
+"""
+
+
+# Significance of the deseasonalized correlation, and the nowcast record.
+CORRELATION_TEST_SQL = _correlation_test_sql()
+
+DEMAND_NOWCAST_SQL = f"""
+SELECT b.market, b.r_levels, c.r_mom_growth, c.r_deseason, t.p AS r_deseason_p,
+       c.r_deseason_n, c.r_diff_yoy, b.best_lag_months, b.best_r
+FROM ({BEST_LAG_SQL}) b LEFT JOIN ({CHANGE_CORRELATIONS_SQL}) c USING (market)
+LEFT JOIN ({CORRELATION_TEST_SQL}) t USING (market)
+"""

@@ -176,3 +176,80 @@ BUCKET_VALIDATION_SQL = _pooled_sql(by_bucket=True)
 HIT_RATE_INTERVAL_SQL = f"""
 SELECT market, signal_on_hit AS p, n_eff AS n, hit_lo, hit_hi FROM ({POOLED_VALIDATION_SQL}) v
 """
+
+
+
+def _trades_sql():
+    from roomcast.operators.selection import BACKTEST_TRADES_SQL
+    return BACKTEST_TRADES_SQL
+
+
+def _one_sample_sql(values: str, n_name: str, t_name: str, p_name: str) -> str:
+    from roomcast.functions.stats import t_two_sided_p_sql
+    return f"""
+WITH v AS ({values}),
+g AS (SELECT market, count(x) AS n, avg(x) AS m, stddev_samp(x) AS sd FROM v GROUP BY market),
+b AS (SELECT DISTINCT market FROM securities WHERE traded),
+j AS (SELECT b.market, coalesce(g.n, 0) AS n,
+             CASE WHEN g.n >= 2 AND g.sd > 0 THEN g.m / (g.sd / sqrt(g.n)) END AS t
+      FROM b LEFT JOIN g USING (market))
+SELECT market, n AS {n_name}, t AS {t_name}, {t_two_sided_p_sql("t", "(n - 1)")} AS {p_name}
+FROM j
+"""
+
+
+# t tests of the mean per-position return and of one mean per rebalance month.
+POSITION_TTEST_SQL = _one_sample_sql(
+    f"SELECT market, fwd_return_pct AS x FROM ({_trades_sql()}) t",
+    "n_positions", "naive_t", "naive_p")
+CLUSTERED_TTEST_SQL = _one_sample_sql(
+    f"SELECT market, avg(fwd_return_pct) AS x FROM ({_trades_sql()}) t GROUP BY market, rebalance",
+    "n_months", "clustered_t", "clustered_p")
+
+
+def _welch_sql() -> str:
+    from roomcast.functions.stats import t_two_sided_p_sql
+    from roomcast.operators.risk import EQUAL_WEIGHT_RETURN_SQL
+    from roomcast.operators.signals import DEMAND_GATE_SQL
+    return f"""
+WITH j AS (SELECT g.market, g.gate, e.ew_return AS r FROM ({DEMAND_GATE_SQL}) g
+           JOIN ({EQUAL_WEIGHT_RETURN_SQL}) e USING (market, month)),
+s AS (SELECT market,
+             count(r) FILTER (WHERE gate = 1) AS n_on, avg(r) FILTER (WHERE gate = 1) AS m_on,
+             var_samp(r) FILTER (WHERE gate = 1) AS v_on,
+             count(r) FILTER (WHERE gate = 0) AS n_off, avg(r) FILTER (WHERE gate = 0) AS m_off,
+             var_samp(r) FILTER (WHERE gate = 0) AS v_off
+      FROM j GROUP BY market),
+w AS (SELECT *, v_on / n_on AS a, v_off / n_off AS b FROM s),
+x AS (SELECT market, m_on, m_off,
+             CASE WHEN n_on >= 2 AND n_off >= 2 AND a + b > 0 THEN (m_on - m_off) / sqrt(a + b) END
+             AS t,
+             CASE WHEN n_on >= 2 AND n_off >= 2 AND a + b > 0
+                  THEN (a + b) * (a + b) / (a * a / (n_on - 1) + b * b / (n_off - 1)) END AS df
+      FROM w),
+mk AS (SELECT DISTINCT market FROM securities)
+SELECT mk.market, x.m_on AS gate_on_mean, x.m_off AS gate_off_mean, x.t AS gate_t,
+       x.df AS gate_df, {t_two_sided_p_sql("x.t", "x.df")} AS gate_p
+FROM mk LEFT JOIN x USING (market)
+"""
+
+
+# Welch test of equal-weight returns in gate-on against gate-off months.
+GATE_WELCH_TEST_SQL = _welch_sql()
+
+
+def _label_sql(p: str) -> str:
+    return (f"CASE WHEN {p} IS NULL THEN 'n/a' "
+            f"WHEN {p} < {ALPHA} THEN 'p = ' || printf('%.3f', {p}) || ' (significant)' "
+            f"ELSE 'p = ' || printf('%.3f', {p}) || ' (not significant)' END")
+
+
+# All three tests per market with verdict labels.
+STRATEGY_SIGNIFICANCE_SQL = f"""
+WITH a AS ({POSITION_TTEST_SQL}), c AS ({CLUSTERED_TTEST_SQL}), w AS ({GATE_WELCH_TEST_SQL})
+SELECT a.market, a.n_positions, c.n_months, a.naive_t, a.naive_p, c.clustered_t, c.clustered_p,
+       w.gate_on_mean, w.gate_off_mean, w.gate_t, w.gate_p,
+       {_label_sql("a.naive_p")} AS naive_label, {_label_sql("c.clustered_p")} AS clustered_label,
+       {_label_sql("w.gate_p")} AS gate_label
+FROM a JOIN c USING (market) LEFT JOIN w USING (market)
+"""

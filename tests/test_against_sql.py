@@ -34,6 +34,12 @@ CASES = {
     "hit_rate_interval": (jobs.hit_rate_interval, validation.HIT_RATE_INTERVAL_SQL),
     "lag_correlation": (jobs.lag_correlation, nowcast.LAG_CORRELATION_SQL),
     "change_correlations": (jobs.change_correlations, nowcast.CHANGE_CORRELATIONS_SQL),
+    "correlation_test": (jobs.correlation_test, nowcast.CORRELATION_TEST_SQL),
+    "demand_nowcast": (jobs.demand_nowcast, nowcast.DEMAND_NOWCAST_SQL),
+    "position_ttest": (jobs.position_ttest, validation.POSITION_TTEST_SQL),
+    "clustered_ttest": (jobs.clustered_ttest, validation.CLUSTERED_TTEST_SQL),
+    "gate_welch_test": (jobs.gate_welch_test, validation.GATE_WELCH_TEST_SQL),
+    "strategy_significance": (jobs.strategy_significance, validation.STRATEGY_SIGNIFICANCE_SQL),
     "indicator_lag_scan": (jobs.indicator_lag_scan, nowcast.INDICATOR_LAG_SCAN_SQL),
     "event_reaction": (jobs.event_reaction, events.EVENT_REACTION_SQL),
     "pre_event_zscore": (jobs.pre_event_zscore, events.PRE_EVENT_ZSCORE_SQL),
