@@ -225,3 +225,25 @@ class Study:
                 .select(*k, "month", "gate", "picks", "best_lag_months", "best_r", "r_deseason",
                         "r_deseason_p", "hit_rate", "n_trades", "mean_return", "baseline_hit",
                         "dd_gap", "sharpe_gap"))
+
+
+
+def _scorecard_sql() -> str:
+    from roomcast.operators.nowcast import DEMAND_NOWCAST_SQL
+    from roomcast.operators.risk import RISK_METRICS_SQL
+    from roomcast.operators.selection import BACKTEST_SUMMARY_SQL
+    from roomcast.operators.signals import CURRENT_SIGNAL_SQL
+    return f"""
+WITH c AS ({CURRENT_SIGNAL_SQL}), n AS ({DEMAND_NOWCAST_SQL}), b AS ({BACKTEST_SUMMARY_SQL}),
+r AS ({RISK_METRICS_SQL})
+SELECT coalesce(c.market, n.market, b.market, r.market) AS market, c.month, c.gate, c.picks,
+       n.best_lag_months, n.best_r, n.r_deseason, n.r_deseason_p, b.hit_rate, b.n_trades,
+       b.mean_return, b.baseline_hit, r.dd_gap, r.sharpe_gap
+FROM c FULL JOIN n ON n.market = c.market
+FULL JOIN b ON b.market = coalesce(c.market, n.market)
+FULL JOIN r ON r.market = coalesce(c.market, n.market, b.market)
+"""
+
+
+# DuckDB statement of the cross-market screening table.
+MARKET_SCORECARD_SQL = _scorecard_sql()

@@ -8,11 +8,12 @@ from roomcast.operators import (
     anomalies, events, nowcast, regime, resample, risk, selection, signals, transforms,
     validation,
 )
-from roomcast.plans import jobs
+from roomcast.plans import jobs, study
 from roomcast.sources import checkpoint_pages, earnings, labor, quotes, search
 from tests.frames import close_rows, duck, duck_rows, spark_rows
 
 CASES = {
+    "market_scorecard": (jobs.market_scorecard, study.MARKET_SCORECARD_SQL),
     "weekly_signals": (jobs.weekly_signals, signals.WEEKLY_SIGNALS_SQL),
     "anomaly_flags": (jobs.anomaly_flags, anomalies.ANOMALY_FLAGS_SQL),
     "search_anomaly_scan": (jobs.search_anomaly_scan, anomalies.SEARCH_ANOMALY_SCAN_SQL),
