@@ -30,20 +30,25 @@ def body_rows(pages: DataFrame) -> DataFrame:
     Columns: page_id, market, page_year, fetched_at, position (1-based),
     date_text, count_text.
     """
-    table = F.regexp_extract("html", FIRST_TABLE, 0)
-    tbody = F.regexp_extract(table, TABLE_BODY, 1)
-    body = F.when(tbody != "", tbody).otherwise(table)
+    # one projection per regular expression, so each runs once per page
+    tables = pages.select("page_id", "market", "page_year", "fetched_at",
+                          F.regexp_extract("html", FIRST_TABLE, 0).alias("_table"))
+    bodies = tables.select("page_id", "market", "page_year", "fetched_at",
+                           F.regexp_extract("_table", TABLE_BODY, 1).alias("_tbody"), "_table")
+    body = F.when(F.col("_tbody") != "", F.col("_tbody")).otherwise(F.col("_table"))
     rows = F.filter(F.regexp_extract_all(body, F.lit(TABLE_ROW), F.lit(1)),
                     lambda r: r.rlike(r"(?i)<td\b"))
-    exploded = pages.select(
+    exploded = bodies.select(
         "page_id", "market", "page_year", "fetched_at",
         F.posexplode(rows).alias("pos", "row_html"))
-    cells = F.regexp_extract_all("row_html", F.lit(DATA_CELL), F.lit(1))
-    return exploded.select(
+    cells = exploded.select(
+        "page_id", "market", "page_year", "fetched_at", "pos",
+        F.regexp_extract_all("row_html", F.lit(DATA_CELL), F.lit(1)).alias("_cells"))
+    return cells.select(
         "page_id", "market", "page_year", "fetched_at",
         (F.col("pos") + 1).cast("int").alias("position"),
-        F.get(cells, 0).alias("date_text"),
-        F.get(cells, 1).alias("count_text"))
+        F.get("_cells", 0).alias("date_text"),
+        F.get("_cells", 1).alias("count_text"))
 
 
 def parsed_date(date_text: Column) -> Column:
