@@ -61,6 +61,7 @@ class StudyInputs:
     closes: keys..., ticker, trade_date, close (daily closes, latest load)
     calendar: event_id, ticker, event_ts    (earnings events)
     securities: the company dimension (not cut).
+    month_end: month-end closes, when derived once for several windows.
     ``keys`` are the group columns; a stress run adds ``start``.
     """
 
@@ -72,6 +73,7 @@ class StudyInputs:
     calendar: DataFrame
     keys: tuple[str, ...] = ("market",)
     starts: tuple[str, ...] = ()
+    month_end: DataFrame | None = None
 
     @classmethod
     def from_landed(cls, spark: SparkSession, landed_dir: str) -> StudyInputs:
@@ -112,9 +114,14 @@ class StudyInputs:
     def windows(self, starts: Sequence[str]) -> StudyInputs:
         """Several independent cuts at once, told apart by a ``start`` key.
 
-        Each input is copied once per start (a union of filtered scans, not
-        a cross join), so every later operator groups by (start, market)
-        and the windows never mix.
+        Each small input is copied once per start (a union of filtered
+        scans, not a cross join), so every later operator groups by
+        (start, market) and the windows never mix.  The daily closes, the
+        largest input, are not copied: when every start is a month start,
+        month-end closes are computed once and only the monthly rows are
+        copied per window.  Cutting daily closes at a month start changes no
+        month-end close from that month on; it can only drop leading months
+        without any close, whose forward return is undefined either way.
         """
         def stack(df, date_col):
             parts = [df.where(F.col(date_col) >= F.lit(s).cast("date"))
@@ -123,6 +130,10 @@ class StudyInputs:
             for p in parts[1:]:
                 out = out.unionByName(p)
             return out
+        month_end = None
+        if all(s[-2:] == "01" for s in starts):
+            from roomcast.operators.resample import monthly_last
+            month_end = stack(monthly_last(self.closes, ["ticker"]), "month")
         return replace(
             self,
             driver=stack(self.driver, "date"),
@@ -131,6 +142,7 @@ class StudyInputs:
             labor=stack(self.labor, "month"),
             keys=("start",) + tuple(self.keys),
             starts=tuple(starts),
+            month_end=month_end,
         )
 
     def traded_markets(self) -> DataFrame:

@@ -77,6 +77,8 @@ class Study:
 
     @cached_property
     def month_end(self) -> DataFrame:
+        if self.inputs.month_end is not None:
+            return self.inputs.month_end
         return resample.monthly_last(self.inputs.closes, self.inputs.entity_keys)
 
     @cached_property
