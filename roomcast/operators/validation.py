@@ -118,7 +118,7 @@ def p_label(p: Column, alpha: float = ALPHA) -> Column:
 
 def strategy_significance(naive: DataFrame, clustered: DataFrame, welch: DataFrame,
                           base: DataFrame, keys: Sequence[str] = MARKET) -> DataFrame:
-    """Per-position, month-clustered and gate on/off tests with verdict labels."""
+    """Per-position, month-clustered and gate on/off tests with significance labels."""
     keys = list(keys)
     return (base.join(naive, keys, "left").join(clustered, keys, "left")
             .join(welch, keys, "left")
@@ -244,7 +244,7 @@ def _label_sql(p: str) -> str:
             f"ELSE 'p = ' || printf('%.3f', {p}) || ' (not significant)' END")
 
 
-# All three tests per market with verdict labels.
+# All three tests per market with significance labels.
 STRATEGY_SIGNIFICANCE_SQL = f"""
 WITH a AS ({POSITION_TTEST_SQL}), c AS ({CLUSTERED_TTEST_SQL}), w AS ({GATE_WELCH_TEST_SQL})
 SELECT a.market, a.n_positions, c.n_months, a.naive_t, a.naive_p, c.clustered_t, c.clustered_p,

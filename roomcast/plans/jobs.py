@@ -374,7 +374,7 @@ def gate_welch_test(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 
 def strategy_significance(spark: SparkSession, landed_dir: str) -> DataFrame:
-    """All three tests per market with verdict labels."""
+    """All three tests per market with significance labels."""
     return _study(spark, landed_dir).significance
 
 
