@@ -575,3 +575,44 @@ SELECT market, '{STRESS_START}' AS start, portfolio, months, total_growth, ann_r
        sharpe, max_drawdown, in_market
 FROM ({_series_stats_sql()}) s
 """
+
+
+
+def cut_sql(sql: str, cut: str) -> str:
+    """A DuckDB statement with every cleaned series cut at ``cut`` before use.
+
+    The composed statements embed the cleaning statements verbatim, so each
+    is wrapped in a date filter, exactly as the jobs cut the cleaned tables
+    before any growth rate is taken.
+    """
+    from roomcast.sources.checkpoint_pages import DAILY_COUNTS_SQL
+    from roomcast.sources.labor import MONTHLY_VALUES_SQL
+    from roomcast.sources.quotes import LATEST_CLOSES_SQL
+    from roomcast.sources.search import CURRENT_PULL_WEEKS_SQL
+    for base, col in ((DAILY_COUNTS_SQL, "date"), (MONTHLY_VALUES_SQL, "month"),
+                      (CURRENT_PULL_WEEKS_SQL, "week"), (LATEST_CLOSES_SQL, "trade_date")):
+        sql = sql.replace(base, f"SELECT * FROM ({base}) cut WHERE {col} >= DATE '{cut}'")
+    return sql
+
+
+def _study_sql():
+    from roomcast.operators.nowcast import DEMAND_NOWCAST_SQL
+    from roomcast.operators.risk import RISK_METRICS_SQL, SERIES_STATS_SQL
+    from roomcast.operators.selection import BACKTEST_SUMMARY_SQL
+    from roomcast.operators.validation import STRATEGY_SIGNIFICANCE_SQL
+    nowcast = cut_sql(DEMAND_NOWCAST_SQL, STUDY_CUT)
+    backtest = cut_sql(BACKTEST_SUMMARY_SQL, STUDY_CUT)
+    risk = f"""
+SELECT r.*, s.naive_p, s.clustered_p, s.gate_p
+FROM ({cut_sql(RISK_METRICS_SQL, STUDY_CUT)}) r
+JOIN ({cut_sql(STRATEGY_SIGNIFICANCE_SQL, STUDY_CUT)}) s USING (market)
+"""
+    windows = "\nUNION ALL\n".join(
+        f"SELECT market, DATE '{s}' AS start, portfolio, months, total_growth, ann_return, "
+        f"ann_vol, sharpe, max_drawdown, in_market FROM ({cut_sql(SERIES_STATS_SQL, s)}) w{i}"
+        for i, s in enumerate(STRESS_STARTS))
+    return nowcast, backtest, risk, windows
+
+
+# The headline study on the window from the study cut, and the stress windows.
+STUDY_NOWCAST_SQL, STUDY_BACKTEST_SQL, STUDY_RISK_SQL, STRESS_WINDOWS_SQL = _study_sql()

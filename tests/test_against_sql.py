@@ -14,6 +14,10 @@ from tests.frames import close_rows, duck, duck_rows, spark_rows
 
 CASES = {
     "market_scorecard": (jobs.market_scorecard, study.MARKET_SCORECARD_SQL),
+    "study_nowcast": (jobs.study_nowcast, jobs.STUDY_NOWCAST_SQL),
+    "study_backtest": (jobs.study_backtest, jobs.STUDY_BACKTEST_SQL),
+    "study_risk": (jobs.study_risk, jobs.STUDY_RISK_SQL),
+    "stress_windows": (jobs.stress_windows, jobs.STRESS_WINDOWS_SQL),
     "weekly_signals": (jobs.weekly_signals, signals.WEEKLY_SIGNALS_SQL),
     "anomaly_flags": (jobs.anomaly_flags, anomalies.ANOMALY_FLAGS_SQL),
     "search_anomaly_scan": (jobs.search_anomaly_scan, anomalies.SEARCH_ANOMALY_SCAN_SQL),
