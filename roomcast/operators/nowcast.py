@@ -192,7 +192,9 @@ FROM pairs GROUP BY market, measure, lag HAVING count(*) > 6
 
 # DuckDB statements of the lag tables: driver YoY rows numbered per market,
 # each target month paired with the driver row ``lag`` rows earlier.
-LAG_CORRELATION_SQL = _lag_scan_sql("measure = 'accom_emp'")
+LAG_CORRELATION_SQL = f"""
+SELECT market, lag_months, r, n FROM ({_lag_scan_sql("measure = 'accom_emp'")}) l
+"""
 INDICATOR_LAG_SCAN_SQL = _lag_scan_sql("TRUE")
 
 # Best lead by |r| (ties to the smaller lag) and the lag-0 r, per market

@@ -229,3 +229,10 @@ SELECT a.market, a.months, a.signal_sharpe, a.signal_max_drawdown, b.long_sharpe
        d.sharpe AS deployed_sharpe, d.sharpe_lo AS deployed_lo, d.sharpe_hi AS deployed_hi
 FROM a JOIN b USING (market) JOIN d USING (market)
 """
+
+
+# Portfolio statistics as the statistics report shows them.
+PORTFOLIO_STATS_SQL = f"""
+SELECT market, portfolio, total_growth, ann_return, ann_vol, sharpe, max_drawdown, in_market
+FROM ({SERIES_STATS_SQL}) s
+"""

@@ -185,3 +185,10 @@ SELECT market, rebalance, string_agg(ticker, ', ' ORDER BY rank) AS picks,
        AS direction
 FROM ({BACKTEST_TRADES_SQL}) t GROUP BY market, rebalance
 """
+
+
+# Trades as the trades table stores them.
+TRADES_TABLE_SQL = f"""
+SELECT market, rebalance, rank, ticker, accel, brand_mom, fwd_return_pct
+FROM ({BACKTEST_TRADES_SQL}) t
+"""

@@ -263,3 +263,9 @@ z AS (SELECT *, avg(yoy) OVER (PARTITION BY market, signal) AS m,
 SELECT z.market, z.signal, z.week, CASE WHEN sd > 0 THEN (yoy - m) / sd END AS z
 FROM z JOIN dws USING (market, week)
 """
+
+
+# Momentum rows as the momentum report shows them.
+MOMENTUM_REPORT_SQL = f"""
+SELECT market, month, ticker, brand_mom FROM ({ENTITY_MOMENTUM_SQL}) m
+"""

@@ -616,3 +616,15 @@ JOIN ({cut_sql(STRATEGY_SIGNIFICANCE_SQL, STUDY_CUT)}) s USING (market)
 
 # The headline study on the window from the study cut, and the stress windows.
 STUDY_NOWCAST_SQL, STUDY_BACKTEST_SQL, STUDY_RISK_SQL, STRESS_WINDOWS_SQL = _study_sql()
+
+
+
+def _indicators_sql():
+    from roomcast.sources.labor import MONTHLY_VALUES_SQL
+    return MONTHLY_VALUES_SQL
+
+
+# Monthly indicators as they must read back from delimited text.
+INDICATOR_TEXT_SQL = f"""
+SELECT market, measure, month, value FROM ({_indicators_sql()}) m
+"""

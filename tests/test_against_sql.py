@@ -14,6 +14,7 @@ from tests.frames import close_rows, duck, duck_rows, spark_rows
 
 CASES = {
     "market_scorecard": (jobs.market_scorecard, study.MARKET_SCORECARD_SQL),
+    "series_io_roundtrip": (jobs.series_io_roundtrip, jobs.INDICATOR_TEXT_SQL),
     "study_nowcast": (jobs.study_nowcast, jobs.STUDY_NOWCAST_SQL),
     "study_backtest": (jobs.study_backtest, jobs.STUDY_BACKTEST_SQL),
     "study_risk": (jobs.study_risk, jobs.STUDY_RISK_SQL),
@@ -22,16 +23,16 @@ CASES = {
     "anomaly_flags": (jobs.anomaly_flags, anomalies.ANOMALY_FLAGS_SQL),
     "search_anomaly_scan": (jobs.search_anomaly_scan, anomalies.SEARCH_ANOMALY_SCAN_SQL),
     "regime_state": (jobs.regime_state, regime.REGIME_STATE_SQL),
-    "backtest_trades": (jobs.backtest_trades, selection.BACKTEST_TRADES_SQL),
+    "backtest_trades": (jobs.backtest_trades, selection.TRADES_TABLE_SQL),
     "backtest_summary": (jobs.backtest_summary, selection.BACKTEST_SUMMARY_SQL),
     "position_curve": (jobs.position_curve, selection.POSITION_CURVE_SQL),
     "signal_history": (jobs.signal_history, selection.SIGNAL_HISTORY_SQL),
     "strategy_returns": (jobs.strategy_returns, risk.STRATEGY_RETURNS_SQL),
     "equity_curves": (jobs.equity_curves, risk.EQUITY_CURVES_SQL),
-    "series_stats": (jobs.series_stats, risk.SERIES_STATS_SQL),
+    "series_stats": (jobs.series_stats, risk.PORTFOLIO_STATS_SQL),
     "deployed_stats": (jobs.deployed_stats, risk.DEPLOYED_STATS_SQL),
     "risk_metrics": (jobs.risk_metrics, risk.RISK_METRICS_SQL),
-    "entity_momentum": (jobs.entity_momentum, signals.ENTITY_MOMENTUM_SQL),
+    "entity_momentum": (jobs.entity_momentum, signals.MOMENTUM_REPORT_SQL),
     "gated_topk": (jobs.gated_topk, signals.GATED_TOPK_SQL),
     "current_signal": (jobs.current_signal, signals.CURRENT_SIGNAL_SQL),
     "pooled_validation": (jobs.pooled_validation, validation.POOLED_VALIDATION_SQL),
@@ -91,7 +92,9 @@ def test_job_matches_sql(spark, request, which, name):
     landed = request.getfixturevalue(which)
     job, sql = CASES[name]
     df = job(spark, landed)
+    con = duck(landed)
+    assert [c[0] for c in con.execute(f"DESCRIBE {sql}").fetchall()] == df.columns
     got = spark_rows(df, df.columns)
-    want = duck_rows(duck(landed), sql, df.columns)
+    want = duck_rows(con, sql, df.columns)
     ok, why = close_rows(got, want)
     assert ok, f"{name} on {which}: {why}"
