@@ -80,9 +80,20 @@ def search_weekly(spark: SparkSession, landed_dir: str) -> DataFrame:
     return ingested(spark, landed_dir, "search")
 
 
-def quotes_upsert(spark: SparkSession, landed_dir: str) -> DataFrame:
-    """Merge the vendor feed into the close table (latest load wins) and store it."""
-    return ingested(spark, landed_dir, "closes")
+def quotes_upsert(spark: SparkSession, landed_dir: str,
+                  existing_dir: str | None = None) -> DataFrame:
+    """Merge the vendor feed into the close table (latest load wins) and store it.
+
+    With ``existing_dir`` the landed rows are merged into that stored close
+    table and the result is written as a new table (the old one is kept);
+    late rows and restatements replace stored rows only when loaded later.
+    """
+    if existing_dir is None:
+        return ingested(spark, landed_dir, "closes")
+    from roomcast.sources.tables import QUOTES
+    existing = spark.read.schema(QUOTES).parquet(existing_dir)
+    merged = quotes.quotes_upsert(read_landed(spark, landed_dir, "quotes"), existing=existing)
+    return _persist(spark, merged, "closes")
 
 
 def quote_quality_report(spark: SparkSession, landed_dir: str) -> DataFrame:

@@ -70,3 +70,12 @@ def test_close_table_keeps_one_row_per_key(spark, odd_dir):
     assert closes.count() == closes.select("ticker", "trade_date").distinct().count()
     raw = read_landed(spark, odd_dir, "quotes")
     assert closes.count() == raw.select("ticker", "trade_date").distinct().count()
+
+
+def test_merging_into_the_stored_table_twice_changes_nothing(spark, odd_dir):
+    first = jobs.quotes_upsert(spark, odd_dir)
+    stored = first.inputFiles()[0].rsplit("/", 1)[0]
+    again = jobs.quotes_upsert(spark, odd_dir, existing_dir=stored)
+    cols = first.columns
+    ok, why = close_rows(spark_rows(again, cols), spark_rows(first, cols), tol=0)
+    assert ok, why
