@@ -589,7 +589,7 @@ FROM ({_series_stats_sql()}) s
 
 
 
-def cut_sql(sql: str, cut: str) -> str:
+def _cut_sql(sql: str, cut: str) -> str:
     """A DuckDB statement with every cleaned series cut at ``cut`` before use.
 
     The composed statements embed the cleaning statements verbatim, so each
@@ -611,16 +611,16 @@ def _study_sql():
     from roomcast.operators.risk import RISK_METRICS_SQL, SERIES_STATS_SQL
     from roomcast.operators.selection import BACKTEST_SUMMARY_SQL
     from roomcast.operators.validation import STRATEGY_SIGNIFICANCE_SQL
-    nowcast = cut_sql(DEMAND_NOWCAST_SQL, STUDY_CUT)
-    backtest = cut_sql(BACKTEST_SUMMARY_SQL, STUDY_CUT)
+    nowcast = _cut_sql(DEMAND_NOWCAST_SQL, STUDY_CUT)
+    backtest = _cut_sql(BACKTEST_SUMMARY_SQL, STUDY_CUT)
     risk = f"""
 SELECT r.*, s.naive_p, s.clustered_p, s.gate_p
-FROM ({cut_sql(RISK_METRICS_SQL, STUDY_CUT)}) r
-JOIN ({cut_sql(STRATEGY_SIGNIFICANCE_SQL, STUDY_CUT)}) s USING (market)
+FROM ({_cut_sql(RISK_METRICS_SQL, STUDY_CUT)}) r
+JOIN ({_cut_sql(STRATEGY_SIGNIFICANCE_SQL, STUDY_CUT)}) s USING (market)
 """
     windows = "\nUNION ALL\n".join(
         f"SELECT market, DATE '{s}' AS start, portfolio, months, total_growth, ann_return, "
-        f"ann_vol, sharpe, max_drawdown, in_market FROM ({cut_sql(SERIES_STATS_SQL, s)}) w{i}"
+        f"ann_vol, sharpe, max_drawdown, in_market FROM ({_cut_sql(SERIES_STATS_SQL, s)}) w{i}"
         for i, s in enumerate(STRESS_STARTS))
     return nowcast, backtest, risk, windows
 
