@@ -34,22 +34,20 @@ def monthly_last(daily: DataFrame, keys: Sequence[str] = ("ticker",),
     """Last non-null value per month on a gap-free month spine.
 
     A trailing NULL does not hide an earlier value in the month.  Months run
-    from each key's first to last dated row.  Columns: keys..., carry...,
-    month, close.
+    from each key's first to last dated row.  ``carry`` columns must be
+    fixed per key (a ticker's market).  Columns: keys..., carry..., month,
+    close.
     """
     keys = list(keys)
     carry = [c for c in carry if c not in keys]
+    # carried columns are functions of the keys (a ticker's market), so they
+    # join the grouping: every buffer stays primitive and the aggregate hashes
     agg = (daily.withColumn("month", month_start(date_col))
-           .groupBy(*keys, "month")
-           .agg(*[F.first(c, ignorenulls=True).alias(c) for c in carry],
-                F.max_by(value_col, F.when(F.col(value_col).isNotNull(),
+           .groupBy(*keys, *carry, "month")
+           .agg(F.max_by(value_col, F.when(F.col(value_col).isNotNull(),
                                            F.col(date_col))).alias(value_col)))
-    filled = fill_gaps(agg, keys, "month", "1 month")
-    if carry:
-        w = Window.partitionBy(*keys)
-        filled = filled.select(*keys, *[F.first(c, ignorenulls=True).over(w).alias(c)
-                                        for c in carry], "month", value_col)
-    return filled.select(*keys, *carry, "month", value_col)
+    return (fill_gaps(agg, keys + carry, "month", "1 month")
+            .select(*keys, *carry, "month", value_col))
 
 
 def weekly_mean(daily: DataFrame, keys: Sequence[str] = MARKET,

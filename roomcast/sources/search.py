@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 def search_weekly(pulls: DataFrame) -> DataFrame:
     """One weekly series per (market, ticker), from that company's latest pull.
 
-    Copies collapse first (``dropDuplicates`` is an aggregate with a map-side
-    partial step, so a pull repeated many times costs one row per task).  The
-    current pull per company is the latest ``pulled_at``, ties to the larger
-    request id; the pick is a small one-row-per-pull aggregate joined back.
-    Columns: market, ticker, week, interest, is_partial.
+    Rows equal in (request_id, week) are copies of one delivery, so copies
+    collapse with ``distinct``: a hash aggregate over whole rows with a
+    map-side partial step, so a pull repeated many times costs one row per
+    task.  The current pull per company is the latest ``pulled_at``, ties to
+    the larger request id; the pick is a small one-row-per-pull aggregate
+    joined back.  Columns: market, ticker, week, interest, is_partial.
     """
-    rows = pulls.dropDuplicates(["request_id", "week"])
+    rows = pulls.distinct()
     per_pull = rows.groupBy("market", "ticker", "request_id").agg(
         F.max("pulled_at").alias("pulled_at"))
     current = (per_pull.groupBy("market", "ticker")
