@@ -7,20 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomcast.llm import decontaminate, mixing, secret_scan, simhash, token_files
+from roomcast.llm import bit_slices, cotraining, decontaminate, mixing, secret_scan, simhash, token_files
 from roomcast.session import new_run_dir
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 
 
-def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash fingerprint and near-duplicate group."""
-    groups = simhash.near_duplicate_groups(_table(spark, folder, "documents"), shingle=4, max_bits=4)
+    groups = simhash.near_duplicate_groups(table(spark, folder, "documents"), shingle=4, max_bits=4)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
@@ -34,7 +34,7 @@ def _count_kind(spans, kind: str):
 
 def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and places of the secrets in every document."""
-    found = secret_scan.scan_secrets(_table(spark, folder, "documents").select("doc_id", "text"))
+    found = secret_scan.scan_secrets(table(spark, folder, "documents").select("doc_id", "text"))
     kinds = [kind for kind, *_ in secret_scan.KNOWN]
     known = F.filter("secrets", lambda s: s["kind"].isin(kinds))
     return found.select(
@@ -44,7 +44,7 @@ def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def tokenised_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token files and sum up what they give when read back."""
-    return token_file_digest(_table(spark, folder, "documents"))
+    return token_file_digest(table(spark, folder, "documents"))
 
 
 def token_file_digest(docs: DataFrame) -> DataFrame:
@@ -58,15 +58,29 @@ def token_file_digest(docs: DataFrame) -> DataFrame:
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of all sources to target weights takes."""
-    mixed = mixing.mix_sources(_table(spark, folder, "documents"))
+    mixed = mixing.mix_sources(table(spark, folder, "documents"))
     return mixed.select("doc_id", "mix.size", "mix.source_size", "mix.target",
                         (F.col("mix.copies") * F.col("mix.size")).alias("taken"))
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark words and items found in every document."""
-    hits = decontaminate.benchmark_hits(_table(spark, folder, "documents").select("doc_id", "text"),
-                                        _table(spark, folder, "benchmark"))
+    hits = decontaminate.benchmark_hits(table(spark, folder, "documents").select("doc_id", "text"),
+                                        table(spark, folder, "benchmark"))
     return hits.select("doc_id", "hits.n_words", "hits.n_hit", F.size("hits.items").cast("long").alias("n_items"),
                        F.sha2(F.array_join("hits.items", ","), 256).alias("items_sha256"),
                        decontaminate.is_contaminated("hits").alias("contaminated"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance that each document is good, by text, by page metadata and by both, and whether to keep it."""
+    docs = table(spark, folder, "documents")
+    scored = cotraining.score_documents(docs, cotraining.train_classifier(docs, table(spark, folder, "labels")))
+    return scored.select("doc_id", F.col("quality.text").alias("text_score"), F.col("quality.metadata").alias("metadata_score"),
+                         "quality.score", (F.col("quality.score") >= 0.5).alias("keep"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 highest integer inner products of every twentieth embedding with all others."""
+    vectors = table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return bit_slices.top_k(vectors.where("vec_id % 20 = 0"), vectors, k=20, scale=64)
