@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import os
-import zlib
+import re
+from itertools import chain, repeat
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +24,12 @@ from roomcast.sources.sinks import run_path
 CODE_BITS = 18
 BLOCK_TOKENS = 1 << 16
 # Words whose ids a Python worker keeps between batches.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 600_000
+# Tokenizers that lower-case and have this split pattern cut ASCII words without apostrophes
+# into runs of letters, single digits, and runs of other signs; such pieces can go to the model alone.
+SPLIT = json.dumps(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
+PLAIN = re.compile(rb"[!-&(-;=-~]+").fullmatch
+PIECES = re.compile(r"[a-z]+|[0-9]|[^a-z0-9]+").findall
 # More blocks than this get their offsets by a shuffled join instead of a broadcast one.
 BROADCAST_BLOCKS = 200_000
 
@@ -32,45 +40,69 @@ class WordEncoder:
     """Encodes texts word by word, each distinct word once.
 
     Right for tokenizers whose pieces never span white space, as their split
-    pattern and normaliser treat each word alike wherever it stands.
+    pattern and normaliser treat each word alike wherever it stands.  The ids of
+    known words lie one after another in ``flat``, those of word i from at[i] to at[i + 1].
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, np.ndarray] = {}
-
-    def _ids(self, words: list[bytes]) -> list[np.ndarray]:
-        """Token ids of words none of which is known, encoded as one text."""
-        texts = [w.decode() for w in words]
-        coded = self.tokenizer.encode("\n".join(texts), add_special_tokens=False)
-        ends = np.cumsum([len(t) + 1 for t in texts])
-        begins = np.fromiter((a for a, _ in coded.offsets), dtype=np.int64, count=len(coded.ids))
-        cuts = np.searchsorted(begins, ends[:-1])
-        return np.split(np.array(coded.ids, dtype=np.uint32), cuts)
+        self.known: dict[bytes, int] = {}
+        self.flat, self.at = np.empty(0, dtype=np.uint32), np.zeros(1, dtype=np.int64)
+        self.pieces: dict[str, list[int]] = {}
+        parts = json.loads(self.tokenizer.to_str())
+        self.splits_plainly = SPLIT in json.dumps(parts["pre_tokenizer"]) and "Lowercase" in json.dumps(parts["normalizer"])
+
+    def _piece(self, piece: str) -> list[int]:
+        ids = self.pieces.get(piece)
+        if ids is None:
+            ids = [token.id for token in self.tokenizer.model.tokenize(piece)]
+            if len(self.pieces) < CACHED_WORDS // 2:
+                self.pieces[piece] = ids
+        return ids
+
+    def _ids(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all the words, and how many each has."""
+        found: list[list[int]] = [[]] * len(words)
+        others = []
+        for i, word in enumerate(words):
+            if self.splits_plainly and PLAIN(word):
+                found[i] = [x for piece in PIECES(word.decode().lower()) for x in self._piece(piece)]
+            else:
+                others.append(i)
+        if others:
+            texts = [words[i].decode() for i in others]
+            coded = self.tokenizer.encode("\n".join(texts), add_special_tokens=False)
+            begins = np.fromiter(map(itemgetter(0), coded.offsets), dtype=np.int64, count=len(coded.ids))
+            cuts = np.searchsorted(begins, np.cumsum([len(t) + 1 for t in texts])).tolist()
+            ids = coded.ids
+            for i, a, b in zip(others, [0, *cuts], cuts):
+                found[i] = ids[a:b]
+        sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
+        return np.fromiter(chain.from_iterable(found), dtype=np.uint32, count=int(sizes.sum())), sizes
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids one text after another, each with ``end_id`` at its end, and where each text starts."""
         words = split_words(texts, SPACED)
         coded = words.array().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
-        found = [self.known.get(w) for w in distinct]
-        new = [i for i, ids in enumerate(found) if ids is None]
-        if new:
-            for i, ids in zip(new, self._ids([distinct[i] for i in new])):
-                found[i] = ids
-                if len(self.known) < CACHED_WORDS:
-                    self.known[distinct[i]] = ids
-        found.append(np.array([end_id], dtype=np.uint32))
-        sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
-        flat, at = np.concatenate(found), np.cumsum(sizes) - sizes
-        order = np.insert(coded.indices.to_numpy().astype(np.int64), words.first[1:], len(distinct))
-        n = sizes[order]
+        place = np.fromiter(map(self.known.get, distinct, repeat(-1)), dtype=np.int64, count=len(distinct))
+        new = np.flatnonzero(place < 0)
+        fresh = [distinct[i] for i in new.tolist()]
+        ids, sizes = self._ids(fresh)
+        place[new] = len(self.known) + np.arange(len(new))
+        flat = np.concatenate([self.flat, ids, np.array([end_id], dtype=np.uint32)])
+        at = np.concatenate([self.at, self.at[-1] + np.cumsum(sizes), [len(flat)]])
+        kept = min(len(new), CACHED_WORDS - len(self.known))
+        self.known.update(zip(fresh[:kept], range(len(self.known), len(self.known) + kept)))
+        self.at = at[:len(self.known) + 1]
+        self.flat = flat[:self.at[-1]]
+        order = np.insert(place[coded.indices.to_numpy()], words.first[1:], len(at) - 2)
+        n = np.diff(at)[order]
         ends = np.cumsum(n)
         ids = flat[np.repeat(at[order] - ends + n, n) + np.arange(ends[-1] if len(ends) else 0)]
-        starts = np.concatenate([[0], ends[words.first[1:] + np.arange(len(texts))]])
-        return ids, starts
+        return ids, np.concatenate([[0], ends[words.first[1:] + np.arange(len(texts))]])
 
 
 def _encoder(path: str) -> WordEncoder:
@@ -88,7 +120,7 @@ def _tokenised(docs: DataFrame, path: str, end_id: int) -> DataFrame:
     def encode(batches):
         part, at = TaskContext.get().partitionId(), 0
         encoder = _encoder(path)
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", 6 << 20):
             ids, starts = encoder.encode(batch.column("text"), end_id)
             blob = pa.py_buffer(ids.astype("<u4").tobytes())
             column = pa.Array.from_buffers(pa.large_binary(), len(batch), [None, pa.py_buffer(4 * starts), blob])
