@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomcast.llm import bit_slices, cotraining, decontaminate, mixing, secret_scan, simhash, token_files
+from roomcast.llm import bit_slices, cotraining, decontaminate, mixing, personal_data, repeats, secret_scan, simhash, token_files
 from roomcast.session import new_run_dir
 
 TOKENIZER = "word_bpe_49k.json"
@@ -32,14 +32,23 @@ def _count_kind(spans, kind: str):
     return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
 
+def _span_report(found: DataFrame, spans: str, kinds: list[str]) -> DataFrame:
+    """Counts by kind, a checksum of the spans of these kinds, and all spans."""
+    known = F.filter(spans, lambda s: s["kind"].isin(kinds))
+    return found.select("doc_id", *[_count_kind(spans, kind) for kind in kinds],
+                        F.sha2(_span_list(known), 256).alias("base_sha256"), _span_list(F.col(spans)).alias("spans"))
+
+
 def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and places of the secrets in every document."""
     found = secret_scan.scan_secrets(table(spark, folder, "documents").select("doc_id", "text"))
-    kinds = [kind for kind, *_ in secret_scan.KNOWN]
-    known = F.filter("secrets", lambda s: s["kind"].isin(kinds))
-    return found.select(
-        "doc_id", *[_count_kind("secrets", kind) for kind in kinds],
-        F.sha2(_span_list(known), 256).alias("base_sha256"), _span_list(F.col("secrets")).alias("spans"))
+    return _span_report(found, "secrets", [kind for kind, *_ in secret_scan.KNOWN])
+
+
+def personal_data_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of the personal data in every document."""
+    found = personal_data.find_personal_data(table(spark, folder, "documents").select("doc_id", "text"))
+    return _span_report(found, "entities", list(personal_data.KNOWN))
 
 
 def tokenised_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,3 +93,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 highest integer inner products of every twentieth embedding with all others."""
     vectors = table(spark, folder, "embeddings").select("vec_id", "embedding")
     return bit_slices.top_k(vectors.where("vec_id % 20 = 0"), vectors, k=20, scale=64)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without passages of 35 words that repeat anywhere."""
+    kept = repeats.remove_repeats(table(spark, folder, "documents"), window=35)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
