@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomcast.llm import bit_slices, cotraining, decontaminate, mixing, personal_data, repeats, secret_scan, simhash, token_files
+from roomcast.llm import bit_slices, cotraining, decontaminate, katz, mixing, personal_data, repeats, secret_scan, simhash, token_files
 from roomcast.session import new_run_dir
 
 TOKENIZER = "word_bpe_49k.json"
@@ -99,3 +99,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of every document without passages of 35 words that repeat anywhere."""
     kept = repeats.remove_repeats(table(spark, folder, "documents"), window=35)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document under a word-pair model learnt from six sevenths of them."""
+    return katz.score_texts(table(spark, folder, "documents"), F.crc32(F.col("doc_id").cast("string")) % 7 == 2)
