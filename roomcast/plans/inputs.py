@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import os
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, fields
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from roomcast.session import new_run_dir
 from roomcast.sources import checkpoint_pages, earnings, labor, quotes, search
 from roomcast.sources.sinks import run_path, write_table
-from roomcast.sources.tables import SCHEMAS, read_landed, table_path
+from roomcast.sources.tables import SCHEMAS, landed_files, read_landed, table_path
 
 # Cleaned tables already written in this process, by landed folder state.
 _TABLES: dict[tuple, DataFrame] = {}
@@ -22,6 +22,10 @@ _TABLES: dict[tuple, DataFrame] = {}
 DATE_COLUMNS = {"driver": "date", "labor": "month", "search": "week", "closes": "trade_date",
                 "calendar": "event_ts"}
 
+# Landed tables that each cleaned table is made from.
+SOURCES = {"driver": ["checkpoint_pages"], "labor": ["labor_payloads", "labor_series"], "search": ["search_interest"],
+           "closes": ["quotes"], "calendar": ["earnings_events"]}
+
 CLEANERS = {
     "driver": lambda read: checkpoint_pages.driver_daily(read("checkpoint_pages")),
     "labor": lambda read: labor.labor_monthly(read("labor_payloads"), read("labor_series")),
@@ -37,11 +41,11 @@ def ingested(spark: SparkSession, landed_dir: str, name: str) -> DataFrame:
     Ingestion (page parsing, payload flattening, pull selection, close
     merging, calendar flattening) runs once per landed state instead of once
     per analysis, and every analysis starts from compact Parquet tables with
-    pushdown and pruning.  The landed files' sizes and modification times are
-    part of the key, so new landings are picked up (local paths only; on
-    shared storage a new session picks them up).
+    pushdown and pruning.  The names, sizes and modification times of the landed
+    files that the table is made from are part of the key, so new landings are
+    picked up on any storage, and leave the other tables as they are.
     """
-    key = (spark.sparkContext.applicationId, landed_dir, _landed_state(landed_dir), name)
+    key = (spark.sparkContext.applicationId, landed_dir, _landed_state(spark, landed_dir, SOURCES[name]), name)
     if key not in _TABLES:
         def read(table):
             return read_landed(spark, landed_dir, table)
@@ -51,7 +55,19 @@ def ingested(spark: SparkSession, landed_dir: str, name: str) -> DataFrame:
     return _TABLES[key]
 
 
-@dataclass(frozen=True)
+class Later:
+    """A table that is made when it is first asked for."""
+
+    def __init__(self, make: Callable[[], DataFrame]):
+        self.make, self.made = make, None
+
+    def get(self) -> DataFrame:
+        if self.made is None:
+            self.made = self.make()
+        return self.made
+
+
+@dataclass(frozen=True, eq=False)
 class StudyInputs:
     """The cleaned, long-format inputs of one study.
 
@@ -75,25 +91,25 @@ class StudyInputs:
     starts: tuple[str, ...] = ()
     month_end: DataFrame | None = None
 
-    @classmethod
-    def from_landed(cls, spark: SparkSession, landed_dir: str) -> StudyInputs:
-        """Clean every landed table of ``landed_dir`` (lazily)."""
-        def read(name):
-            return read_landed(spark, landed_dir, name)
-        return cls(
-            securities=read("securities"),
-            driver=checkpoint_pages.driver_daily(read("checkpoint_pages")),
-            labor=labor.labor_monthly(read("labor_payloads"), read("labor_series")),
-            search=search.search_weekly(read("search_interest")),
-            closes=quotes.quotes_upsert(read("quotes")),
-            calendar=earnings.event_calendar(read("earnings_events")),
-        )
+    def __getattribute__(self, name):
+        value = object.__getattribute__(self, name)
+        return value.get() if isinstance(value, Later) else value
+
+    def _with(self, **changes) -> StudyInputs:
+        """A copy with other values for some fields; the rest isn't made yet if it wasn't."""
+        return StudyInputs(**{f.name: object.__getattribute__(self, f.name) for f in fields(self)} | changes)
 
     @classmethod
     def stored(cls, spark: SparkSession, landed_dir: str) -> StudyInputs:
-        """Cleaned inputs from the tables written by ``ingested``."""
-        tables = {name: ingested(spark, landed_dir, name) for name in CLEANERS}
-        return _stored_inputs(read_landed(spark, landed_dir, "securities"), tables)
+        """Cleaned inputs from the tables of ``ingested``, each written when it is first read.
+
+        While no landed table changes, the same object is returned, so studies can be shared.
+        """
+        key = (spark.sparkContext.applicationId, landed_dir, _landed_state(spark, landed_dir, SCHEMAS))
+        if key not in _INPUTS:
+            _INPUTS[key] = cls(securities=read_landed(spark, landed_dir, "securities"), **{
+                name: Later(partial(ingested, spark, landed_dir, name)) for name in CLEANERS})
+        return _INPUTS[key]
 
     @property
     def entity_keys(self) -> list[str]:
@@ -103,13 +119,14 @@ class StudyInputs:
     def cut(self, start: str, labor: bool = True) -> StudyInputs:
         """Drop driver, search and close rows (and labor months) dated before ``start``."""
         s = F.lit(start).cast("date")
-        return replace(
-            self,
-            driver=self.driver.where(F.col("date") >= s),
-            search=self.search.where(F.col("week") >= s),
-            closes=self.closes.where(F.col("trade_date") >= s),
-            labor=self.labor.where(F.col("month") >= s) if labor else self.labor,
-        )
+        cuts = {
+            "driver": Later(lambda: self.driver.where(F.col("date") >= s)),
+            "search": Later(lambda: self.search.where(F.col("week") >= s)),
+            "closes": Later(lambda: self.closes.where(F.col("trade_date") >= s)),
+        }
+        if labor:
+            cuts["labor"] = Later(lambda: self.labor.where(F.col("month") >= s))
+        return self._with(**cuts)
 
     def windows(self, starts: Sequence[str]) -> StudyInputs:
         """Several independent cuts at once, told apart by a ``start`` key.
@@ -133,13 +150,12 @@ class StudyInputs:
         month_end = None
         if all(s[-2:] == "01" for s in starts):
             from roomcast.operators.resample import monthly_last
-            month_end = stack(monthly_last(self.closes, ["ticker"]), "month")
-        return replace(
-            self,
-            driver=stack(self.driver, "date"),
-            search=stack(self.search, "week"),
-            closes=stack(self.closes, "trade_date"),
-            labor=stack(self.labor, "month"),
+            month_end = Later(lambda: stack(monthly_last(self.closes, ["ticker"]), "month"))
+        return self._with(
+            driver=Later(lambda: stack(self.driver, "date")),
+            search=Later(lambda: stack(self.search, "week")),
+            closes=Later(lambda: stack(self.closes, "trade_date")),
+            labor=Later(lambda: stack(self.labor, "month")),
             keys=("start",) + tuple(self.keys),
             starts=tuple(starts),
             month_end=month_end,
@@ -163,25 +179,9 @@ class StudyInputs:
         return out.select(*self.keys)
 
 
-def _landed_state(landed_dir: str) -> tuple:
-    """Sizes and modification times of the landed files (local paths only)."""
-    state = []
-    for name in SCHEMAS:
-        path = table_path(landed_dir, name)
-        try:
-            st = os.stat(path)
-            state.append((name, st.st_size, st.st_mtime_ns))
-        except OSError:
-            state.append((name, None, None))
-    return tuple(state)
+def _landed_state(spark: SparkSession, landed_dir: str, names: Iterable[str]) -> tuple:
+    """All files of the named landed tables, with sizes and modification times."""
+    return tuple((name, tuple(landed_files(spark, table_path(landed_dir, name)))) for name in names)
 
 
 _INPUTS: dict[tuple, StudyInputs] = {}
-
-
-def _stored_inputs(securities: DataFrame, tables: dict[str, DataFrame]) -> StudyInputs:
-    """One StudyInputs object per set of stored tables, so studies can be shared."""
-    key = tuple(id(tables[name]) for name in sorted(tables))
-    if key not in _INPUTS:
-        _INPUTS[key] = StudyInputs(securities=securities, **tables)
-    return _INPUTS[key]

@@ -16,7 +16,7 @@ from roomcast.plans.inputs import StudyInputs, ingested
 from roomcast.plans.study import Study
 from roomcast.session import new_run_dir, ship_package
 from roomcast.sources import checkpoint_pages, earnings, labor, quotes, sinks
-from roomcast.sources.tables import read_landed
+from roomcast.sources.tables import read_landed, stream_source
 
 STUDY_CUT = "2022-01-01"
 STRESS_START = "2019-01-01"
@@ -512,34 +512,40 @@ def study_summary(spark: SparkSession, landed_dir: str, cut: str = STUDY_CUT,
 
 # ---- streams ----------------------------------------------------------------
 
-def _run_stream(spark: SparkSession, module, landed_dir: str, table: str, glob: str):
+def _run_stream(spark: SparkSession, module, landed_dir: str, table: str, source: str,
+                run: str | None = None) -> str:
+    """Stream what has landed since the last call with the same ``run`` folder; the table's path.
+
+    The folder holds the table and the stream's checkpoint.  Without one, a new table is made.
+    """
     ship_package(spark)
-    run = new_run_dir(spark, table)
-    query = module.start(spark, landed_dir, sinks.run_path(run, table),
+    run = run or new_run_dir(spark, table)
+    folder, glob = stream_source(spark, landed_dir, source)
+    query = module.start(spark, folder, sinks.run_path(run, table),
                          sinks.run_path(run, "_checkpoint"), file_glob=glob)
     query.awaitTermination()
     return sinks.run_path(run, table)
 
 
-def quotes_stream_upsert(spark: SparkSession, landed_dir: str) -> DataFrame:
+def quotes_stream_upsert(spark: SparkSession, landed_dir: str, run: str | None = None) -> DataFrame:
     """Stream the vendor feed into the close table and return the merged table."""
     from roomcast.streaming import quotes_upsert as stream
     return stream.close_table(spark, _run_stream(spark, stream, landed_dir, "closes",
-                                                 "quotes.parquet"))
+        "quotes", run))
 
 
-def driver_incremental(spark: SparkSession, landed_dir: str) -> DataFrame:
+def driver_incremental(spark: SparkSession, landed_dir: str, run: str | None = None) -> DataFrame:
     """Stream landed pages into the driver table and return the merged table."""
     from roomcast.streaming import driver_incremental as stream
     return stream.driver_table(spark, _run_stream(spark, stream, landed_dir, "driver",
-                                                  "checkpoint_pages.parquet"))
+        "checkpoint_pages", run))
 
 
-def regime_stream(spark: SparkSession, landed_dir: str) -> DataFrame:
+def regime_stream(spark: SparkSession, landed_dir: str, run: str | None = None) -> DataFrame:
     """Stream watcher runs through change detection and return the change records."""
     from roomcast.streaming import regime_watch as stream
     return stream.change_table(spark, _run_stream(spark, stream, landed_dir, "regime_changes",
-                                                  "regime_snapshots.parquet"))
+        "regime_snapshots", run))
 
 
 

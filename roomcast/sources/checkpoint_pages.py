@@ -34,7 +34,7 @@ def body_rows(pages: DataFrame) -> DataFrame:
     tables = pages.select("page_id", "market", "page_year", "fetched_at",
                           F.regexp_extract("html", FIRST_TABLE, 0).alias("_table"))
     bodies = tables.select("page_id", "market", "page_year", "fetched_at",
-                           F.regexp_extract("_table", TABLE_BODY, 1).alias("_tbody"), "_table")
+                           F.array_join(F.regexp_extract_all("_table", F.lit(TABLE_BODY), F.lit(1)), "").alias("_tbody"), "_table")
     body = F.when(F.col("_tbody") != "", F.col("_tbody")).otherwise(F.col("_table"))
     rows = F.filter(F.regexp_extract_all(body, F.lit(TABLE_ROW), F.lit(1)),
                     lambda r: r.rlike(r"(?i)<td\b"))

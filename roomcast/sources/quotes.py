@@ -19,13 +19,12 @@ def latest_per_key(rows: DataFrame) -> DataFrame:
 
     Rows equal in ticker, day and load time are copies, so the arg-max is
     well defined and independent of row order and of how input is split.
-    A ticker belongs to one market, so market joins the grouping key and
-    every aggregate buffer is a primitive: Spark keeps a hash aggregate
-    with a map-side partial step, and copies collapse before the shuffle.
-    ``max_by`` keeps a NULL close when the latest load has one.
+    Copies collapse before the shuffle.  ``max_by`` keeps a NULL close when
+    the latest load has one.
     """
-    return (rows.groupBy("ticker", "market", "trade_date")
-            .agg(F.max_by("close", "loaded_at").alias("close"),
+    return (rows.groupBy("ticker", "trade_date")
+            .agg(F.max_by("market", "loaded_at").alias("market"),
+                 F.max_by("close", "loaded_at").alias("close"),
                  F.max_by("volume", "loaded_at").alias("volume"),
                  F.max("loaded_at").alias("loaded_at"))
             .select(*CLOSE_COLUMNS))

@@ -26,7 +26,8 @@ def write_delimited(df: DataFrame, path: str, date_first: str | None = None) ->
         cols.remove(date_first)
         cols = [date_first] + cols
     (df.select(*cols).write
-     .option("header", "true").option("dateFormat", "yyyy-MM-dd")
+     .option("header", "true").option("dateFormat", "yyyy-MM-dd").option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .csv(path))
 
 
@@ -34,6 +35,7 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType) -> Data
     """Read header-bearing text files back with an explicit schema."""
     return (spark.read.schema(schema).option("header", "true")
             .option("dateFormat", "yyyy-MM-dd").option("mode", "FAILFAST")
+            .option("multiLine", "true").option("escape", '"')
             .csv(path))
 
 

@@ -100,3 +100,33 @@ def table_path(landed_dir: str, name: str) -> str:
 def read_landed(spark: SparkSession, landed_dir: str, name: str) -> DataFrame:
     """Read one landed Parquet table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(landed_dir, name))
+
+
+def landed_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Path, size and modification time of every file of a table, a file or a folder, on any storage.
+
+    Files whose names start with ``_`` or ``.`` are markers, not data.  A missing
+    table has no files.
+    """
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    storage = where.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not storage.exists(where):
+        return []
+    out, files = [], storage.listFiles(where, True)
+    while files.hasNext():
+        f = files.next()
+        if f.getPath().getName()[0] not in "_.":
+            out.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return sorted(out)
+
+
+def stream_source(spark: SparkSession, landed_dir: str, name: str) -> tuple[str, str]:
+    """Folder and file pattern from which a stream reads a landed table, be it a file or a folder."""
+    path = table_path(landed_dir, name)
+    files = landed_files(spark, path)
+    if not files:
+        raise FileNotFoundError(f"no landed files in {path}")
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if where.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(where).isDirectory():
+        return path, "*"
+    return landed_dir, f"{name}.parquet"

@@ -27,7 +27,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6) if abs(v) < 1e6 else float(f"{v:.9e}")
+        return v
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -40,6 +40,8 @@ def _norm(v):
 
 
 def _key(row):
+    """Order by everything but floats first, as those may differ in the last digits."""
+    row = sorted(row, key=lambda x: isinstance(x, float))
     return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
 
 
