@@ -24,7 +24,9 @@ from roomcast.sources.sinks import run_path
 CODE_BITS = 18
 BLOCK_TOKENS = 1 << 16
 # Words whose ids a Python worker keeps between batches.
-CACHED_WORDS = 600_000
+CACHED_WORDS = 500_000
+# Words encoded at a time, as the tokenizer keeps much besides their ids.
+ENCODED_WORDS = 20_000
 # Tokenizers that lower-case and have this split pattern cut ASCII words without apostrophes
 # into runs of letters, single digits, and runs of other signs; such pieces can go to the model alone.
 SPLIT = json.dumps(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
@@ -71,14 +73,15 @@ class WordEncoder:
                 found[i] = [x for piece in PIECES(word.decode().lower()) for x in self._piece(piece)]
             else:
                 others.append(i)
-        if others:
-            texts = [words[i].decode() for i in others]
+        for a in range(0, len(others), ENCODED_WORDS):
+            part = others[a:a + ENCODED_WORDS]
+            texts = [words[i].decode() for i in part]
             coded = self.tokenizer.encode("\n".join(texts), add_special_tokens=False)
             begins = np.fromiter(map(itemgetter(0), coded.offsets), dtype=np.int64, count=len(coded.ids))
             cuts = np.searchsorted(begins, np.cumsum([len(t) + 1 for t in texts])).tolist()
             ids = coded.ids
-            for i, a, b in zip(others, [0, *cuts], cuts):
-                found[i] = ids[a:b]
+            for i, start, end in zip(part, [0, *cuts], cuts):
+                found[i] = ids[start:end]
         sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
         return np.fromiter(chain.from_iterable(found), dtype=np.uint32, count=int(sizes.sum())), sizes
 
@@ -120,7 +123,7 @@ def _tokenised(docs: DataFrame, path: str, end_id: int) -> DataFrame:
     def encode(batches):
         part, at = TaskContext.get().partitionId(), 0
         encoder = _encoder(path)
-        for batch in text_slices(batches, "text", 6 << 20):
+        for batch in text_slices(batches, "text", 4 << 20):
             ids, starts = encoder.encode(batch.column("text"), end_id)
             blob = pa.py_buffer(ids.astype("<u4").tobytes())
             column = pa.Array.from_buffers(pa.large_binary(), len(batch), [None, pa.py_buffer(4 * starts), blob])
