@@ -7,7 +7,6 @@ import os
 import shutil
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roomcast.plans import inputs, jobs
