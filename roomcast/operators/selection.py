@@ -18,7 +18,7 @@ def gated_topk(gate: DataFrame, momentum: DataFrame, keys: Sequence[str] = MARKE
     """The k highest-momentum traded companies in each eligible gate-on month.
 
     Eligible months have gate = 1 and at least k non-null scores.  Ties go to
-    the smaller ``ord``, then the ticker.  ``row_number <= k`` lets Spark
+    the smaller ``ord`` (NULL last), then the ticker.  ``row_number <= k`` lets Spark
     apply a per-group limit before the window sort completes.
     Columns: keys..., month, rank, ticker, brand_mom, ord, accel.
     """
@@ -27,7 +27,8 @@ def gated_topk(gate: DataFrame, momentum: DataFrame, keys: Sequence[str] = MARKE
           .join(gate.where(F.col("gate") == 1).select(*keys, "month", "accel"),
                 keys + ["month"]))
     grp = Window.partitionBy(*keys, "month")
-    ranked = Window.partitionBy(*keys, "month").orderBy(F.col("brand_mom").desc(), "ord", "ticker")
+    ranked = Window.partitionBy(*keys, "month").orderBy(
+        F.col("brand_mom").desc(), F.col("ord").asc_nulls_last(), "ticker")
     return (on.withColumn("_n", F.count(F.lit(1)).over(grp))
             .withColumn("rank", F.row_number().over(ranked))
             .where((F.col("_n") >= k) & (F.col("rank") <= k))

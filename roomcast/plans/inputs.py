@@ -128,6 +128,11 @@ class StudyInputs:
             cuts["labor"] = Later(lambda: self.labor.where(F.col("month") >= s))
         return self._with(**cuts)
 
+    def without_search(self) -> StudyInputs:
+        """The same constant interest for every traded company in place of search data."""
+        from roomcast.operators.signals import constant_panel
+        return self._with(search=Later(lambda: constant_panel(self.driver, self.securities, self.keys)))
+
     def windows(self, starts: Sequence[str]) -> StudyInputs:
         """Several independent cuts at once, told apart by a ``start`` key.
 

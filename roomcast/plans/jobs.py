@@ -1,9 +1,10 @@
 """Runnable jobs: each takes a session and the folder of landed tables.
 
 Every job reads the landed Parquet tables of ``landed_dir``, cleans them and
-returns the result as a DataFrame.  Jobs whose product is a stored table
-write it under a fresh run folder of the shared checkpoint root and return
-the table read back, which also cuts the lineage for later readers.
+returns the result as a DataFrame.  Jobs that store tables take ``out_dir``, a
+folder in which each table gets a folder of its own name; an existing table is
+an error.  Without it they write under a fresh run folder of the shared
+checkpoint root.  A job whose product is a stored table returns it read back.
 """
 
 from __future__ import annotations
@@ -24,8 +25,8 @@ STRESS_STARTS = ("2019-01-01", "2020-01-01", "2022-01-01")
 MARKET = ["market"]
 
 
-def _persist(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
-    return sinks.write_table(df, sinks.run_path(new_run_dir(spark, table), table))
+def _persist(spark: SparkSession, df: DataFrame, table: str, out_dir: str | None = None) -> DataFrame:
+    return sinks.write_table(df, sinks.run_path(out_dir or new_run_dir(spark, table), table))
 
 
 def _inputs(spark, landed_dir) -> StudyInputs:
@@ -35,16 +36,18 @@ def _inputs(spark, landed_dir) -> StudyInputs:
 _STUDIES: dict[tuple, Study] = {}
 
 
-def _study(spark, landed_dir, cut: str | None = None) -> Study:
+def _study(spark, landed_dir, cut: str | None = None, search: bool = True,
+           hold_months: int = 1) -> Study:
     """The study over the stored inputs, shared by every job of the session.
 
     Its shared intermediates are checkpointed once, so a second report over
     the same landed state starts from stored period-grain tables.
     """
     inputs = _inputs(spark, landed_dir)
-    key = (id(inputs), cut)
+    key = (id(inputs), cut, search, hold_months)
     if key not in _STUDIES:
-        _STUDIES[key] = Study(inputs.cut(cut) if cut else inputs, materialize=True)
+        window = inputs if search else inputs.without_search()
+        _STUDIES[key] = Study(window.cut(cut) if cut else window, materialize=True, hold_months=hold_months)
     return _STUDIES[key]
 
 
@@ -60,13 +63,13 @@ def driver_rejects(spark: SparkSession, landed_dir: str) -> DataFrame:
     return checkpoint_pages.driver_rejects(read_landed(spark, landed_dir, "checkpoint_pages"))
 
 
-def labor_monthly(spark: SparkSession, landed_dir: str) -> DataFrame:
+def labor_monthly(spark: SparkSession, landed_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge labor payloads into the monthly indicator table and store it.
 
     Failed payloads and unparsable values are set aside in their own table.
     """
     payloads = read_landed(spark, landed_dir, "labor_payloads")
-    _persist(spark, labor.labor_rejects(payloads), "labor_rejects")
+    _persist(spark, labor.labor_rejects(payloads), "labor_rejects", out_dir)
     return ingested(spark, landed_dir, "labor")
 
 
@@ -81,7 +84,7 @@ def search_weekly(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 
 def quotes_upsert(spark: SparkSession, landed_dir: str,
-                  existing_dir: str | None = None) -> DataFrame:
+                  existing_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
     """Merge the vendor feed into the close table (latest load wins) and store it.
 
     With ``existing_dir`` the landed rows are merged into that stored close
@@ -93,7 +96,7 @@ def quotes_upsert(spark: SparkSession, landed_dir: str,
     from roomcast.sources.tables import QUOTES
     existing = spark.read.schema(QUOTES).parquet(existing_dir)
     merged = quotes.quotes_upsert(read_landed(spark, landed_dir, "quotes"), existing=existing)
-    return _persist(spark, merged, "closes")
+    return _persist(spark, merged, "closes", out_dir)
 
 
 def quote_quality_report(spark: SparkSession, landed_dir: str) -> DataFrame:
@@ -258,17 +261,17 @@ def correlation_test(spark: SparkSession, landed_dir: str) -> DataFrame:
     return nowcast.correlation_test(_study(spark, landed_dir).changes, MARKET)
 
 
-def demand_nowcast(spark: SparkSession, landed_dir: str) -> DataFrame:
+def demand_nowcast(spark: SparkSession, landed_dir: str, out_dir: str | None = None) -> DataFrame:
     """Nowcast record per market on full history; stores the lag table too."""
     s = _study(spark, landed_dir)
-    _persist(spark, s.lag_table, "nowcast_lags")
+    _persist(spark, s.lag_table, "nowcast_lags", out_dir)
     return s.nowcast
 
 
-def study_nowcast(spark: SparkSession, landed_dir: str, cut: str = STUDY_CUT) -> DataFrame:
+def study_nowcast(spark: SparkSession, landed_dir: str, cut: str = STUDY_CUT, out_dir: str | None = None) -> DataFrame:
     """Headline nowcast with driver and labor cut at the study start first."""
     s = _study(spark, landed_dir, cut)
-    _persist(spark, s.lag_table, "study_nowcast_lags")
+    _persist(spark, s.lag_table, "study_nowcast_lags", out_dir)
     return s.nowcast
 
 
@@ -314,9 +317,9 @@ def _trade_columns(trades: DataFrame, keys=MARKET) -> DataFrame:
                          "fwd_return_pct")
 
 
-def backtest_trades(spark: SparkSession, landed_dir: str) -> DataFrame:
+def backtest_trades(spark: SparkSession, landed_dir: str, out_dir: str | None = None) -> DataFrame:
     """Realised trades of the gated top-2 selection; stores the trades table."""
-    return _persist(spark, _trade_columns(_study(spark, landed_dir).trades), "trades")
+    return _persist(spark, _trade_columns(_study(spark, landed_dir).trades), "trades", out_dir)
 
 
 def baseline_stats(spark: SparkSession, landed_dir: str) -> DataFrame:
@@ -329,13 +332,18 @@ def backtest_summary(spark: SparkSession, landed_dir: str) -> DataFrame:
     return _study(spark, landed_dir).backtest_summary
 
 
-def study_backtest(spark: SparkSession, landed_dir: str, cut: str = STUDY_CUT) -> DataFrame:
-    """Headline backtest on the study window; stores trades and monthly signals."""
-    s = _study(spark, landed_dir, cut)
-    _persist(spark, _trade_columns(s.trades), "study_trades")
+def study_backtest(spark: SparkSession, landed_dir: str, cut: str = STUDY_CUT, out_dir: str | None = None,
+                   search: bool = True, hold_months: int = 1) -> DataFrame:
+    """Headline backtest on the study window; stores trades and monthly signals.
+
+    Without ``search`` every company has the same constant interest, so picks follow the listing
+    order.  Positions are held ``hold_months`` months.
+    """
+    s = _study(spark, landed_dir, cut, search, hold_months)
+    _persist(spark, _trade_columns(s.trades), "study_trades", out_dir)
     monthly = s.gate.join(s.momentum.select("market", "month", "ticker", "brand_mom"),
                           ["market", "month"], "left")
-    _persist(spark, monthly, "study_monthly_signals")
+    _persist(spark, monthly, "study_monthly_signals", out_dir)
     return s.backtest_summary
 
 
@@ -401,10 +409,10 @@ def strategy_returns(spark: SparkSession, landed_dir: str) -> DataFrame:
     return _study(spark, landed_dir).returns
 
 
-def equity_curves(spark: SparkSession, landed_dir: str) -> DataFrame:
+def equity_curves(spark: SparkSession, landed_dir: str, out_dir: str | None = None) -> DataFrame:
     """Growth of one unit for both portfolios; stores the curve table."""
     from roomcast.operators.risk import equity_curves as curves
-    return _persist(spark, curves(_study(spark, landed_dir).returns, MARKET), "equity_curves")
+    return _persist(spark, curves(_study(spark, landed_dir).returns, MARKET), "equity_curves", out_dir)
 
 
 def series_stats(spark: SparkSession, landed_dir: str) -> DataFrame:
@@ -429,13 +437,14 @@ def study_risk(spark: SparkSession, landed_dir: str, cut: str = STUDY_CUT) -> Da
     return s.risk.join(sig, "market")
 
 
-def stress_test(spark: SparkSession, landed_dir: str, start: str = STRESS_START) -> DataFrame:
+def _stress_columns(stats: DataFrame, start: str) -> DataFrame:
+    return stats.select("market", F.lit(start).alias("start"), "portfolio", "months", "total_growth",
+                        "ann_return", "ann_vol", "sharpe", "max_drawdown", "in_market")
+
+
+def stress_test(spark: SparkSession, landed_dir: str, start: str = STRESS_START, out_dir: str | None = None) -> DataFrame:
     """Risk statistics on full history, labelled by start; stores the result."""
-    s = _study(spark, landed_dir)
-    out = s.series_stats.select("market", F.lit(start).alias("start"), "portfolio", "months",
-                                "total_growth", "ann_return", "ann_vol", "sharpe",
-                                "max_drawdown", "in_market")
-    return _persist(spark, out, "stress_test")
+    return _persist(spark, _stress_columns(_study(spark, landed_dir).series_stats, start), "stress_test", out_dir)
 
 
 def stress_windows(spark: SparkSession, landed_dir: str,
@@ -448,9 +457,9 @@ def stress_windows(spark: SparkSession, landed_dir: str,
 
 # ---- anomalies, events and regime ---------------------------------------------
 
-def anomaly_flags(spark: SparkSession, landed_dir: str) -> DataFrame:
+def anomaly_flags(spark: SparkSession, landed_dir: str, out_dir: str | None = None) -> DataFrame:
     """Latest-week anomaly flag per weekly signal; stores the anomalies table."""
-    return _persist(spark, _study(spark, landed_dir).anomalies, "anomalies")
+    return _persist(spark, _study(spark, landed_dir).anomalies, "anomalies", out_dir)
 
 
 def search_anomaly_scan(spark: SparkSession, landed_dir: str) -> DataFrame:
@@ -473,9 +482,9 @@ def event_reaction(spark: SparkSession, landed_dir: str) -> DataFrame:
     return _study(spark, landed_dir).reaction
 
 
-def event_table(spark: SparkSession, landed_dir: str) -> DataFrame:
+def event_table(spark: SparkSession, landed_dir: str, out_dir: str | None = None) -> DataFrame:
     """Events with both features, rounded; stores the event study table."""
-    return _persist(spark, _study(spark, landed_dir).event_table, "event_table")
+    return _persist(spark, _study(spark, landed_dir).event_table, "event_table", out_dir)
 
 
 def event_study(spark: SparkSession, landed_dir: str) -> DataFrame:
@@ -502,12 +511,16 @@ def market_scorecard(spark: SparkSession, landed_dir: str) -> DataFrame:
 # ---- the whole study ----------------------------------------------------------
 
 def study_summary(spark: SparkSession, landed_dir: str, cut: str = STUDY_CUT,
-                  stress_start: str = STRESS_START) -> DataFrame:
-    """Run the whole study, write every result table and return the summary."""
+                  stress_start: str = STRESS_START, out_dir: str | None = None,
+                  search: bool = True, hold_months: int = 1) -> DataFrame:
+    """Run the whole study, write every result table and return the summary.
+
+    ``search`` and ``hold_months`` are those of ``study_backtest``.
+    """
     from roomcast.plans.report import run_study
-    run = new_run_dir(spark, "study")
-    return run_study(_study(spark, landed_dir, cut), _study(spark, landed_dir), run,
-                     stress_start)
+    return run_study(_study(spark, landed_dir, cut, search, hold_months),
+                     _study(spark, landed_dir, None, search, hold_months),
+                     out_dir or new_run_dir(spark, "study"), stress_start)
 
 
 # ---- streams ----------------------------------------------------------------

@@ -3,7 +3,8 @@
 ``run_study`` cuts the inputs at the study start, computes every headline
 result, adds the full-history stress statistics, and writes the summary
 (JSON, one record per market) and the detail tables (delimited text with a
-header: lag table, trades, monthly signals, anomalies, events; JSON: stress).
+header: lag table, trades, monthly signals, equity curves, anomalies, events,
+upcoming events; JSON: stress).
 Empty tables are written too.  ``out_dir`` must be a new folder: existing
 output is never replaced.
 """
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomcast.functions.stats import round_exact
+from roomcast.operators import risk
 from roomcast.plans.study import Study
 from roomcast.sources.sinks import write_delimited
 
@@ -73,15 +75,17 @@ def write_results(study: Study, stress: Study, out_dir: str,
                   stress_start: str) -> dict[str, str]:
     """Write the summary and every detail table under ``out_dir``; return their paths."""
     paths = {name: os.path.join(out_dir, name) for name in (
-        "summary", "stress", "nowcast_lags", "trades", "monthly_signals", "anomalies",
-        "events")}
+        "summary", "stress", "nowcast_lags", "trades", "monthly_signals", "equity_curves",
+        "anomalies", "events", "upcoming_events")}
     study_summary(study).write.json(paths["summary"])
     (stress.series_stats.withColumn("start", F.lit(stress_start)).write.json(paths["stress"]))
     write_delimited(study.lag_table, paths["nowcast_lags"])
     write_delimited(study.trades.drop("month"), paths["trades"])
     write_delimited(monthly_signals(study), paths["monthly_signals"], date_first="month")
+    write_delimited(risk.equity_curves(study.returns, study.keys), paths["equity_curves"], date_first="month")
     write_delimited(study.anomalies, paths["anomalies"])
     write_delimited(study.event_table, paths["events"])
+    write_delimited(study.upcoming(), paths["upcoming_events"])
     return paths
 
 

@@ -29,10 +29,13 @@ class Study:
     (acceleration, momentum, forward returns, picks, trades, returns, weekly
     signals) are checkpointed into the shared checkpoint folder when first
     used, so each is computed once and later plans start from stored rows.
+    Backtest positions and their baseline are held ``hold_months`` months;
+    monthly returns and risk are those of one-month positions all the same.
     """
 
-    def __init__(self, inputs: StudyInputs, materialize: bool = False):
+    def __init__(self, inputs: StudyInputs, materialize: bool = False, hold_months: int = 1):
         self.inputs = inputs
+        self.hold_months = hold_months
         self.keys = list(inputs.keys)
         self.materialize = materialize
 
@@ -85,13 +88,21 @@ class Study:
     def fwd(self) -> DataFrame:
         return self._keep(transforms.forward_return(self.month_end, self.inputs.entity_keys))
 
+    @cached_property
+    def held(self) -> DataFrame:
+        """Returns over the holding period."""
+        if self.hold_months == 1:
+            return self.fwd
+        return self._keep(transforms.forward_return(self.month_end, self.inputs.entity_keys,
+                                                    horizon=self.hold_months))
+
     @cached_property
     def trades(self) -> DataFrame:
-        return self._keep(selection.backtest_trades(self.picks, self.fwd, self.keys))
+        return self._keep(selection.backtest_trades(self.picks, self.held, self.keys))
 
     @cached_property
     def baseline(self) -> DataFrame:
-        return selection.baseline_stats(self.fwd, self.inputs.securities, self.base, self.keys)
+        return selection.baseline_stats(self.held, self.inputs.securities, self.base, self.keys)
 
     @cached_property
     def backtest_summary(self) -> DataFrame:
@@ -104,7 +115,9 @@ class Study:
 
     @cached_property
     def returns(self) -> DataFrame:
-        return self._keep(risk.strategy_returns(self.ew, self.trades, self.keys))
+        trades = self.trades if self.hold_months == 1 else selection.backtest_trades(
+            self.picks, self.fwd, self.keys)
+        return self._keep(risk.strategy_returns(self.ew, trades, self.keys))
 
     @cached_property
     def series_stats(self) -> DataFrame:

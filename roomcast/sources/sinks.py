@@ -32,10 +32,13 @@ def write_delimited(df: DataFrame, path: str, date_first: str | None = None) ->
 
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read header-bearing text files back with an explicit schema."""
+    """Read header-bearing text files back with an explicit schema.
+
+    Only fields without quotes can be NULL, so empty texts, written as ``""``, stay.
+    """
     return (spark.read.schema(schema).option("header", "true")
             .option("dateFormat", "yyyy-MM-dd").option("mode", "FAILFAST")
-            .option("multiLine", "true").option("escape", '"')
+            .option("multiLine", "true").option("escape", '"').option("nullValue", "\0")
             .csv(path))
 
 

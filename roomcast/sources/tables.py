@@ -88,6 +88,7 @@ SCHEMAS = {
     "labor_payloads": LABOR_PAYLOADS,
     "labor_series": LABOR_SERIES,
     "search_interest": SEARCH_INTEREST,
+    "company_search": SEARCH_INTEREST,
     "earnings_events": EARNINGS_EVENTS,
     "regime_snapshots": REGIME_SNAPSHOTS,
 }

@@ -6,20 +6,20 @@ import inspect
 
 import pytest
 
-from roomcast.plans import jobs
+from roomcast.plans import jobs, variants
 
 STREAMING = {"quotes_stream_upsert", "driver_incremental", "regime_stream"}
-BATCH = sorted(n for n, f in inspect.getmembers(jobs, inspect.isfunction)
-               if f.__module__ == jobs.__name__ and not n.startswith("_") and n not in STREAMING)
+BATCH = {n: f for module in (jobs, variants) for n, f in inspect.getmembers(module, inspect.isfunction)
+         if f.__module__ == module.__name__ and not n.startswith("_") and n not in STREAMING | {"published_table"}}
 
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", BATCH)
+@pytest.mark.parametrize("name", sorted(BATCH))
 def test_batch_plan_stays_in_jvm(spark, small_dir, name):
-    plan = _plan(getattr(jobs, name)(spark, small_dir))
+    plan = _plan(BATCH[name](spark, small_dir))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas",
                 "CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition"):
         assert bad not in plan, f"{name} plans {bad}"
