@@ -5,12 +5,12 @@ Column expressions alone; no Python code runs on the rows.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomcast.llm.words import fresh
+from roomcast.session import new_run_dir
+from roomcast.sources.sinks import run_path, write_table
 
 SPACE = r"\x20\x09-\x0D"
 # Known forms in order of report.  Possessive repeats and the checks of the sign before keep
@@ -23,9 +23,9 @@ KNOWN = {
 }
 UP_TO_255 = r"0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 
-# Words that stand before known entities are cues if at least SUPPORT entities follow them;
-# the MOST_CUES with the most are looked at, and those trusted by at least CONFIDENCE are used.
-SUPPORT, MOST_CUES, CONFIDENCE, ROUNDS = 5, 1000, 0.7, 3
+# Words that stand before known entities may be cues if at least SUPPORT entities follow them
+# and make up at least SHARE of what follows; those trusted by at least CONFIDENCE are used.
+SUPPORT, SHARE, CONFIDENCE, ROUNDS = 5, 0.25, 0.7, 3
 
 
 def _luhn(digits: Column) -> Column:
@@ -47,7 +47,7 @@ def _valid(kind: str, found: Column) -> Column:
     return F.lit(True)
 
 
-def _places(text: Column, pattern: str, kind: str, order: int) -> Column:
+def _places(text: Column, pattern: str | Column, kind: str, order: int) -> Column:
     """All matches as ``start, order, kind, end, found``, in characters.
 
     What lies between the matches gives their places: each starts where the gap before it ends.
@@ -70,47 +70,53 @@ def known_entities(text: Column) -> Column:
     return F.array_sort(F.concat(*[of(kind, order) for order, kind in enumerate(KNOWN)]))
 
 
-def learn_cues(docs: DataFrame, text: str = "text") -> list[str]:
-    """Words after which identifiers stand, learnt from the known entities of all of ``docs``.
+def _neighbours(texts: DataFrame, *keys: str) -> DataFrame:
+    """``keys, cue, token``: each word of the lower-cased ``text``, and the one after it (null: none)."""
+    words = texts.select(*keys, F.split("text", rf"[{SPACE}]+").alias("words"))
+    pairs = F.arrays_zip(F.col("words").alias("cue"), F.slice("words", 2, F.size("words")).alias("token"))
+    return words.select(*keys, F.explode(pairs).alias("pair")).select(*keys, "pair.*")
+
+
+def trusted_cues(docs: DataFrame, run: str, text: str = "text") -> DataFrame:
+    """``cue``: words after which identifiers stand, learnt from the known entities of all of ``docs``.
 
     Known entities are the first instances.  A cue is as good as the instances that
     follow it, and an instance, taken by its shape, as good as the cues before it;
-    both are scored in turn.  At most MOST_CUES words result.
+    both are scored in turn.  Tables are written to ``run``, so that joins know their sizes.
     """
     words = docs.select(F.lower(text).alias("text"))
     seeds = words.select("text", F.explode(known_entities(F.col("text"))).alias("seed"))
     before = F.regexp_extract(F.substring(F.col("text"), F.greatest(F.col("seed.start") - 40, F.lit(0)) + 1, F.least(F.col("seed.start"), F.lit(40))),
                               rf"(?:^|[{SPACE}])([^{SPACE}]+)[{SPACE}]+$", 1)
-    followed = (seeds.select(before.alias("cue"), "seed.found").where("cue != ''").groupBy("cue")
-                .agg(F.count("*").alias("n")).where(F.col("n") >= SUPPORT))
-    likely = {r.cue: r.n for r in followed.orderBy(F.desc("n"), "cue").limit(MOST_CUES).collect()}
-    if not likely:
-        return []
-    tokens = F.split("text", rf"[{SPACE}]+")
-    seen = (words.select(F.explode(F.filter(tokens, lambda w: w.isin(list(likely)))).alias("cue")).groupBy("cue").count().collect())
-    # Known entities and unseen ones share a cue, so a cue may have some of both.
-    good = [r.cue for r in seen if likely[r.cue] >= r["count"] / 4]
-    if not good:
-        return []
+    followed = write_table(seeds.select(before.alias("cue")).where("cue != ''").groupBy("cue")
+                           .agg(F.count("*").alias("seeds")).where(F.col("seeds") >= SUPPORT), run_path(run, "followed"))
+    numbered = F.col("token").rlike("[0-9]")
     shape = F.regexp_replace(F.regexp_replace("token", "[0-9]+", "0"), r"\p{L}+", "a")
-    pairs = (words.select(F.explode(_places(F.col("text"), _cue_pattern(good), "", 0)).alias("place"))
-             .select(F.regexp_extract("place.found", rf"^([^{SPACE}]+)", 1).alias("cue"),
-                     F.regexp_extract("place.found", rf"([^{SPACE}]+)$", 1).alias("token"))
-             .withColumn("seed", F.size(known_entities(F.col("token"))) > 0)
-             .groupBy("cue", shape.alias("shape")).agg(F.count("*").alias("n"), F.max("seed").alias("seed")))
+    after = write_table(_neighbours(words).join(followed, "cue").groupBy("cue", "seeds", F.when(numbered, shape).alias("shape"))
+                        .agg(F.count("*").alias("n"), F.max(F.when(numbered, F.size(known_entities(F.col("token"))) > 0)).alias("seed")),
+                        run_path(run, "after"))
+    # Known entities and unseen ones share a cue, so a cue may have some of both.
+    good = after.groupBy("cue", "seeds").agg(F.sum("n").alias("all")).where(F.col("seeds") >= SHARE * F.col("all")).select("cue")
+    pairs = write_table(after.where("shape IS NOT NULL").join(good, "cue").select("cue", "shape", "n", "seed"), run_path(run, "pairs"))
     scored = pairs.withColumn("score", F.col("seed").cast("double"))
     for _ in range(ROUNDS):
         cues = scored.groupBy("cue").agg((F.sum(F.col("n") * F.col("score")) / F.sum("n")).alias("trust"))
         shapes = (pairs.join(cues, "cue").groupBy("shape")
                   .agg(F.when(F.max("seed"), 1.0).otherwise(F.sum(F.col("n") * F.col("trust")) / F.sum("n")).alias("score")))
         scored = pairs.join(shapes, "shape")
-    return sorted(r.cue for r in cues.where(F.col("trust") >= CONFIDENCE).collect())
+    return write_table(cues.where(F.col("trust") >= CONFIDENCE).select("cue"), run_path(run, "cues"))
+
+
+def learn_cues(docs: DataFrame, text: str = "text") -> list[str]:
+    """The trusted cues of ``docs`` in order."""
+    return sorted(r.cue for r in trusted_cues(docs, new_run_dir(docs.sparkSession, "cues"), text).collect())
 
 
-def _cue_pattern(cues: list[str]) -> str:
-    """A cue, white space, and a token with a digit in it."""
-    any_cue = "|".join(re.escape(c) for c in sorted(cues, key=lambda c: (-len(c), c)))
-    return rf"(?i)(?<![^{SPACE}])(?:{any_cue})[{SPACE}]++(?=[^{SPACE}0-9]*+[0-9])[^{SPACE}]++"
+def _cue_pattern(cues: Column) -> Column:
+    """Any of ``cues``, white space, and a token with a digit in it."""
+    # Lower-cased words hold no \E, so they can be quoted whole.
+    any_cue = F.array_join(F.transform(cues, lambda c: F.concat(F.lit(r"\Q"), c, F.lit(r"\E"))), "|")
+    return F.concat(F.lit(rf"(?iu)(?<![^{SPACE}])(?:"), any_cue, F.lit(rf")[{SPACE}]++(?=[^{SPACE}0-9]*+[0-9])[^{SPACE}]++"))
 
 
 def find_personal_data(docs: DataFrame, text: str = "text", name: str = "entities") -> DataFrame:
@@ -119,14 +125,20 @@ def find_personal_data(docs: DataFrame, text: str = "text", name: str = "entitie
     start and end are in characters, end exclusive.  Besides the known forms there is kind id:
     identifiers that follow a cue learnt from these documents and overlap no known entity.
     """
-    cues = learn_cues(docs, text)
+    run = new_run_dir(docs.sparkSession, "personal-data")
+    cues = trusted_cues(docs, run, text)
     known = fresh(docs, "known")
-    found = docs.withColumn(known, known_entities(F.coalesce(F.col(text), F.lit(""))))
-    every = F.col(known)
-    if cues:
-        places = F.transform(_places(F.coalesce(F.col(text), F.lit("")), _cue_pattern(cues), "id", len(KNOWN)), lambda p: p.withField(
-            "start", p["end"] - F.length(F.regexp_extract(p["found"], rf"([^{SPACE}]+)$", 1))))
-        new = F.filter(places, lambda p: ~F.exists(known, lambda k: (k["start"] < p["end"]) & (p["start"] < k["end"])))
-        every = F.array_sort(F.concat(every, new))
+    same, cued = fresh(docs, "same"), fresh(docs, "cued")
+    # Equal texts have the same cues, so a text's digest finds them again.
+    digest = F.unhex(F.sha2(F.col(text), 256))
+    texts = docs.select(digest.alias(same), F.lower(text).alias("text"))
+    cues_of = write_table(_neighbours(texts, same).where(F.col("token").rlike("[0-9]")).join(cues, "cue")
+                          .groupBy(same).agg(F.collect_set("cue").alias(cued)), run_path(run, "cues_of_texts"))
+    found = (docs.withColumn(known, known_entities(F.coalesce(F.col(text), F.lit("")))).withColumn(same, digest)
+             .join(cues_of, same, "left"))
+    places = F.transform(_places(F.col(text), _cue_pattern(F.col(cued)), "id", len(KNOWN)), lambda p: p.withField(
+        "start", p["end"] - F.length(F.regexp_extract(p["found"], rf"([^{SPACE}]+)$", 1))))
+    new = F.filter(places, lambda p: ~F.exists(known, lambda k: (k["start"] < p["end"]) & (p["start"] < k["end"])))
+    every = F.when(F.col(cued).isNull(), F.col(known)).otherwise(F.array_sort(F.concat(known, new)))
     spans = F.transform(every, lambda p: F.struct(p["kind"].alias("kind"), p["start"].cast("long").alias("start"), p["end"].cast("long").alias("end")))
     return found.select(*docs.columns, spans.alias(name))

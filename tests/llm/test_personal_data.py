@@ -39,3 +39,14 @@ def test_contexts_find_unseen_identifiers(spark):
     got = {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.entities] for r in personal_data.find_personal_data(docs).collect()}
     assert got == {i: [f"someone{i}@mail.example.com" if i < 30 else f"ID-{i - 30}77"] for i in range(42)}
     assert personal_data.find_personal_data(docs.limit(0)).collect() == []
+
+
+def test_rare_cues_count_however_many_common_words_stand_before_entities(spark):
+    common = ["".join(chr(97 + i // 26 ** k % 26) for k in range(3)) for i in range(1100)]
+    texts = [" ".join(f"{w} {w}{i}@mail.example.com" for w in common[a:a + 50]) for i in range(7) for a in range(0, 1100, 50)]
+    texts += [" ".join(common)] * 30
+    texts += [f"Ticket: someone{i}@mail.example.com" for i in range(6)] + ["ticket: T-77 is open", "TICKET:  T-78"]
+    docs = spark.createDataFrame(rows(texts), SCHEMA)
+    got = personal_data.find_personal_data(docs).where(f"doc_id >= {len(texts) - 2}").collect()
+    assert sorted(texts[r.doc_id][s.start:s.end] for r in got for s in r.entities) == ["T-77", "T-78"]
+    assert personal_data.learn_cues(docs) == ["ticket:"]
