@@ -71,14 +71,16 @@ def secret_spans(text: str) -> list[tuple[str, int, int]]:
         if any(hint in lower for hint in HINTS[kind]):
             spans += [(m.start(), order, kind, m.end()) for m in pattern.finditer(text)
                       if m.end(group) - m.start(group) >= least]
-    covered = [(start, end) for start, _, _, end in spans]
-    for m in CANDIDATE.finditer(text):
-        if ALLOWED.fullmatch(m[0]) or any(a < m.end() and m.start() < b for a, b in covered):
-            continue
-        chars = set(m[0])
-        least = next(bits for _, members, bits in CLASSES if chars <= members)
-        if hot := hot_range(m[0], least):
-            spans.append((m.start() + hot[0], len(KNOWN), "entropy", m.start() + hot[1]))
+    done = 0
+    for a, b in [*sorted((start, end) for start, _, _, end in spans), (len(text), len(text))]:
+        for m in CANDIDATE.finditer(text, done, a):
+            if ALLOWED.fullmatch(m[0]):
+                continue
+            chars = set(m[0])
+            least = next(bits for _, members, bits in CLASSES if chars <= members)
+            if hot := hot_range(m[0], least):
+                spans.append((m.start() + hot[0], len(KNOWN), "entropy", m.start() + hot[1]))
+        done = max(done, b)
     return [(kind, start, end) for start, _, kind, end in sorted(spans)]
 
 
