@@ -56,6 +56,8 @@ def _find(texts: pa.Array, known: WindowSet) -> list[pa.Array]:
     cover = np.zeros(len(ids) + 1, dtype=np.int64)
     items: list[set[str]] = [set() for _ in range(len(texts))]
     for length, table in known.by_length.items():
+        if length > len(ids):
+            continue
         # Only windows of benchmark words alone, within one text, can be in the set.
         starts = np.flatnonzero(strange[length:] == strange[:len(strange) - length])
         starts = starts[text_of[starts] == text_of[starts + length - 1]]

@@ -52,6 +52,12 @@ def test_large_benchmarks_are_scanned_in_blocks(spark, monkeypatch):
     compare(spark, spark.createDataFrame(ITEMS, "item_id long, text string"))
 
 
+def test_a_text_shorter_than_the_window_has_no_hits(spark):
+    docs = spark.createDataFrame(rows([passage(1, 8)]), SCHEMA).coalesce(1)
+    hits = decontaminate.benchmark_hits(docs, spark.createDataFrame(ITEMS[:1], "item_id long, text string")).first().hits
+    assert (hits.n_words, hits.n_hit, hits["items"]) == (8, 0, [])
+
+
 def test_contaminated_documents_go(spark):
     data = rows(sample())
     docs = spark.createDataFrame(data, SCHEMA)
