@@ -112,11 +112,12 @@ def remove_repeats(docs: DataFrame, window: int) -> DataFrame:
     def cut(texts, replies):
         texts = texts.sort_by("row")
         replies = replies.sort_by([("first", "ascending"), ("bucket", "ascending")]).to_pydict()
-        base = texts["row"][0].as_py() if len(texts) else 0
+        row = texts["row"].to_numpy()
         words = split_words(texts["text"].combine_chunks(), SPACED)
         cover = np.zeros(len(words) + 1, dtype=np.int64)
         for first, n in sorted(set(zip(replies["first"], replies["n"]))):
-            a, b = first - base, first - base + n
+            # Rows may be missing between pieces, not within one.
+            a = int(np.searchsorted(row, first))
             starts, found = window_hashes(split_words(texts["text"].slice(a, n).combine_chunks(), SPACED), window)
             keys, which = np.unique(found, return_inverse=True)
             size = np.diff(_cuts(keys, buckets))

@@ -33,3 +33,12 @@ def test_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame(rows([passage(1, 12)]) * 2 + [(None, "a b", None, None, None)], SCHEMA)
     assert sorted(r.n_removed for r in repeats.remove_repeats(docs, 9).collect()) == [0, 12, 12]
     assert repeats.remove_repeats(docs.limit(0), 9).collect() == []
+
+
+def test_filtered_files_with_missing_rows(spark, tmp_path):
+    texts = [f"{passage(i, i % 7)} {passage(i % 5, 12)}" for i in range(40)]
+    spark.createDataFrame(rows(texts), SCHEMA).coalesce(1).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs")).where("doc_id % 4 != 1 AND doc_id > 2")
+    left = [i for i in range(3, 40) if i % 4 != 1]
+    got = {r.doc_id: tuple(r)[1:] for r in repeats.remove_repeats(docs, 9).collect()}
+    assert got == dict(zip(left, plain_removal([texts[i] for i in left], 9)))
