@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomcast.llm import bit_slices, cotraining, decontaminate, katz, mixing, personal_data, repeats, secret_scan, simhash, token_files
+from roomcast.llm import bit_slices, bpe, cotraining, decontaminate, katz, mixing, personal_data, repeats, secret_scan, simhash, token_files
 from roomcast.session import new_run_dir
 
 TOKENIZER = "word_bpe_49k.json"
@@ -104,3 +104,12 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probability of every document under a word-pair model learnt from six sevenths of them."""
     return katz.score_texts(table(spark, folder, "documents"), F.crc32(F.col("doc_id").cast("string")) % 7 == 2)
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts of every document, and checksums of its ids and of the text they decode to."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    coded = bpe.encode_texts(table(spark, folder, "documents").select("doc_id", "text"), tokenizer)
+    summed = coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), "ids")
+    return (bpe.decode_ids(summed, tokenizer)
+            .select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256")))
