@@ -17,6 +17,7 @@ from roomcast.sources.sinks import run_path, write_table
 LETTERS = r"[A-Za-zÀ-ÿ]+"
 # Words of one index.  Where more words share a half, several indexes hold them.
 INDEXED = 30_000
+FOUND = pa.schema([("word", pa.string()), ("n_near", pa.int64()), ("near", pa.string()), ("near_n", pa.int64())])
 
 
 def count_words(texts: DataFrame, text: str = "text", letters: str = LETTERS) -> DataFrame:
@@ -42,6 +43,8 @@ def _halves(words: DataFrame) -> DataFrame:
 
 def _search(table: pa.Table) -> pa.Table:
     """Near words of every word of one shard, summed up."""
+    if len(table) == 1:
+        return FOUND.empty_table()
     table = table.take(pc.sort_indices(table["word"].combine_chunks().cast(pa.binary())))
     half, last = table["half"][0].as_py(), table["side"][0].as_py() == "last"
     words = table["word"].combine_chunks()
