@@ -14,6 +14,7 @@ from roomcast.operators.transforms import with_yoy, zscore_full
 THRESHOLD = 1.5
 LOOKBACK = 52
 MIN_POINTS = 10
+GAP_DAYS = 28
 
 
 def anomaly_flags(signals: DataFrame, keys: Sequence[str], value_col: str = "z",
@@ -43,6 +44,35 @@ def anomaly_flags(signals: DataFrame, keys: Sequence[str], value_col: str = "z",
                     F.when(F.abs(zz) >= threshold, "YES").otherwise("").alias("alert"))
 
 
+def alert_episodes(signals: DataFrame, keys: Sequence[str], value_col: str = "z",
+                   order: str = "week", threshold: float = THRESHOLD, lookback: int = LOOKBACK,
+                   min_points: int = MIN_POINTS, gap_days: int = GAP_DAYS) -> DataFrame:
+    """Every past alert of each series, with nearby ones joined into episodes.
+
+    Each non-null value from the ``min_points``-th on is judged by the rule of
+    :func:`anomaly_flags` as if it were the latest.  Alerts at most ``gap_days`` apart form
+    one session window.  ``peak`` is the z furthest from 0, the earliest on ties; an
+    episode is ongoing if it holds the series' latest value.
+    Columns: keys..., start_week, end_week, n_alerts, peak, peak_week, ongoing.
+    """
+    keys = list(keys)
+    w = Window.partitionBy(*keys).orderBy(order)
+    trailing = w.rowsBetween(1 - lookback, 0)
+    judged = (signals.where(F.col(value_col).isNotNull())
+              .withColumn("_n", F.row_number().over(w)).withColumn("_sd", F.stddev_samp(value_col).over(trailing))
+              .withColumn("_last", F.lead(order).over(w).isNull())
+              .withColumn("_z", F.when(F.col("_sd") > 0, (F.col(value_col) - F.avg(value_col).over(trailing)) / F.col("_sd"))))
+    alerts = judged.where((F.col("_n") >= min_points) & (F.abs("_z") >= threshold))
+    # A session ends when its gap has passed in full, so one more day keeps the last day in.
+    session = F.session_window(F.col(order).cast("timestamp"), f"{gap_days + 1} days")
+    height = F.struct(F.abs("_z"), -F.unix_date(order))
+    return (alerts.groupBy(*keys, session)
+            .agg(F.min(order).alias("start_week"), F.max(order).alias("end_week"), F.count(F.lit(1)).alias("n_alerts"),
+                 F.max_by("_z", height).alias("peak"), F.max_by(order, height).alias("peak_week"),
+                 F.bool_or("_last").alias("ongoing"))
+            .drop("session_window"))
+
+
 def search_anomaly_scan(search: DataFrame, keys: Sequence[str] = ("market",)) -> DataFrame:
     """Anomaly flags on 52-week YoY z of every company's weekly search interest."""
     ekeys = list(keys) + ["ticker"]
@@ -106,3 +136,20 @@ SELECT market, ticker, as_of, CAST(printf('%.2f', latest) AS DOUBLE) AS latest_z
        CASE WHEN abs(zz) >= 1.5 THEN 'YES' ELSE '' END AS alert
 FROM f
 """
+
+
+# Every past week judged as the latest one, and alerts at most 28 days apart numbered alike.
+ALERT_EPISODES_SQL = f"""
+WITH w AS (SELECT market, signal, week, z, row_number() OVER s AS n, avg(z) OVER t AS m, stddev_samp(z) OVER t AS sd,
+                  max(week) OVER (PARTITION BY market, signal) AS latest
+           FROM ({_weekly_signals_sql()}) x WHERE z IS NOT NULL
+           WINDOW s AS (PARTITION BY market, signal ORDER BY week),
+                  t AS (PARTITION BY market, signal ORDER BY week ROWS BETWEEN {LOOKBACK - 1} PRECEDING AND CURRENT ROW)),
+a AS (SELECT *, (z - m) / sd AS v FROM w WHERE n >= {MIN_POINTS} AND sd > 0 AND abs((z - m) / sd) >= {THRESHOLD}),
+g AS (SELECT *, CASE WHEN week - lag(week) OVER (PARTITION BY market, signal ORDER BY week) <= {GAP_DAYS} THEN 0 ELSE 1 END AS opens FROM a),
+e AS (SELECT *, sum(opens) OVER (PARTITION BY market, signal ORDER BY week) AS episode FROM g)
+SELECT market, signal, min(week) AS start_week, max(week) AS end_week, count(*) AS n_alerts,
+       first(v ORDER BY abs(v) DESC, week) AS peak, first(week ORDER BY abs(v) DESC, week) AS peak_week,
+       max(week) = max(latest) AS ongoing
+FROM e GROUP BY market, signal, episode
+"""

@@ -96,6 +96,30 @@ def series_stats(returns: DataFrame, base: DataFrame, keys: Sequence[str] = MARK
                     "in_market"))
 
 
+def pooled_returns(returns: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Monthly returns of one portfolio that holds all key rows in equal parts.
+
+    Key rows in cash count as 0; those without a row in a month leave their part to the
+    others.  Columns: by..., month, strategy, baseline.
+    """
+    return returns.groupBy(*by, "month").agg(F.avg("strategy").alias("strategy"), F.avg("baseline").alias("baseline"))
+
+
+def pooled_portfolio(returns: DataFrame, monthly: DataFrame, single: DataFrame) -> DataFrame:
+    """Risk of holding all markets at once against holding a single one.
+
+    ``returns`` has each market's monthly returns, ``monthly`` those of the pooled
+    portfolio and ``single`` each market's :func:`series_stats`.  invested is the share of
+    market-months with a return other than 0; single_vol and single_drawdown are means over the
+    markets.  Always two rows.
+    """
+    base = monthly.sparkSession.range(1)
+    pooled = series_stats(monthly, base, keys=()).drop("in_market")
+    exposure = portfolio_returns(returns).groupBy("portfolio").agg(share(F.col("r") != 0).alias("invested"))
+    alone = single.groupBy("portfolio").agg(F.avg("ann_vol").alias("single_vol"), F.avg("max_drawdown").alias("single_drawdown"))
+    return pooled.join(exposure, "portfolio", "left").join(alone, "portfolio", "left")
+
+
 def deployed_stats(returns: DataFrame, base: DataFrame, keys: Sequence[str] = MARKET) -> DataFrame:
     """Statistics over invested months only, with a Sharpe confidence interval.
 

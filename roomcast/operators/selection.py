@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomcast.functions.stats import round_exact, share
+from roomcast.functions.stats import one_sample_t, round_exact, share, t_two_sided_p
 
 MARKET = ("market",)
 TOP_K = 2
+FIFTHS = 5
 
 
 def gated_topk(gate: DataFrame, momentum: DataFrame, keys: Sequence[str] = MARKET,
@@ -98,6 +99,46 @@ def backtest_summary(trades: DataFrame, picks: DataFrame, baseline: DataFrame,
                     "mean_return", "baseline_hit", "baseline_mean"))
 
 
+def score_groups(momentum: DataFrame, groups: int = FIFTHS) -> DataFrame:
+    """Companies of all markets ranked by search momentum each month and cut into equal groups.
+
+    Group 1 has the highest scores (6 decimals count); ties go by ``ord`` (NULL last), then
+    ticker.  When sizes can't be equal, the first groups hold one more.  Months with fewer
+    scores than groups are left out.  A month's companies are ranked together, as a rank needs.
+    Columns: month, market, ticker, fifth.
+    """
+    month = Window.partitionBy("month")
+    ranked = month.orderBy(F.desc("_score"), F.asc_nulls_last("ord"), "ticker")
+    scored = momentum.where(F.col("brand_mom").isNotNull()).withColumn("_score", F.round("brand_mom", 6))
+    return (scored.withColumn("fifth", F.ntile(groups).over(ranked)).withColumn("_n", F.count(F.lit(1)).over(month))
+            .where(F.col("_n") >= groups).select("month", "market", "ticker", "fifth"))
+
+
+def group_returns(ranked: DataFrame, fwd: DataFrame) -> DataFrame:
+    """Mean next-month % return of each group and month: ``fifth, month, r, n``."""
+    known = fwd.where(F.col("fwd").isNotNull()).select("ticker", "month", "fwd")
+    return ranked.join(known, ["ticker", "month"]).groupBy("fifth", "month").agg(
+        F.avg(F.col("fwd") * 100).alias("r"), F.count(F.lit(1)).alias("n"))
+
+
+def momentum_spread(monthly: DataFrame, groups: int = FIFTHS) -> DataFrame:
+    """Mean monthly return of each group and its gap to the lowest one, with a t test.
+
+    The gap pairs months in which both groups have a return; all of it is NULL for the lowest group.
+    One row per group, also without returns.
+    """
+    low = monthly.where(F.col("fifth") == groups).select("month", F.col("r").alias("_low"))
+    gap = F.when(F.col("fifth") < groups, F.col("r") - F.col("_low"))
+    g = monthly.join(low, "month", "left").withColumn("_gap", gap).groupBy("fifth").agg(
+        F.count(F.lit(1)).alias("n_months"), F.sum("n").alias("n_returns"), F.avg("r").alias("mean_return"),
+        F.avg("_gap").alias("gap"), F.stddev_samp("_gap").alias("_sd"), F.count("_gap").alias("_n"))
+    t = one_sample_t(F.col("gap"), F.col("_sd"), F.col("_n"))
+    every = monthly.sparkSession.range(1, groups + 1).select(F.col("id").cast("int").alias("fifth"))
+    return (every.join(g, "fifth", "left")
+            .select("fifth", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_months", "n_returns")],
+                    "mean_return", "gap", t.alias("gap_t"), t_two_sided_p(t, (F.col("_n") - 1).cast("double")).alias("gap_p")))
+
+
 def position_curve(trades: DataFrame, keys: Sequence[str] = MARKET) -> DataFrame:
     """Growth of one unit compounded trade after trade, in month then rank order."""
     keys = list(keys)

@@ -15,6 +15,26 @@ MARKET = ("market",)
 ALPHA = 0.05
 
 
+def _pooled_measures() -> list[Column]:
+    """Aggregates over pairs of acceleration ``accel`` and % return ``r``."""
+    on = F.col("accel") > 0
+    return [pearson(F.col("accel"), F.col("r")).alias("pooled_r"),
+            share(F.col("r") > 0, on).alias("signal_on_hit"),
+            F.avg(F.when(on, F.col("r"))).alias("signal_on_mean"),
+            share(F.col("r") > 0).alias("baseline_hit"),
+            F.avg("r").alias("baseline_mean"),
+            F.count(F.when(on, F.lit(1))).alias("n_obs"),
+            F.count_distinct(F.when(on, F.col("month"))).alias("n_eff")]
+
+
+def _pooled_columns() -> list[Column | str]:
+    """The pooled measures with zero counts for rows without pairs, and the hit rate's interval."""
+    lo, hi = wilson_bounds(F.col("signal_on_hit"), F.col("n_eff"))
+    return ["pooled_r", "signal_on_hit", "signal_on_mean", "baseline_hit", "baseline_mean",
+            F.coalesce("n_obs", F.lit(0)).cast("bigint").alias("n_obs"),
+            F.coalesce("n_eff", F.lit(0)).cast("bigint").alias("n_eff"), lo.alias("hit_lo"), hi.alias("hit_hi")]
+
+
 def pooled_validation(accel: DataFrame, fwd: DataFrame, securities: DataFrame,
                       base: DataFrame, keys: Sequence[str] = MARKET,
                       by: Sequence[str] = ()) -> DataFrame:
@@ -32,23 +52,31 @@ def pooled_validation(accel: DataFrame, fwd: DataFrame, securities: DataFrame,
              .join(accel.where(F.col("accel").isNotNull()).select(*keys, "month", "accel"),
                    keys + ["month"])
              .withColumn("r", F.col("fwd") * 100))
-    on = F.col("accel") > 0
-    stats = (pairs.groupBy(*gkeys)
-             .agg(pearson(F.col("accel"), F.col("r")).alias("pooled_r"),
-                  share(F.col("r") > 0, on).alias("signal_on_hit"),
-                  F.avg(F.when(on, F.col("r"))).alias("signal_on_mean"),
-                  share(F.col("r") > 0).alias("baseline_hit"),
-                  F.avg("r").alias("baseline_mean"),
-                  F.count(F.when(on, F.lit(1))).alias("n_obs"),
-                  F.count_distinct(F.when(on, F.col("month"))).alias("n_eff")))
-    lo, hi = wilson_bounds(F.col("signal_on_hit"), F.col("n_eff"))
+    stats = pairs.groupBy(*gkeys).agg(*_pooled_measures())
     rows = base.join(stats, keys, "left") if not by else \
         base.join(securities.select("market", *by).distinct(), "market").join(stats, gkeys, "left")
-    return rows.select(*gkeys, "pooled_r", "signal_on_hit", "signal_on_mean", "baseline_hit",
-                       "baseline_mean",
-                       F.coalesce("n_obs", F.lit(0)).cast("bigint").alias("n_obs"),
-                       F.coalesce("n_eff", F.lit(0)).cast("bigint").alias("n_eff"),
-                       lo.alias("hit_lo"), hi.alias("hit_hi"))
+    return rows.select(*gkeys, *_pooled_columns())
+
+
+def validation_by_level(accel: DataFrame, fwd: DataFrame, securities: DataFrame,
+                        levels: Sequence[str] = ("market", "bucket")) -> DataFrame:
+    """The pooled validation over all companies and for every combination of the levels.
+
+    One pass computes all levels as grouping sets; a level that a row covers in full is NULL
+    there.  Each return is paired with the acceleration of the company's own market,
+    and n_eff counts distinct calendar months, also across markets.  Combinations with
+    companies but without pairs have zero counts.
+    """
+    levels = list(levels)
+    companies = securities.select("ticker", *dict.fromkeys(["market", *levels]))
+    pairs = (fwd.where(F.col("fwd").isNotNull()).select("ticker", "month", (F.col("fwd") * 100).alias("r"))
+             .join(companies, "ticker")
+             .join(accel.where(F.col("accel").isNotNull()).select("market", "month", "accel"), ["market", "month"]))
+    stats = pairs.cube(*levels).agg(*_pooled_measures())
+    every = companies.cube(*levels).agg(F.count(F.lit(1)).alias("_companies")).select(*[F.col(c).alias(f"_{c}") for c in levels])
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in levels]
+    rows = every.join(stats, same, "left").select(*[F.col(f"_{c}").alias(c) for c in levels], *[c for c in stats.columns if c not in levels])
+    return rows.select(*levels, *_pooled_columns())
 
 
 def hit_rate_interval(pooled: DataFrame, keys: Sequence[str] = MARKET) -> DataFrame:

@@ -65,17 +65,20 @@ def _value(value_text):
     return F.regexp_replace(value_text, ",", "").try_cast("double")
 
 
-def monthly_entries(payloads: DataFrame, series: DataFrame) -> DataFrame:
-    """Monthly observations mapped to measures, before merging requests."""
-    obs = observations(payloads).where(F.col("period").rlike(MONTHLY_PERIOD))
-    catalog = series.select("series_id", "measure")
-    return (obs.join(catalog, "series_id")
+def dated_observations(payloads: DataFrame) -> DataFrame:
+    """Monthly observations with ``month`` and ``value``, NULL where they do not parse."""
+    return (observations(payloads).where(F.col("period").rlike(MONTHLY_PERIOD))
             .withColumn("month", F.make_date(F.col("year").try_cast("int"),
                                              F.substring("period", 2, 2).cast("int"),
                                              F.lit(1)))
             .withColumn("value", _value(F.col("value_text"))))
 
 
+def monthly_entries(payloads: DataFrame, series: DataFrame) -> DataFrame:
+    """Monthly observations mapped to measures, before merging requests."""
+    return dated_observations(payloads).join(series.select("series_id", "measure"), "series_id")
+
+
 def labor_monthly(payloads: DataFrame, series: DataFrame,
                   start: str = STUDY_START) -> DataFrame:
     """One value per (market, measure, month); the latest successful request wins.

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roomcast.sources.checkpoint_pages import PAGE_ORDER, STUDY_START, parsed_rows
 from roomcast.sources.tables import CHECKPOINT_PAGES
-from roomcast.streaming.epochs import read_epochs, write_epoch
+from roomcast.streaming.epochs import compact_epochs, read_epochs, write_epoch
 
 CANDIDATES = T.StructType([
     T.StructField("market", T.StringType()),
@@ -31,10 +31,13 @@ CANDIDATES = T.StructType([
 
 def batch_candidates(pages: DataFrame, start: str = STUDY_START) -> DataFrame:
     """Best parsed row per (market, date) within one batch, with its page order."""
+    return _best(parsed_rows(pages).where(F.col("ok") & (F.col("date") >= F.lit(start).cast("date"))))
+
+
+def _best(rows: DataFrame) -> DataFrame:
+    """The first row by page order per (market, date), with that order."""
     order = F.struct(*PAGE_ORDER)
-    best = (parsed_rows(pages)
-            .where(F.col("ok") & (F.col("date") >= F.lit(start).cast("date")))
-            .groupBy("market", "date")
+    best = (rows.groupBy("market", "date")
             .agg(F.min_by(F.struct("value", *PAGE_ORDER), order).alias("b")))
     return best.select("market", "date", "b.value", *[f"b.{c}" for c in PAGE_ORDER])
 
@@ -62,3 +65,8 @@ def driver_table(spark: SparkSession, table_dir: str) -> DataFrame:
     stored = read_epochs(spark, table_dir, CANDIDATES)
     return (stored.groupBy("market", "date")
             .agg(F.min_by("value", F.struct(*PAGE_ORDER)).alias("value")))
+
+
+def compact(spark: SparkSession, table_dir: str) -> None:
+    """Keep only the winning rows so far, between two runs of the stream, which then goes on as before."""
+    compact_epochs(spark, table_dir, CANDIDATES, _best)

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roomcast.sources.quotes import CLOSE_COLUMNS, clean_close, latest_per_key
 from roomcast.sources.tables import QUOTES
-from roomcast.streaming.epochs import read_epochs, write_epoch
+from roomcast.streaming.epochs import compact_epochs, read_epochs, write_epoch
 
 
 def start(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
@@ -41,7 +41,6 @@ def close_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return latest_per_key(stored)
 
 
-def compact(spark: SparkSession, table_dir: str, out_dir: str) -> DataFrame:
-    """Write the merged close table to ``out_dir`` and return it read back."""
-    close_table(spark, table_dir).write.parquet(out_dir)
-    return spark.read.schema(QUOTES).parquet(out_dir)
+def compact(spark: SparkSession, table_dir: str) -> None:
+    """Merge the stored batches so far, between two runs of the stream, which then goes on as before."""
+    compact_epochs(spark, table_dir, QUOTES, latest_per_key)
