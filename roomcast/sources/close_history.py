@@ -73,8 +73,8 @@ def month_end_as_known(versions: DataFrame, keys: Sequence[str] = ("ticker", "ma
 MONTH_END_AS_KNOWN_SQL = f"""
 WITH a AS ({LATEST_CLOSES_SQL}),
 k AS ({LATEST_CLOSES_SQL.replace("FROM quotes", "FROM quotes WHERE timezone('UTC', loaded_at) < date_trunc('month', trade_date) + INTERVAL 1 MONTH")}),
-s AS (SELECT ticker, market, CAST(unnest(generate_series(date_trunc('month', min(trade_date)), date_trunc('month', max(trade_date)),
-                                                         INTERVAL 1 MONTH)) AS DATE) AS month FROM a GROUP BY ALL),
+b AS (SELECT ticker, market, date_trunc('month', min(trade_date)) AS lo, date_trunc('month', max(trade_date)) AS hi FROM a GROUP BY ALL),
+s AS (SELECT ticker, market, CAST(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS DATE) AS month FROM b),
 am AS (SELECT ticker, date_trunc('month', trade_date) AS month, max(trade_date) AS d, arg_max(close, trade_date) AS c
        FROM a WHERE close IS NOT NULL GROUP BY ALL),
 km AS (SELECT ticker, date_trunc('month', trade_date) AS month, max(trade_date) AS d, arg_max(close, trade_date) AS c
