@@ -1,127 +1,64 @@
 """Watch recorded regime states as a stream and emit change records.
 
-State is kept per market in Spark's state store by
-``applyInPandasWithState``: the market's runs in snapshot-time order with
-the change flag last computed for each.  A late run is slotted into place,
-and the runs whose flag or tag it alters (itself and its successor) are
-emitted again, so a correction supersedes the earlier emission.  Every
-emission lands in an epoch folder; the change table keeps the latest
-emission per snapshot id.  The state holds one small record per run of a
-market, bounded by the watcher's schedule rather than by data volume.
+Each micro-batch stores its new runs, flags the runs of the markets it touched in order of
+their time, and stores only those flags that are new or differ from before.  A run that lands
+late thus corrects itself and its successor, and nothing else is written again.  There is no
+streaming state to grow: a restart goes on from the stored tables.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from roomcast.operators.regime import normalised_alerts
+from roomcast.operators.regime import normalised_alerts, regime_changes
+from roomcast.sources.sinks import run_path
 from roomcast.sources.tables import REGIME_SNAPSHOTS
-from roomcast.streaming.epochs import read_epochs, write_epoch
-
-SEP = "\x1f"
-
-EMITTED = T.StructType([
-    T.StructField("market", T.StringType()),
-    T.StructField("snapshot_id", T.LongType()),
-    T.StructField("snapshot_ts", T.TimestampType()),
-    T.StructField("gate", T.StringType()),
-    T.StructField("alerts", T.ArrayType(T.StringType())),
-    T.StructField("changed", T.BooleanType()),
-    T.StructField("tag", T.StringType()),
-])
-
-STATE = T.StructType([
-    T.StructField("ts", T.ArrayType(T.TimestampType())),
-    T.StructField("ids", T.ArrayType(T.LongType())),
-    T.StructField("gates", T.ArrayType(T.StringType())),
-    T.StructField("alerts", T.ArrayType(T.StringType())),
-    T.StructField("changed", T.ArrayType(T.BooleanType())),
-    T.StructField("tags", T.ArrayType(T.StringType())),
-])
-
-
-def _flags(runs: pd.DataFrame) -> pd.DataFrame:
-    """Change flag and tag of each run, given runs sorted by (ts, id)."""
-    prev_gate = runs["gate"].shift(1)
-    prev_alerts = runs["alerts"].shift(1)
-    first = pd.Series(False, index=runs.index)
-    first.iloc[:1] = True
-    flipped = ~first & (runs["gate"] != prev_gate)
-    changed = first | flipped | (runs["alerts"] != prev_alerts)
-    tag = runs["gate"].where(~flipped, prev_gate.astype(str) + " -> " + runs["gate"])
-    return runs.assign(changed=changed.astype(bool), tag=tag)
-
-
-def track_market(key: tuple, batches: Iterator[pd.DataFrame],
-                 state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merge a market's new runs into its history and emit changed flags."""
-    (market,) = key
-    cols = ["ts", "id", "gate", "alerts"]
-    new = pd.concat(list(batches), ignore_index=True)
-    new = pd.DataFrame({"ts": pd.to_datetime(new["snapshot_ts"]), "id": new["snapshot_id"],
-                        "gate": new["gate"], "alerts": new["alerts_key"]})
-    before = None
-    runs = new.drop_duplicates("id")
-    if state.exists:
-        ts, ids, gates, alerts, changed, tags = state.get
-        history = pd.DataFrame({"ts": pd.to_datetime(pd.Series(list(ts))), "id": list(ids),
-                                "gate": list(gates), "alerts": list(alerts)})
-        before = pd.DataFrame({"changed": list(changed), "tag": list(tags)},
-                              index=pd.Index(list(ids), name="id"))
-        runs = pd.concat([history, runs[~runs["id"].isin(history["id"])]], ignore_index=True)
-    runs = _flags(runs[cols].sort_values(["ts", "id"], kind="stable").reset_index(drop=True))
-    if before is None:
-        emit = runs
-    else:
-        old = runs["id"].map(before["changed"])
-        old_tag = runs["id"].map(before["tag"])
-        emit = runs[old.isna() | (old != runs["changed"]) | (old_tag != runs["tag"])]
-    state.update(([t.to_pydatetime() for t in runs["ts"]], runs["id"].astype("int64").tolist(),
-                  runs["gate"].tolist(), runs["alerts"].tolist(),
-                  runs["changed"].astype(bool).tolist(), runs["tag"].tolist()))
-    if len(emit):
-        yield pd.DataFrame({
-            "market": market, "snapshot_id": emit["id"].astype("int64"),
-            "snapshot_ts": emit["ts"], "gate": emit["gate"],
-            "alerts": emit["alerts"].map(lambda s: [a for a in s.split(SEP) if a] if s else []),
-            "changed": emit["changed"].astype(bool), "tag": emit["tag"]})
+from roomcast.streaming.epochs import compact_epochs, read_epochs, write_epoch
+
+RUNS = T.StructType([REGIME_SNAPSHOTS[c] for c in ("market", "snapshot_id", "snapshot_ts", "gate", "alerts")])
+FLAGGED = T.StructType([*RUNS.fields, T.StructField("changed", T.BooleanType()), T.StructField("tag", T.StringType())])
 
 
 def start(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
           file_glob: str = "regime_snapshots*.parquet",
           max_files_per_trigger: int | None = None,
           available_now: bool = True) -> StreamingQuery:
-    """Start the regime watcher over snapshot files landing in ``source_dir``."""
+    """Start the regime watcher over snapshot files landing in ``source_dir``.
+
+    ``table_dir`` gets the recorded ``runs`` and their ``flags``.
+    """
     reader = spark.readStream.schema(REGIME_SNAPSHOTS).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    runs = reader.parquet(source_dir).select(
-        "market", "snapshot_id", "snapshot_ts", "gate",
-        F.array_join(normalised_alerts(F.col("alerts")), SEP).alias("alerts_key"))
-    emitted = runs.groupBy("market").applyInPandasWithState(
-        track_market, EMITTED, STATE, "append", GroupStateTimeout.NoTimeout)
 
-    def store(batch: DataFrame, epoch_id: int) -> None:
-        write_epoch(batch, table_dir, epoch_id)
-
-    writer = (emitted.writeStream.foreachBatch(store)
+    def update(batch: DataFrame, epoch_id: int) -> None:
+        session = batch.sparkSession
+        runs = batch.select(*RUNS.names).withColumn("alerts", normalised_alerts(F.col("alerts"))).dropDuplicates(["snapshot_id"])
+        write_epoch(runs, run_path(table_dir, "runs"), epoch_id)
+        stored = read_epochs(session, run_path(table_dir, "runs"), RUNS).select(*RUNS.names)
+        flagged = regime_changes(stored.join(batch.select("market").distinct(), "market", "left_semi"))
+        before = _latest(session, table_dir).select("snapshot_id", F.struct("changed", "tag").alias("_before"))
+        fresh = (flagged.join(before, "snapshot_id", "left")
+                 .where(~F.struct("changed", "tag").eqNullSafe(F.col("_before"))).select(*FLAGGED.names))
+        write_epoch(fresh, run_path(table_dir, "flags"), epoch_id)
+
+    writer = (reader.parquet(source_dir).writeStream.foreachBatch(update)
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
+def _newest(rows: DataFrame) -> DataFrame:
+    """The latest flags of each run."""
+    latest = F.max_by(F.struct(*[c for c in FLAGGED.names if c != "snapshot_id"]), "epoch").alias("r")
+    return rows.groupBy("snapshot_id").agg(latest).select("snapshot_id", "r.*").select(*FLAGGED.names)
+
+
 def _latest(spark: SparkSession, table_dir: str) -> DataFrame:
-    stored = read_epochs(spark, table_dir, EMITTED)
-    w = Window.partitionBy("snapshot_id").orderBy(F.col("epoch").desc(), F.col("attempt"))
-    return (stored.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
-            .drop("_rn", "epoch", "attempt"))
+    return _newest(read_epochs(spark, run_path(table_dir, "flags"), FLAGGED))
 
 
 def change_table(spark: SparkSession, table_dir: str, every_run: bool = False) -> DataFrame:
@@ -134,8 +71,12 @@ def change_table(spark: SparkSession, table_dir: str, every_run: bool = False) -
 
 def last_state(spark: SparkSession, table_dir: str) -> DataFrame:
     """The latest run of each market, changed or not."""
-    latest = _latest(spark, table_dir)
-    w = Window.partitionBy("market").orderBy(F.col("snapshot_ts").desc(),
-                                             F.col("snapshot_id").desc())
-    return (latest.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
-            .select("market", "snapshot_id", "snapshot_ts", "gate", "alerts"))
+    run = F.struct("snapshot_ts", "snapshot_id", "gate", "alerts")
+    return (_latest(spark, table_dir).groupBy("market").agg(F.max_by(run, F.struct("snapshot_ts", "snapshot_id")).alias("r"))
+            .select("market", "r.snapshot_ts", "r.snapshot_id", "r.gate", "r.alerts"))
+
+
+def compact(spark: SparkSession, table_dir: str) -> None:
+    """Merge the stored runs and flags so far, between two runs of the stream, which then goes on as before."""
+    compact_epochs(spark, run_path(table_dir, "runs"), RUNS, lambda rows: rows.dropDuplicates(["snapshot_id"]))
+    compact_epochs(spark, run_path(table_dir, "flags"), FLAGGED, _newest)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -9,9 +10,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from roomcast.operators.regime import regime_changes
-from roomcast.session import ship_package
 from roomcast.sources import checkpoint_pages, quotes
-from roomcast.sources.tables import read_landed
+from roomcast.sources.tables import REGIME_SNAPSHOTS, read_landed
 from roomcast.streaming import driver_incremental, quotes_upsert, regime_watch
 from roomcast.streaming.epochs import write_epoch
 from tests.frames import close_rows, spark_rows
@@ -90,14 +90,19 @@ def test_driver_incremental_late_early_page_wins(spark, small_dir):
 
 
 def test_regime_stream_corrects_late_runs(spark, small_dir):
-    ship_package(spark)
     work = tempfile.mkdtemp(prefix="regime-stream-")
     src = os.path.join(small_dir, "regime_snapshots.parquet")
     staged = os.path.join(work, "feed")
     os.makedirs(staged)
-    _split(src, staged, "regime_snapshots", 5)
+    feed = os.path.join(work, "landed")
+    os.makedirs(feed)
+    files = _split(src, staged, "regime_snapshots", 5)
     out, ckpt = os.path.join(work, "table"), os.path.join(work, "ckpt")
-    _run(regime_watch, spark, staged, out, ckpt, "regime_snapshots-*.parquet")
+    for batch in (files[3:], files[:2], files[2:3]):  # later files land first
+        for f in batch:
+            os.link(f, os.path.join(feed, os.path.basename(f)))
+        _run(regime_watch, spark, feed, out, ckpt, "regime_snapshots-*.parquet")
+        regime_watch.compact(spark, out)
     got = regime_watch.change_table(spark, out)
     batch = regime_changes(read_landed(spark, small_dir, "regime_snapshots"))
     want = batch.where("changed").drop("changed")
@@ -123,3 +128,18 @@ def test_replayed_batch_changes_nothing(spark, odd_dir):
     assert once == again
     want = spark_rows(quotes.quotes_upsert(raw), list(quotes.CLOSE_COLUMNS))
     assert close_rows(once, want)[0]
+
+
+def test_a_late_run_rewrites_its_successor_only(spark, tmp_path):
+    """Made-up runs of one market: the late one flips the gate between two equal ones."""
+    feed, out, ckpt = (str(tmp_path / n) for n in ("feed", "table", "ckpt"))
+
+    def land(name, *runs):
+        rows = [(i, "m", dt.datetime(2024, 1, day, tzinfo=dt.timezone.utc), "2024-01", gate, 0.0, 0.0, None) for i, day, gate in runs]
+        spark.createDataFrame(rows, REGIME_SNAPSHOTS).coalesce(1).write.parquet(f"{feed}/{name}")
+        regime_watch.start(spark, feed + "/*", out, ckpt, file_glob="*.parquet").awaitTermination()
+        return {r.snapshot_id: r.tag for r in regime_watch.change_table(spark, out).collect()}
+
+    assert land("a", *[(i, i, "ON") for i in range(1, 21)]) == {1: "ON"}
+    assert land("b", (99, 10, "OFF")) == {1: "ON", 99: "ON -> OFF", 11: "OFF -> ON"}
+    assert spark.read.parquet(f"{out}/flags/epoch=1").count() == 2
