@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import json
 import os
-import re
-from itertools import chain, repeat
+import string
+from itertools import repeat
 from operator import itemgetter
 
 import numpy as np
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from roomcast.llm.huffman import Code, code_lengths, pack, unpack
+from roomcast.llm.merges import BYTE_SIGNS, WORD_END, Merges
 from roomcast.llm.words import SPACED, split_words, text_slices
 from roomcast.session import new_run_dir, ship_package
 from roomcast.sources.sinks import run_path
@@ -27,11 +28,13 @@ BLOCK_TOKENS = 1 << 16
 CACHED_WORDS = 500_000
 # Words encoded at a time, as the tokenizer keeps much besides their ids.
 ENCODED_WORDS = 20_000
-# Tokenizers that lower-case and have this split pattern cut ASCII words without apostrophes
-# into runs of letters, single digits, and runs of other signs; such pieces can go to the model alone.
+# Tokenizers that lower-case and have this split pattern cut words of plain signs into runs of letters,
+# single digits, and runs of other signs; such pieces can be merged alone.
 SPLIT = json.dumps(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
-PLAIN = re.compile(rb"[!-&(-;=-~]+").fullmatch
-PIECES = re.compile(r"[a-z]+|[0-9]|[^a-z0-9]+").findall
+# Bytes of plain signs: ASCII but for ' and <, and the letters from U+00C0 to U+00FF, which start with C3 in UTF-8.
+LATIN = [0xC3, *(b for b in range(0x80, 0xC0) if b not in (0x97, 0xB7))]
+LETTER, DIGIT, PLAIN_SIGNS = (np.isin(np.arange(256), signs) for signs in (
+    [*string.ascii_letters.encode(), *LATIN], list(string.digits.encode()), [*LATIN, *(b for b in range(33, 127) if chr(b) not in "'<")]))
 # More blocks than this get their offsets by a shuffled join instead of a broadcast one.
 BROADCAST_BLOCKS = 200_000
 
@@ -52,38 +55,45 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, int] = {}
         self.flat, self.at = np.empty(0, dtype=np.uint32), np.zeros(1, dtype=np.int64)
-        self.pieces: dict[str, list[int]] = {}
         parts = json.loads(self.tokenizer.to_str())
         self.splits_plainly = SPLIT in json.dumps(parts["pre_tokenizer"]) and "Lowercase" in json.dumps(parts["normalizer"])
-
-    def _piece(self, piece: str) -> list[int]:
-        ids = self.pieces.get(piece)
-        if ids is None:
-            ids = [token.id for token in self.tokenizer.model.tokenize(piece)]
-            if len(self.pieces) < CACHED_WORDS // 2:
-                self.pieces[piece] = ids
-        return ids
+        self.merges = Merges(parts["model"]) if self.splits_plainly and parts["model"].get("end_of_word_suffix") == WORD_END else None
+        if self.merges:
+            # In plain words, the bytes of capital letters lie 32 before those of small ones.
+            lower = [b + 32 if 65 <= b <= 90 or 0x80 <= b <= 0x9E else b for b in range(256)]
+            self.signs, self.last_signs = (np.array([ids.get(BYTE_SIGNS[b], -1) for b in lower]) for ids in (self.merges.inner, self.merges.last))
+
+    def _plain_ids(self, data: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words of plain signs, and each id's word, from all their bytes and those bytes' words."""
+        letter = LETTER[data]
+        cut = np.ones(len(data) + 1, dtype=bool)
+        cut[1:-1] = (word[1:] != word[:-1]) | (letter[1:] != letter[:-1]) | DIGIT[data[1:]] | DIGIT[data[:-1]]
+        signs = np.where(cut[1:], self.last_signs[data], self.signs[data])
+        ids, piece = self.merges.merge(signs, np.cumsum(cut[:-1]) - 1)
+        return ids, word[cut[:-1]][piece]
 
     def _ids(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all the words, and how many each has."""
-        found: list[list[int]] = [[]] * len(words)
-        others = []
-        for i, word in enumerate(words):
-            if self.splits_plainly and PLAIN(word):
-                found[i] = [x for piece in PIECES(word.decode().lower()) for x in self._piece(piece)]
-            else:
-                others.append(i)
+        data = np.frombuffer(b"".join(words), dtype=np.uint8)
+        word = np.repeat(np.arange(len(words)), np.fromiter(map(len, words), np.int64, len(words)))
+        plain = np.full(len(words), self.merges is not None)
+        plain[word[~PLAIN_SIGNS[data]]] = False
+        found = []
+        if plain.any():
+            kept = plain[word]
+            found.append(self._plain_ids(data[kept], word[kept]))
+        others = np.flatnonzero(~plain)
         for a in range(0, len(others), ENCODED_WORDS):
             part = others[a:a + ENCODED_WORDS]
-            texts = [words[i].decode() for i in part]
+            texts = [words[i].decode() for i in part.tolist()]
             coded = self.tokenizer.encode("\n".join(texts), add_special_tokens=False)
             begins = np.fromiter(map(itemgetter(0), coded.offsets), dtype=np.int64, count=len(coded.ids))
-            cuts = np.searchsorted(begins, np.cumsum([len(t) + 1 for t in texts])).tolist()
-            ids = coded.ids
-            for i, start, end in zip(part, [0, *cuts], cuts):
-                found[i] = ids[start:end]
-        sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
-        return np.fromiter(chain.from_iterable(found), dtype=np.uint32, count=int(sizes.sum())), sizes
+            ends = np.cumsum([len(t) + 1 for t in texts])
+            found.append((np.array(coded.ids, dtype=np.int64), part[np.searchsorted(ends, begins, side="right")]))
+        if not found:
+            return np.empty(0, dtype=np.uint32), np.zeros(0, dtype=np.int64)
+        ids, word = (np.concatenate(x) for x in zip(*found))
+        return ids[np.argsort(word, kind="stable")].astype(np.uint32), np.bincount(word, minlength=len(words))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids one text after another, each with ``end_id`` at its end, and where each text starts."""
