@@ -7,6 +7,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from roomcast.llm import bpe
+from roomcast.llm.merges import WORD_END, Merges
 
 from .corpus import ODD, SCHEMA, passage, rows
 
@@ -48,7 +49,7 @@ def test_repeated_rows_unknown_ids_and_empty_tables(spark, path):
 
 def slow_merge(word, vocab, ranks):
     """BPE by its definition: the lowest-ranked pair, leftmost first, one at a time."""
-    parts = [*word[:-1], word[-1] + bpe.WORD_END]
+    parts = [*word[:-1], word[-1] + WORD_END]
     while True:
         pairs = [(ranks[p], i) for i, p in enumerate(zip(parts, parts[1:])) if p in ranks]
         if not pairs:
@@ -61,14 +62,14 @@ def test_guesses_are_checked_against_made_up_merges():
     rng = random.Random(2)
     for _ in range(30):
         letters = "abc"
-        tokens = [*letters, *[c + bpe.WORD_END for c in letters]]
+        tokens = [*letters, *[c + WORD_END for c in letters]]
         merges = []
         while len(merges) < 25:
             a, b = rng.choice(tokens), rng.choice(tokens)
-            if not a.endswith(bpe.WORD_END) and a + b not in tokens:
+            if not a.endswith(WORD_END) and a + b not in tokens:
                 merges.append((a, b))
                 tokens.append(a + b)
         vocab = {t: i for i, t in enumerate(tokens)}
-        model = bpe.Merges(json.loads(json.dumps({"vocab": vocab, "merges": merges})))
+        model = Merges(json.loads(json.dumps({"vocab": vocab, "merges": merges})))
         words = sorted({"".join(rng.choices(letters, k=rng.randint(1, 14))) for _ in range(200)} | {"a" * n for n in range(1, 9)})
         assert model.encode(words) == [slow_merge(w, vocab, {m: i for i, m in enumerate(merges)}) for w in words]
