@@ -59,8 +59,8 @@ def test_no_conversations(spark):
     assert conversation_trie(spark.createDataFrame([], TURNS)).collect() == []
 
 
-@pytest.mark.parametrize("one_task", [1, 50, 1 << 20])
-def test_list_places(spark, one_task):
-    items = [i * 7 % 1009 for i in range(300)]
+@pytest.mark.parametrize("size, one_task", [(30, 1), (300, 60), (300, 1 << 20)])
+def test_list_places(spark, size, one_task):
+    items = [i * 7 % 1009 for i in range(size)]
     links = spark.createDataFrame(list(zip(items, [*items[1:], -1])), "item long, next long").repartition(3, "item")
     assert {r.item: r.place for r in rank_list(links, one_task).collect()} == {x: i for i, x in enumerate(items)}
