@@ -1,34 +1,41 @@
-"""Katz backoff language model over word pairs, learnt and applied with joins."""
+"""Katz backoff language model over word n-grams of any order.
+
+Documents are kept as blocks of numbered words.  A block asks once for each of its distinct
+n-grams, however often they occur, so that common n-grams weigh no more than one entry a block.
+"""
 
 from __future__ import annotations
 
-import string
+import os
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomcast.session import new_run_dir
+from roomcast.llm.words import SPACED_LOWER, split_words, text_slices
+from roomcast.session import new_run_dir, ship_package
 from roomcast.sources.sinks import run_path, write_table
 
 # Counts above this are trusted; smaller ones are discounted.
 TRUSTED = 5
 # The token between texts: no word holds a space.
-END = " "
-
-
-def _pairs(text: Column) -> Column:
-    """Each token of a text with the one before it, as hashes; the end comes last and before the first word."""
-    lower = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    words = F.filter(F.split(lower, r"[\x20\x09-\x0D]+"), lambda w: w != "")
-    end = F.array(F.lit(END))
-    pairs = F.arrays_zip(F.concat(end, words).alias("before"), F.concat(words, end).alias("word"))
-    return F.transform(pairs, lambda p: F.struct(F.xxhash64(p["before"]).alias("before"), F.xxhash64(p["word"]).alias("word")))
+END = b" "
+# Bytes of text in a block, and buckets of n-grams for each shuffle partition.
+BLOCK_BYTES = 8 << 20
+BUCKETS = 2
+PLACE = "block long, level int, bucket int"
 
 
 def discounts(seen: dict[int, int]) -> dict[int, float]:
-    """Good-Turing factor for each count up to TRUSTED, from how many pairs have each count.
+    """Good-Turing factor for each count up to TRUSTED, from how many n-grams have each count.
 
-    Where too few pairs give a factor outside 0 to 1, half an occurrence is taken off instead.
+    Where too few n-grams give a factor outside 0 to 1, half an occurrence is taken off instead.
     """
     out = {}
     top = (TRUSTED + 1) * seen.get(TRUSTED + 1, 0) / max(seen.get(1, 0), 1)
@@ -39,58 +46,305 @@ def discounts(seen: dict[int, int]) -> dict[int, float]:
     return out
 
 
-def learn(tokens: DataFrame, run: str) -> tuple[DataFrame, DataFrame, DataFrame, int]:
-    """Word, pair and history tables from ``before, word`` rows, and the number of tokens.
+def pack(numbers: np.ndarray) -> bytes:
+    """Numbers byte by byte, all first bytes first, so that small ones compress well."""
+    return np.ascontiguousarray(numbers).view(np.uint8).reshape(len(numbers), numbers.itemsize).T.tobytes()
+
+
+def unpack(packed: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
+def pack_sorted(keys: np.ndarray) -> bytes:
+    return pack(np.diff(keys, prepend=np.uint64(0)))
+
 
-    words: ``word, p`` with add-one estimates, and one more class for all unknown words.
-    pairs: ``before, word, p`` with discounted estimates.
-    histories: ``before, backoff``; the backoff weight spreads what the pairs leave over the
-    words not seen after a history, so that all words' chances add up to one exactly.  A history
-    without discounts keeps one occurrence for them.
+def unpack_sorted(packed: bytes) -> np.ndarray:
+    return np.cumsum(unpack(packed, np.uint64), dtype=np.uint64)
+
+
+def _mixed(history: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Hash of an n-gram from those of its history and its last word."""
+    x = (history ^ (history >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + word
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+@dataclass
+class Level:
+    """The distinct n-grams of one length in a block, by hash.
+
+    at holds the n-gram that ends at each token (-1: none); history and shorter are its
+    places, one level down, without its last and without its first word; times counts its
+    occurrences in texts that are not held out.
     """
-    pairs = write_table(tokens.groupBy("before", "word").agg(F.count("*").alias("n")), run_path(run, "pairs"))
-    words = write_table(pairs.groupBy("word").agg(F.sum("n").alias("n")), run_path(run, "words"))
-    total, vocabulary = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    words = words.select("word", ((F.col("n") + 1) / (total + vocabulary + 1)).alias("p"))
-    seen = {r.n: r["count"] for r in pairs.where(F.col("n") <= TRUSTED + 1).groupBy("n").count().collect()}
-    factor = F.coalesce(*[F.when(F.col("n") == c, F.lit(d)) for c, d in discounts(seen).items()], F.lit(1.0))
-    kept = pairs.withColumn("kept", factor * F.col("n"))
-    sums = (kept.join(words, "word").groupBy("before")
-            .agg(F.sum("n").alias("all"), F.sum("kept").alias("kept"), F.sum("p").alias("covered")))
-    most = F.col("all") * F.col("all") / (F.col("all") + 1)
-    scale = F.least(F.lit(1.0), most / F.col("kept")) / F.col("all")
-    histories = write_table(sums.select("before", scale.alias("scale"), ((1 - F.col("kept") * scale) / (1 - F.col("covered"))).alias("backoff")),
-                            run_path(run, "histories"))
-    pairs = kept.join(histories, "before").select("before", "word", (F.col("kept") * F.col("scale")).alias("p"))
-    return words, pairs, histories.select("before", "backoff"), total
-
-
-def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
+
+    keys: np.ndarray
+    at: np.ndarray
+    times: np.ndarray
+    history: np.ndarray
+    shorter: np.ndarray
+
+
+def _level(keys, at, times, history, shorter) -> Level:
+    order = np.argsort(keys)
+    rank = np.empty(len(keys) + 1, dtype=np.int64)
+    rank[order], rank[-1] = np.arange(len(keys)), -1
+    return Level(keys[order], rank[at], times[order], history[order], shorter[order])
+
+
+def block_levels(words: np.ndarray, tokens: np.ndarray, counts: np.ndarray, held: np.ndarray, order: int) -> tuple[list[Level], np.ndarray]:
+    """The n-grams of a block, one level for each length, and each token's place in its text.
+
+    Every text is an end (place 0), its words, and an end.  No n-gram reaches beyond the first end.
+    """
+    size = counts + 2
+    first = np.cumsum(size) - size
+    place = np.arange(size.sum()) - np.repeat(first, size)
+    learnt = np.repeat(~held, size) & (place > 0)
+    none = np.full(len(words), -1)
+    levels = [_level(words, tokens, np.bincount(tokens[learnt], minlength=len(words)), none, none)]
+    single = levels[0]
+    for k in range(2, order + 1):
+        below = levels[-1]
+        ends = np.flatnonzero(place >= k - 1)
+        _, example, which = np.unique(below.at[ends - 1] * len(words) + single.at[ends], return_index=True, return_inverse=True)
+        at = np.full(len(tokens), -1)
+        at[ends] = which
+        example = ends[example]
+        history = below.at[example - 1]
+        levels.append(_level(_mixed(below.keys[history], single.keys[single.at[example]]), at,
+                             np.bincount(which[learnt[ends]], minlength=len(example)), history, below.at[example]))
+    return levels, place
+
+
+def _read_block(row: dict, order: int) -> tuple[list[Level], np.ndarray]:
+    return block_levels(unpack(row["words"], np.uint64), unpack(row["tokens"], np.uint32).astype(np.int64),
+                        np.array(row["n_words"], dtype=np.int64), np.array(row["held_out"], dtype=bool), order)
+
+
+def _blocks(docs: DataFrame, id_type: str) -> DataFrame:
+    """Texts as blocks: hashes of the distinct words, most frequent first, and each token's number."""
+    def number(batches: Iterator[pa.RecordBatch]):
+        part, waiting, size = TaskContext.get().partitionId() << 32, [], 0
+
+        def block(i):
+            table = pa.Table.from_batches(waiting).combine_chunks()
+            words = split_words(table["text"].combine_chunks(), SPACED_LOWER)
+            coded = words.array().dictionary_encode()
+            own = [*coded.dictionary.to_pylist(), END]
+            codes = np.full(len(words) + 2 * len(table), len(own) - 1)
+            codes[np.arange(len(words)) + 2 * words.text_of + 1] = coded.indices.to_numpy()
+            often = np.argsort(-np.bincount(codes, minlength=len(own)), kind="stable")
+            rank = np.empty(len(own), dtype=np.uint32)
+            rank[often] = np.arange(len(own))
+            hashes = np.fromiter(map(xxhash.xxh64_intdigest, own), np.uint64, len(own))
+            one = lambda column, kind: pa.ListArray.from_arrays(pa.array([0, len(table)], pa.int32()), pa.array(column, kind))
+            return pa.RecordBatch.from_arrays(
+                [pa.array([part + i]), one(table["doc_id"].combine_chunks(), table.schema.field("doc_id").type),
+                 one(table["held_out"].combine_chunks(), pa.bool_()), one(words.counts, pa.int32()),
+                 pa.array([pack(hashes[often])]), pa.array([pack(rank[codes])])],
+                names=["block", "doc_id", "held_out", "n_words", "words", "tokens"])
+
+        i = 0
+        for piece in text_slices(batches, "text", BLOCK_BYTES):
+            waiting.append(piece)
+            size += piece.column("text").nbytes
+            if size >= BLOCK_BYTES:
+                yield block(i)
+                i, waiting, size = i + 1, [], 0
+        if waiting:
+            yield block(i)
+
+    return docs.mapInArrow(number, f"block long, doc_id array<{id_type}>, held_out array<boolean>, n_words array<int>, words binary, tokens binary")
+
+
+def _by_bucket(keys: np.ndarray, buckets: int) -> list[tuple[int, slice]]:
+    """The buckets, equal ranges of hashes, that sorted keys fall in, and where."""
+    edges = np.array([(i << 64) // buckets for i in range(1, buckets)], dtype=np.uint64)
+    at = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
+    return [(i, slice(a, b)) for i, (a, b) in enumerate(zip(at, at[1:])) if b > a]
+
+
+def _rows(block: int, level: int, keys: np.ndarray, values: np.ndarray, buckets: int) -> pa.RecordBatch:
+    parts = _by_bucket(keys, buckets)
+    n = len(parts)
+    return pa.RecordBatch.from_arrays(
+        [pa.array([block] * n, pa.int64()), pa.array([level] * n, pa.int32()), pa.array([i for i, _ in parts], pa.int32()),
+         pa.array([pack_sorted(keys[s]) for _, s in parts], pa.binary()), pa.array([pack(values[..., s].ravel()) for _, s in parts], pa.binary())],
+        names=["block", "level", "bucket", "keys", "given"])
+
+
+def _merged(table: pa.Table) -> tuple[list[int], np.ndarray, int]:
+    """Number of keys of each row, which distinct key each is, and how many there are."""
+    keys = [unpack_sorted(k) for k in table["keys"].to_pylist()]
+    distinct, which = np.unique(np.concatenate(keys), return_inverse=True)
+    return [len(k) for k in keys], which, len(distinct)
+
+
+def _count(table: pa.Table) -> pa.Table:
+    """Answer each block's n-grams with four times their count, plus 2 if others ask too, plus 1 for the first to ask.
+
+    Counts of counts go with the first row: n-grams seen 1 to TRUSTED + 1 times, distinct ones, and occurrences.
+    """
+    sizes, which, n = _merged(table)
+    total = np.bincount(which, np.concatenate([unpack(g, np.uint32) for g in table["given"].to_pylist()]), n).astype(np.uint64)
+    first = np.zeros(len(which), dtype=np.uint64)
+    first[np.unique(which, return_index=True)[1]] = 1
+    reply = total[which] * np.uint64(4) + np.uint64(2) * (np.bincount(which)[which] > 1).astype(np.uint64) + first
+    seen = [*np.bincount(np.minimum(total, TRUSTED + 2).astype(np.int64), minlength=TRUSTED + 2)[1:TRUSTED + 2].tolist(),
+            int((total > 0).sum()), int(total.sum())]
+    return (table.select(["block", "level", "bucket"])
+            .append_column("reply", pa.array([pack(r) for r in np.split(reply, np.cumsum(sizes)[:-1])], pa.binary()))
+            .append_column("seen", pa.array([seen] + [None] * (len(sizes) - 1), pa.list_(pa.int64()))))
+
+
+def _weights(kept: np.ndarray, covered: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Scale of the discounted counts after a history, and the weight of shorter histories.
+
+    Without discounts a history keeps one occurrence for words not seen after it.  One that was never seen leaves all to shorter ones.
+    """
+    seen = times > 0
+    scale = np.minimum(1.0, times * times / (times + 1) / np.where(seen, kept, 1))
+    return scale, np.where(seen, (1 - kept * scale / np.maximum(times, 1)) / np.where(seen, 1 - covered, 1), 1.0)
+
+
+def _weigh(table: pa.Table) -> pa.Table:
+    """Answer each block's histories with their scale, and with their weight where the block needs it, from what all blocks gave."""
+    sizes, which, n = _merged(table)
+    kept, covered, times, needed = np.concatenate([unpack(g, np.float64).reshape(4, -1) for g in table["given"].to_pylist()], axis=1)
+    most = np.zeros(n)
+    most[which] = times
+    scale, weight = _weights(np.bincount(which, kept, n), np.bincount(which, covered, n), most)
+    reply = np.stack([scale[which], weight[which] * needed])
+    return table.select(["block", "level", "bucket"]).append_column(
+        "reply", pa.array([pack(r.ravel()) for r in np.split(reply, np.cumsum(sizes)[:-1], axis=1)], pa.binary()))
+
+
+class Model:
+    """What one block knows of the n-gram model: counts, discounts, and chances by level."""
+
+    def __init__(self, levels: list[Level], replies: pa.Table, seen: dict[int, list[int]]):
+        self.levels, self.chances = levels, []
+        found = {}
+        for row in replies.sort_by([("level", "ascending"), ("bucket", "ascending")]).to_pylist():
+            found.setdefault(row["level"], []).append(row["reply"])
+        replied = [np.concatenate([unpack(r, np.uint64) for r in found[k + 1]]) for k in range(len(levels))]
+        self.counts = [(r >> np.uint64(2)).astype(np.int64) for r in replied]
+        self.shared, self.first = ([(r & np.uint64(bit)) > 0 for r in replied] for bit in (2, 1))
+        distinct, self.total = seen[1][-2:]
+        self.chances.append((self.counts[0] + 1) / (self.total + distinct + 1))
+        self.factors = [np.array([0.0, *discounts(dict(enumerate(seen[k + 1][:TRUSTED + 1], 1))).values(), 1.0]) for k in range(len(levels))]
+        # Weights of the histories of level k are stored under -k.
+        for k in range(1, len(levels)):
+            if -k not in found and self.asked(k).any():
+                break
+            self._back_off(k, [unpack(r, np.float64).reshape(2, -1) for r in found.get(-k, [])])
+
+    def asked(self, k: int) -> np.ndarray:
+        """Histories whose weights need other blocks."""
+        return self.shared[k - 1] & (self.counts[k - 1] > 0)
+
+    def kept(self, k: int) -> np.ndarray:
+        """Discounted counts."""
+        return self.factors[k][np.minimum(self.counts[k], TRUSTED + 1)] * self.counts[k]
+
+    def sums(self, k: int) -> np.ndarray:
+        """For each history: discounted counts of what follows it, and the chances one level down of the same words."""
+        level, own = self.levels[k], self.first[k] & (self.counts[k] > 0)
+        return np.stack([np.bincount(level.history[own], x[own], len(self.counts[k - 1]))
+                         for x in (self.kept(k), self.chances[k - 1][level.shorter])])
+
+    def given(self, k: int) -> np.ndarray:
+        """For the histories asked about: both sums, their counts, and whether a word follows that was not seen after them."""
+        unseen = np.bincount(self.levels[k].history, self.counts[k] == 0, len(self.counts[k - 1])) > 0
+        return np.stack([*self.sums(k), self.counts[k - 1], unseen])[:, self.asked(k)]
+
+    def _back_off(self, k: int, replies: list[np.ndarray]) -> None:
+        """Chances of level k: a seen n-gram's own, else the history's weight times the shorter n-gram's."""
+        level, times = self.levels[k], self.counts[k - 1]
+        weights, asked = np.ones((2, len(times))), self.asked(k)
+        weights[:, ~asked] = _weights(*self.sums(k)[:, ~asked], times[~asked])
+        if replies:
+            weights[:, asked] = np.concatenate(replies, axis=1)
+        scale, weight = weights
+        self.chances.append(np.where(self.counts[k] > 0, self.kept(k) * (scale / np.maximum(times, 1))[level.history],
+                                     weight[level.history] * self.chances[k - 1][level.shorter]))
+
+
+def score_texts(docs: DataFrame, held_out: Column, order: int = 2) -> DataFrame:
     """``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score`` for every row of ``docs``.
 
-    The model learns from the rows that are not held out and scores all.  Tokens are the words
-    with A-Z lower-cased, and one end for each text (null: only the end).  score adds the log10
-    chances of all tokens: that of the pair if it was seen, else the history's backoff weight times the
-    word's.  After an unseen history the word's chance counts alone.  base_score adds the words' own.
+    The model learns from the rows that are not held out and scores all; repeated rows count
+    and are scored each.  Tokens are the words with A-Z lower-cased, and one end for each text
+    (null or empty: only the end).  score adds the log10 chances of all tokens after up to
+    ``order`` - 1 tokens before them: a seen n-gram has its discounted share, any other the
+    history's backoff weight times the chance after the shorter history.  The weights spread
+    what the seen n-grams leave, so that all words' chances add up to one after any history.
+    After an unseen history the shorter one counts alone.  base_score adds the words' own chances,
+    with one added to every count and one class for all unknown words.
+
+    Blocks, counts, weights and scores are written as tables to a new run folder.  A text is
+    never split, so a task needs memory for a block or the longest text.
     """
-    run = new_run_dir(docs.sparkSession, "katz")
-    named = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.xxhash64("text").alias("same"), "text")
-    tokens = named.select("doc_id", "held_out", "same", F.explode(_pairs(F.col("text"))).alias("pair")).select("doc_id", "held_out", "same", "pair.*")
-    words, pairs, histories, total = learn(tokens.where(~F.col("held_out")).select("before", "word"), run)
-    unknown = 1 / (total + words.count() + 1)
-    # Each distinct pair is valued once, however often it occurs.
-    valued = (tokens.select("before", "word").distinct()
-              .join(pairs.withColumnRenamed("p", "pair_p"), ["before", "word"], "left")
-              .join(words.withColumnRenamed("p", "word_p"), "word", "left").join(histories, "before", "left"))
-    word_p = F.coalesce("word_p", F.lit(unknown))
-    chance = F.coalesce("pair_p", F.coalesce("backoff", F.lit(1.0)) * word_p)
-    valued = write_table(valued.select("before", "word", F.col("word_p").isNotNull().cast("long").alias("known"),
-                                       F.log10(word_p).alias("base"), F.log10(chance).alias("value")), run_path(run, "values"))
-    end = (F.col("word") == F.xxhash64(F.lit(END))).cast("long")
-    # Rows that repeat share their sums; the number of ends tells how many there are.
-    sums = tokens.join(valued, ["before", "word"]).groupBy("doc_id", "held_out", "same").agg(
-        F.sum(end).alias("rows"), F.count("*").alias("tokens"), F.sum("known").alias("known"), F.sum("base").alias("base"), F.sum("value").alias("value"))
-    return (sums.withColumn("row", F.explode(F.sequence(F.lit(1).cast("long"), "rows")))
-            .select("doc_id", "held_out", (F.col("tokens") / F.col("rows")).cast("long").alias("n_tokens"),
-                    (F.col("known") / F.col("rows")).cast("long").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-                    (F.col("base") / F.col("rows")).alias("base_score"), (F.col("value") / F.col("rows")).alias("score")))
+    spark = docs.sparkSession
+    ship_package(spark)
+    run = new_run_dir(spark, "katz")
+    buckets = BUCKETS * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    named = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
+    # Blocks meet their replies several times; stored by bucket, they need no shuffle for it.
+    name = os.path.basename(run).replace("-", "_")
+    (_blocks(named, id_type).write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "block").sortBy("block")
+     .option("path", run_path(run, "blocks")).saveAsTable(name))
+    blocks = spark.table(name)
+
+    def ask(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                for k, level in enumerate(_read_block(row, order)[0], 1):
+                    yield _rows(row["block"], k, level.keys, level.times.astype(np.uint32), buckets)
+
+    asked = f"{PLACE}, keys binary, given binary"
+    counts = write_table(blocks.mapInArrow(ask, asked).groupBy("level", "bucket").applyInArrow(_count, f"{PLACE}, reply binary, seen array<long>"),
+                         run_path(run, "counts"))
+    size = TRUSTED + 3
+    seen = {k: [0] * size for k in range(1, order + 1)}
+    seen |= {r[0]: list(r[1:]) for r in counts.groupBy("level").agg(*[F.sum(F.col("seen")[i]) for i in range(size)]).collect()}
+    replies = [counts.drop("seen")]
+
+    def with_replies(answer, schema):
+        known = reduce(DataFrame.unionByName, replies)
+        return blocks.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(answer, schema)
+
+    def giver(k):
+        def give(block, known):
+            row = block.to_pylist()[0]
+            model = Model(_read_block(row, k + 1)[0], known, seen)
+            return pa.Table.from_batches([_rows(row["block"], -k, model.levels[k - 1].keys[model.asked(k)], model.given(k), buckets)])
+        return give
+
+    for k in range(1, order):
+        weights = with_replies(giver(k), asked).groupBy("level", "bucket").applyInArrow(_weigh, f"{PLACE}, reply binary")
+        replies.append(write_table(weights, run_path(run, f"weights_{k + 1}")))
+
+    def score(block, known):
+        row = block.to_pylist()[0]
+        levels, place = _read_block(row, order)
+        model = Model(levels, known, seen)
+        chance = model.chances[0][levels[0].at]
+        values = [place > 0, model.counts[0][levels[0].at] > 0, np.log10(chance)]
+        for level, own in zip(levels[1:], model.chances[1:]):
+            chance = np.where(level.at >= 0, own[level.at], chance)
+        starts = np.flatnonzero(place == 0)
+        tokens, known_tokens, base, full = (np.add.reduceat(np.where(place > 0, v, 0), starts) for v in (*values, np.log10(chance)))
+        return pa.table({"doc_id": block["doc_id"].combine_chunks().flatten(), "held_out": block["held_out"].combine_chunks().flatten(),
+                         "n_tokens": pa.array(tokens, pa.int64()), "n_known": pa.array(known_tokens, pa.int64()),
+                         "train_tokens": pa.array([model.total] * len(starts), pa.int64()), "base_score": base, "score": full})
+
+    scores = write_table(with_replies(score, f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"),
+                         run_path(run, "scores"))
+    # Only the name goes; the files stay in the run folder.
+    spark.sql(f"DROP TABLE {name}")
+    return scores

@@ -10,43 +10,58 @@ from roomcast.llm import katz
 from .corpus import ODD, SCHEMA, passage, rows
 
 
-def plain_model(texts):
-    """Chance of a word after another, by the definition: seen pairs, then the backoff to single words."""
-    pairs, words = Counter(), Counter()
+def plain_model(texts, order):
+    """Chance of a word after others, by the definition: seen n-grams, then the backoff to shorter ones."""
+    grams = [Counter() for _ in range(order)]
     for tokens in texts:
-        pairs.update(zip([" ", *tokens], tokens))
-        words.update(tokens)
+        line = [" ", *tokens]
+        for k in range(order):
+            grams[k].update(tuple(line[j - k:j + 1]) for j in range(max(k, 1), len(line)))
+    words = grams[0]
     total, size = sum(words.values()), len(words)
-    single = lambda w: (words[w] + 1) / (total + size + 1)
-    factor = katz.discounts(Counter(pairs.values()))
+    factors = [katz.discounts(Counter(g.values())) for g in grams]
     after = defaultdict(dict)
-    for (h, w), n in pairs.items():
-        after[h][w] = n * factor.get(n, 1.0)
+    for g in grams[1:]:
+        for gram, n in g.items():
+            after[gram[:-1]][gram[-1]] = n
 
-    def chance(h, w):
-        if h not in after:
-            return single(w)
-        n = sum(c for (a, _), c in pairs.items() if a == h)
-        scale = min(1.0, n * n / (n + 1) / sum(after[h].values())) / n
-        left = 1 - scale * sum(after[h].values())
-        return scale * after[h][w] if w in after[h] else left * single(w) / (1 - sum(map(single, after[h])))
-    return words, single, chance
+    def chance(history, word):
+        if not history:
+            return (words[word,] + 1) / (total + size + 1)
+        seen = after.get(history)
+        if not seen:
+            return chance(history[1:], word)
+        n = sum(seen.values())
+        kept = {w: c * factors[len(history)].get(c, 1.0) for w, c in seen.items()}
+        scale = min(1.0, n * n / (n + 1) / sum(kept.values())) / n
+        if word in kept:
+            return scale * kept[word]
+        return (1 - scale * sum(kept.values())) * chance(history[1:], word) / (1 - sum(chance(history[1:], w) for w in seen))
+    return words, chance
 
 
-def test_scores_match_the_definition(spark):
+@pytest.mark.parametrize("order", [1, 2, 3])
+def test_scores_match_the_definition(spark, order):
     texts = [passage(i, 30, 40) for i in range(40)] + ODD + ["Same Same same"] * 9
-    data = rows(texts) + rows(["w1 w2 again"], 3) * 2
-    held = F.col("doc_id") % 5 == 2
-    got = katz.score_texts(spark.createDataFrame(data, SCHEMA), held).collect()
+    data = rows(texts) + rows(["w1 w2 again"], 3) * 2 + [(None, "w1 w2 w3", None, None, None)]
+    docs = spark.createDataFrame(data, SCHEMA).repartition(5).withColumnRenamed("lang", "block")
+    got = katz.score_texts(docs, F.col("doc_id") % 5 == 2, order).collect()
     tokens = [re.findall(r"[^\x20\x09-\x0D]+", "".join(c.lower() if c.isascii() else c for c in r[1] or "")) + [" "] for r in data]
-    words, single, chance = plain_model([t for r, t in zip(data, tokens) if r[0] % 5 != 2])
+    held = [r[0] is not None and r[0] % 5 == 2 for r in data]
+    words, chance = plain_model([t for h, t in zip(held, tokens) if not h], order)
     # All known words and the class of unknown ones add up to one after any history.
-    for h in (" ", "same", "w1"):
-        assert sum(chance(h, w) for w in [*words, "unknown"]) == pytest.approx(1)
-    want = sorted((r[0], r[0] % 5 == 2, len(t), sum(w in words for w in t), sum(words.values()),
-                   sum(math.log10(single(w)) for w in t), sum(math.log10(chance(h, w)) for h, w in zip([" ", *t], t))) for r, t in zip(data, tokens))
-    assert [tuple(r)[:5] for r in sorted(map(tuple, got))] == [r[:5] for r in want]
-    for a, b in zip(sorted(map(tuple, got)), want):
+    for history in (" ",), ("same",), ("w1",), ("same", "same"), (" ", "w1"):
+        if len(history) < order:
+            assert sum(chance(history, w) for w, in [*words, ("unknown",)]) == pytest.approx(1)
+    want = []
+    for r, h, t in zip(data, held, tokens):
+        line = [" ", *t]
+        want.append((-1 if r[0] is None else r[0], h, len(t), sum((w,) in words for w in t), sum(words.values()),
+                     sum(math.log10(chance((), w)) for w in t),
+                     sum(math.log10(chance(tuple(line[max(j - order + 1, 0):j]), line[j])) for j in range(1, len(line)))))
+    got = sorted((-1 if r.doc_id is None else r.doc_id, *r[1:]) for r in got)
+    assert [r[:5] for r in got] == [r[:5] for r in sorted(want)]
+    for a, b in zip(got, sorted(want)):
         assert a[5:] == pytest.approx(b[5:])
 
 
