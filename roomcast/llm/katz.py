@@ -87,13 +87,6 @@ class Level:
     shorter: np.ndarray
 
 
-def _level(keys, at, times, history, shorter) -> Level:
-    order = np.argsort(keys)
-    rank = np.empty(len(keys) + 1, dtype=np.int64)
-    rank[order], rank[-1] = np.arange(len(keys)), -1
-    return Level(keys[order], rank[at], times[order], history[order], shorter[order])
-
-
 def block_levels(words: np.ndarray, tokens: np.ndarray, counts: np.ndarray, held: np.ndarray, order: int) -> tuple[list[Level], np.ndarray]:
     """The n-grams of a block, one level for each length, and each token's place in its text.
 
@@ -103,19 +96,24 @@ def block_levels(words: np.ndarray, tokens: np.ndarray, counts: np.ndarray, held
     first = np.cumsum(size) - size
     place = np.arange(size.sum()) - np.repeat(first, size)
     learnt = np.repeat(~held, size) & (place > 0)
-    none = np.full(len(words), -1)
-    levels = [_level(words, tokens, np.bincount(tokens[learnt], minlength=len(words)), none, none)]
+    by_hash = np.argsort(words)
+    rank = np.empty(len(words), dtype=np.int64)
+    rank[by_hash] = np.arange(len(words))
+    none = np.empty(0, dtype=np.int64)
+    levels = [Level(words[by_hash], rank[tokens], np.bincount(tokens[learnt], minlength=len(words))[by_hash], none, none)]
     single = levels[0]
     for k in range(2, order + 1):
         below = levels[-1]
         ends = np.flatnonzero(place >= k - 1)
-        _, example, which = np.unique(below.at[ends - 1] * len(words) + single.at[ends], return_index=True, return_inverse=True)
+        hashes = _mixed(below.keys[below.at[ends - 1]], single.keys[single.at[ends]])
+        by_hash = np.argsort(hashes)
+        hashes, ends = hashes[by_hash], ends[by_hash]
+        new = np.ones(len(hashes), dtype=bool)
+        new[1:] = hashes[1:] != hashes[:-1]
+        which, example = np.cumsum(new) - 1, ends[new]
         at = np.full(len(tokens), -1)
         at[ends] = which
-        example = ends[example]
-        history = below.at[example - 1]
-        levels.append(_level(_mixed(below.keys[history], single.keys[single.at[example]]), at,
-                             np.bincount(which[learnt[ends]], minlength=len(example)), history, below.at[example]))
+        levels.append(Level(hashes[new], at, np.bincount(which[learnt[ends]], minlength=len(example)), below.at[example - 1], below.at[example]))
     return levels, place
 
 
@@ -230,7 +228,7 @@ class Model:
         found = {}
         for row in replies.sort_by([("level", "ascending"), ("bucket", "ascending")]).to_pylist():
             found.setdefault(row["level"], []).append(row["reply"])
-        replied = [np.concatenate([unpack(r, np.uint64) for r in found[k + 1]]) for k in range(len(levels))]
+        replied = [np.concatenate([np.empty(0, np.uint64), *[unpack(r, np.uint64) for r in found.get(k + 1, [])]]) for k in range(len(levels))]
         self.counts = [(r >> np.uint64(2)).astype(np.int64) for r in replied]
         self.shared, self.first = ([(r & np.uint64(bit)) > 0 for r in replied] for bit in (2, 1))
         distinct, self.total = seen[1][-2:]
@@ -336,7 +334,8 @@ def score_texts(docs: DataFrame, held_out: Column, order: int = 2) -> DataFrame:
         chance = model.chances[0][levels[0].at]
         values = [place > 0, model.counts[0][levels[0].at] > 0, np.log10(chance)]
         for level, own in zip(levels[1:], model.chances[1:]):
-            chance = np.where(level.at >= 0, own[level.at], chance)
+            longer = level.at >= 0
+            chance[longer] = own[level.at[longer]]
         starts = np.flatnonzero(place == 0)
         tokens, known_tokens, base, full = (np.add.reduceat(np.where(place > 0, v, 0), starts) for v in (*values, np.log10(chance)))
         return pa.table({"doc_id": block["doc_id"].combine_chunks().flatten(), "held_out": block["held_out"].combine_chunks().flatten(),

@@ -67,3 +67,10 @@ def test_scores_match_the_definition(spark, order):
 
 def test_empty_table(spark):
     assert katz.score_texts(spark.createDataFrame([], SCHEMA), F.lit(False)).collect() == []
+
+
+def test_texts_without_words_score_their_end(spark):
+    docs = spark.createDataFrame(rows([None, "", " "]), SCHEMA)
+    got = katz.score_texts(docs, F.lit(False), 3).collect()
+    assert [(r.n_tokens, r.n_known, r.train_tokens) for r in got] == [(1, 1, 3)] * 3
+    assert all(10 ** r.base_score == pytest.approx(4 / 5) and r.score < 0 for r in got)
