@@ -77,6 +77,18 @@ def _neighbours(texts: DataFrame, *keys: str) -> DataFrame:
     return words.select(*keys, F.explode(pairs).alias("pair")).select(*keys, "pair.*")
 
 
+def _words_before(text: Column, entities: Column) -> Column:
+    """The whole word before each entity, however long it is or far away (empty: none, or it holds an entity itself).
+
+    It is looked for from the end of the entity before, so that no part of a text is searched twice.
+    """
+    def word(entity, i):
+        since = F.when(i > 0, F.get(entities, i - 1)["end"]).otherwise(0)
+        between = F.concat(F.when(since == 0, " ").otherwise(""), F.substring(text, since + 1, entity["start"] - since))
+        return F.regexp_extract(between, rf"[{SPACE}]([^{SPACE}]++)[{SPACE}]++$", 1)
+    return F.transform(entities, word)
+
+
 def trusted_cues(docs: DataFrame, run: str, text: str = "text") -> DataFrame:
     """``cue``: words after which identifiers stand, learnt from the known entities of all of ``docs``.
 
@@ -85,10 +97,10 @@ def trusted_cues(docs: DataFrame, run: str, text: str = "text") -> DataFrame:
     both are scored in turn.  Tables are written to ``run``, so that joins know their sizes.
     """
     words = docs.select(F.lower(text).alias("text"))
-    seeds = words.select("text", F.explode(known_entities(F.col("text"))).alias("seed"))
-    before = F.regexp_extract(F.substring(F.col("text"), F.greatest(F.col("seed.start") - 40, F.lit(0)) + 1, F.least(F.col("seed.start"), F.lit(40))),
-                              rf"(?:^|[{SPACE}])([^{SPACE}]+)[{SPACE}]+$", 1)
-    followed = write_table(seeds.select(before.alias("cue")).where("cue != ''").groupBy("cue")
+    # As a column, the entities of a text are found once.
+    found = words.select("text", known_entities(F.col("text")).alias("entities"))
+    before = _words_before(F.col("text"), F.col("entities"))
+    followed = write_table(found.select(F.explode(before).alias("cue")).where("cue != ''").groupBy("cue")
                            .agg(F.count("*").alias("seeds")).where(F.col("seeds") >= SUPPORT), run_path(run, "followed"))
     numbered = F.col("token").rlike("[0-9]")
     shape = F.regexp_replace(F.regexp_replace("token", "[0-9]+", "0"), r"\p{L}+", "a")

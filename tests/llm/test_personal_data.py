@@ -1,5 +1,7 @@
 import re
 
+from pyspark.sql import functions as F
+
 from roomcast.llm import personal_data
 
 from .corpus import ODD, SCHEMA, passage, rows
@@ -50,3 +52,18 @@ def test_rare_cues_count_however_many_common_words_stand_before_entities(spark):
     got = personal_data.find_personal_data(docs).where(f"doc_id >= {len(texts) - 2}").collect()
     assert sorted(texts[r.doc_id][s.start:s.end] for r in got for s in r.entities) == ["T-77", "T-78"]
     assert personal_data.learn_cues(docs) == ["ticket:"]
+
+
+def test_long_and_distant_cues_count(spark):
+    for cue, gap in (("contact-" * 8 + ":", " "), ("contact:", " " * 60), ("contact:", "\n" * 200)):
+        texts = [f"{passage(i, 9)} {cue}{gap}someone{i}@mail.example.com" for i in range(30)] + [f"{cue}{gap}ID-{i}77 é" for i in range(8)]
+        docs = spark.createDataFrame(rows(texts), SCHEMA)
+        got = personal_data.find_personal_data(docs).where("doc_id >= 30").collect()
+        assert sorted(texts[r.doc_id][s.start:s.end] for r in got for s in r.entities) == [f"ID-{i}77" for i in range(8)]
+
+
+def test_words_before_entities_are_whole(spark):
+    text = "a@b.c x@y.z;mail 1.2.3.4 at  5.6.7.8,9.9.9.9 no1.1.1.1"
+    found = spark.createDataFrame([(text,)], "text string").select(
+        personal_data._words_before(F.col("text"), personal_data.known_entities(F.col("text"))).alias("cues")).first()
+    assert list(found.cues) == ["", "", "", "at", "", ""]
