@@ -133,8 +133,9 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int, scale: int) -> DataFra
     the score is the integer inner product; ties go to the smaller id.  Rows with a
     query's id are its own and no candidates; repeated queries count once.  Null,
     empty and not wholly finite vectors take no part, nor do null ids; vectors of
-    unlike lengths don't meet.  Blocks of queries meet blocks of the index, and every meeting gives k
-    rows a query at most.
+    unlike lengths don't meet.  Every block of the index lies in one of as many groups as there are
+    shuffle partitions, and each group gets the queries once.  Every meeting of two blocks gives k rows
+    a query at most.
     """
     spark = vectors.sparkSession
     ship_package(spark)
@@ -143,7 +144,9 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int, scale: int) -> DataFra
                                 SliceIndex.columns), run_path(run, "index"))
     asked = _blocks(_quantised(queries, scale).dropDuplicates(["vec_id"]), QUERY_ROWS, "query_ids array<long>, queries array<long>",
                     lambda ids, values: {"query_ids": _longs(ids), "queries": _longs(values)}).drop("block")
-    meetings = asked.join(index.select("block", "size"), "size").join(index.drop("size"), "block")
+    groups = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    meetings = (asked.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+                .join(index.withColumn("group", F.pmod(F.xxhash64("block"), F.lit(groups)).cast("int")), ["size", "group"]))
 
     def search(batches):
         for batch in batches:

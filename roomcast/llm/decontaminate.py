@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roomcast.llm.words import Alphabet, fresh, split_words, with_text_columns
+from roomcast.session import new_run_dir
+from roomcast.sources.sinks import run_path, write_table
 
 # Digits, letters and all bytes of other scripts make words; A-Z count as a-z.
 ALPHANUMERIC = Alphabet(bytes([*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]), lower=True)
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # Benchmark text whose windows are broadcast at a time; larger benchmarks take several passes.
 BLOCK_BYTES = 4 << 20
 
@@ -86,27 +90,35 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 13, text
     A word is hit if it lies in an occurrence of any window of ``benchmark``
     (``item_id, text``); runs are word positions, end exclusive, in order and
     apart.  items holds the distinct item_ids as sorted strings; windows of items
-    without an id count as hits but name no item.  A null text has no words.
-    Beyond BLOCK_BYTES the benchmark is scanned block by block.
+    without an id count as hits but name no item.  A null text has no words.  Repeated items count once.
+    A benchmark beyond BLOCK_BYTES is taken in blocks, each in a pass of its own that writes what it
+    finds, so that no task and no pass holds more than one block's windows.
     """
-    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text IS NOT NULL")
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text IS NOT NULL").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
-    found = []
-    out = docs
-    for i in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == i)
+    words, runs, named = (fresh(docs, f.name) for f in FOUND)
+    schema = T.StructType([T.StructField(n, f.dataType) for n, f in zip((words, runs, named), FOUND)])
+
+    def scan(texts: DataFrame, part: DataFrame) -> DataFrame:
         known = window_set([tuple(r) for r in part.collect()], window)
-        added = [fresh(out, f"{f.name}_{i}") for f in FOUND]
-        schema = T.StructType([T.StructField(n, f.dataType) for n, f in zip(added, FOUND)])
-        out = with_text_columns(out, text, schema, lambda texts, known=known: _find(texts, known))
-        found.append(added)
-    runs = F.array_sort(F.concat(*[F.col(f[1]) for f in found]))
-    merged = F.aggregate(runs, F.expr("array_repeat(struct(0L AS start, 0L AS end), 0)"), _merge)
-    hits = F.struct(
-        F.col(found[0][0]).alias("n_words"), merged.alias("runs"),
-        F.array_sort(F.array_distinct(F.concat(*[F.col(f[2]) for f in found]))).alias("items"))
-    return (out.select(*[F.col(c) for c in docs.columns], hits.alias(name))
+        return with_text_columns(texts, text, schema, lambda t: _find(t, known))
+
+    if blocks == 1:
+        out = scan(docs, items)
+    else:
+        # Equal texts have the same hits, so a text's digest finds them again.
+        same, run = fresh(docs, "same"), new_run_dir(docs.sparkSession, "benchmark")
+        keyed = docs.withColumn(same, F.unhex(F.sha2(F.col(text), 256)))
+        found = [write_table(scan(keyed.select(same, text), items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == i))
+                             .where(F.size(runs) > 0).select(same, runs, named).dropDuplicates([same]), run_path(run, f"block-{i}"))
+                 for i in range(blocks)]
+        hits = reduce(DataFrame.unionByName, found).groupBy(same).agg(*[F.flatten(F.collect_list(c)).alias(c) for c in (runs, named)])
+        out = (keyed.join(hits, same, "left").withColumn(words, F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long"))
+               .withColumns({c: F.coalesce(c, F.array().cast(schema[c].dataType)) for c in (runs, named)}))
+    merged = F.aggregate(F.array_sort(runs), F.expr("array_repeat(struct(0L AS start, 0L AS end), 0)"), _merge)
+    found_all = F.struct(F.col(words).alias("n_words"), merged.alias("runs"), F.array_sort(F.array_distinct(named)).alias("items"))
+    return (out.select(*[F.col(c) for c in docs.columns], found_all.alias(name))
             .withColumn(name, F.col(name).withField("n_hit", F.aggregate(
                 F.col(f"{name}.runs"), F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"]))))
 

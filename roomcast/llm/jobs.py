@@ -66,8 +66,12 @@ def token_file_digest(docs: DataFrame) -> DataFrame:
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document a mix of all sources to target weights takes."""
-    mixed = mixing.mix_sources(table(spark, folder, "documents"))
+    """How many words of each document a mix of all sources to target weights takes.
+
+    Within a source, documents are preferred by the logarithm of their length: a longer one is likelier to be taken.
+    """
+    docs = table(spark, folder, "documents").select("doc_id", "source", "text", F.log2(F.length("text") + 2).alias("preference"))
+    mixed = mixing.mix_sources(docs, preference="preference")
     return mixed.select("doc_id", "mix.size", "mix.source_size", "mix.target",
                         (F.col("mix.copies") * F.col("mix.size")).alias("taken"))
 

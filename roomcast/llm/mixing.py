@@ -95,28 +95,42 @@ def _fill(sized: DataFrame, plan: DataFrame, most_copies: int, run: str) -> Data
     return cut.select("source", F.shiftleft(F.col("bucket") + nearer, shift).alias("up_to"))
 
 
+def _per_preference(levels: DataFrame, targets: DataFrame, most_copies: int) -> DataFrame:
+    """``targets`` with the copies to expect for each unit of preference.
+
+    ``levels`` has ``source, preference, size``.  What documents at the limit of most_copies can't
+    take goes to the less preferred ones.  The share is worked out for each number of levels at the
+    limit; it grows until the right number is reached and falls after that, so the largest counts.
+    """
+    down = Window.partitionBy("source").orderBy(F.desc("preference"))
+    before = F.coalesce(F.sum("size").over(down.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    rest = F.sum(F.col("size") * F.col("preference")).over(down.rowsBetween(0, Window.unboundedFollowing))
+    shares = _with_sources(levels, targets).select("source", F.when(rest > 0, (F.col("target") - most_copies * before) / rest).alias("share"))
+    most = shares.groupBy("source").agg(F.coalesce(F.max("share"), F.lit(0.0)).alias("per_preference"))
+    return _with_sources(targets, most)
+
+
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_copies: int = MOST_COPIES,
                 preference: str | None = None, seed: int = 0, name: str = "mix",
                 doc_id: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
     """``docs`` with a struct column: size (words), source_size, target, and copies to take.
 
     Within a source the expected copies of a document are in proportion to its
-    ``preference`` (a column of positive numbers; equal if not given).  The whole part is
-    certain; one more copy goes by Pareto order sampling, where documents rank by
+    ``preference`` (a column of positive numbers, rounded to sixteenths of a power of two; equal
+    if not given, and 1 if null or not positive), up to most_copies.  The whole part is certain; one more copy goes by Pareto order sampling, where documents rank by
     random odds over inclusion odds and the lowest are taken up to the target.
     The random numbers come from a hash of doc_id and text, so reruns agree and
     repeated rows fare alike.  A null source is a source of its own.
     """
     run = new_run_dir(docs.sparkSession, "mix")
     uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id, text), 12) / F.lit(float(1 << 52))
-    liking = F.coalesce(F.col(preference), F.lit(1.0)) if preference else F.lit(1.0)
-    parts = [F.col(source).alias("source"), uniform.alias("u"), liking.cast("double").alias("preference")]
+    # Rounded, a source has a bounded number of different preferences.
+    liking = F.coalesce(F.pow(F.lit(2.0), F.round(16 * F.log2(F.col(preference).cast("double"))) / 16), F.lit(1.0)) if preference else F.lit(1.0)
+    parts = [F.col(source).alias("source"), uniform.alias("u"), liking.alias("preference")]
     sized = write_table(docs.select(*parts, count_words(text).alias("size")), run_path(run, "sizes"))
-    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"),
-                                         F.sum(F.col("size") * F.col("preference")).alias("liked_size"))
-    targets = source_targets(totals, weights, most_copies)
-    plan = write_table(targets.withColumn("per_preference", F.when(F.col("liked_size") > 0, F.col("target") / F.col("liked_size"))
-                                          .otherwise(0.0)), run_path(run, "targets"))
+    levels = write_table(sized.groupBy("source", "preference").agg(F.sum("size").alias("size")), run_path(run, "levels"))
+    targets = source_targets(levels.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most_copies)
+    plan = write_table(_per_preference(levels, targets, most_copies), run_path(run, "targets"))
     filled = _fill(sized, plan, most_copies, run).withColumnRenamed("source", "_source")
     plan = write_table(plan.join(filled, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source"),
                        run_path(run, "plan"))

@@ -56,6 +56,17 @@ def test_preferred_documents_are_taken_in_proportion(spark):
     assert [rate[i] for i in (1, 2, 3)] == pytest.approx([0.25, 0.5, 0.75], abs=0.05)
 
 
+def test_what_documents_at_the_limit_cannot_take_goes_to_others(spark):
+    docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("a few words here").alias("text"),
+                                    F.when(F.col("id") < 1000, "0").otherwise("1").alias("source"),
+                                    F.when(F.col("id") % 10 == 0, 64.0).otherwise(F.col("id") % 2).alias("liking"))
+    # Source 0 should take 2.5 times its size: 3 copies of a tenth, and 2.44 of the others.
+    got = mixing.mix_sources(docs, weights=(5.0, 3.0), preference="liking").where("source = '0'")
+    rate = {r.liking: (r.rate, r.target) for r in got.groupBy("liking", "mix.target").agg(F.avg("mix.copies").alias("rate")).collect()}
+    assert rate[64.0] == (3, 10_000)
+    assert [rate[x][0] for x in (0.0, 1.0)] == pytest.approx([2.44, 2.44], abs=0.08)
+
+
 def test_mix_repeats_rows(spark):
     docs = corpus(spark).withColumnRenamed("lang", "mix")
     mixed = mixing.mixed_documents(docs)
