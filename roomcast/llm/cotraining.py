@@ -14,6 +14,8 @@ from pyspark.sql import types as T
 
 from roomcast.llm.decontaminate import ALPHANUMERIC
 from roomcast.llm.words import fresh, split_words, with_text_columns
+from roomcast.session import new_run_dir
+from roomcast.sources.sinks import run_path, write_table
 
 # Hashed features; the first STATISTICS * LEVELS are levels of character statistics.
 FEATURES = 1 << 18
@@ -24,13 +26,15 @@ SIGNS = [b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".,;:?'\"()", b"!", b"|<
 STEM = 5
 STATISTICS = len(SIGNS) + 1
 
-# At most so many documents are drawn with labels, and as many without, to fit the views on.
+# At most so many labelled documents are drawn to fit the views on; all others take part without labels.
 SAMPLE = 8000
 # Features that a view weighs at most, and documents that a feature must occur in.
 TELLING, LEAST_ROWS = 300, 4
 ROUNDS = 3
 SURE = 0.98
 METADATA = ("lang", "source", "n_chars")
+# Columns with each view's features.
+VIEWS = ("words", "metadata")
 
 
 def text_features(texts: pa.Array) -> pa.Array:
@@ -86,8 +90,9 @@ class Rows:
     def take(self, which: np.ndarray) -> Rows:
         return Rows.of([self.ids[self.at[i]:self.at[i + 1]] for i in which])
 
-    def plus(self, more: Rows) -> Rows:
-        return Rows(np.concatenate([self.ids, more.ids]), np.concatenate([self.at, self.at[-1] + more.at[1:]]))
+    @classmethod
+    def of_lists(cls, lists: pa.ListArray) -> Rows:
+        return cls(np.asarray(lists.flatten()).astype(np.int64), np.concatenate([[0], np.cumsum(np.diff(np.asarray(lists.offsets)))]).astype(np.int64))
 
     def sums(self, weights: np.ndarray) -> np.ndarray:
         return np.diff(np.concatenate([[0.0], np.cumsum(weights[self.ids], dtype=np.float64)])[self.at])
@@ -119,34 +124,63 @@ def _descend(gradient, start: np.ndarray, steps: int, rate: float) -> np.ndarray
     return x
 
 
-def telling_features(rows: Rows, good: np.ndarray, most: int) -> np.ndarray:
+@dataclass
+class Counts:
+    """How many bad and good documents there are, and how many of each hold each feature."""
+
+    rows: np.ndarray
+    features: np.ndarray
+
+    @classmethod
+    def none(cls) -> Counts:
+        return cls(np.zeros(2), np.zeros((2, FEATURES)))
+
+    def add(self, rows: Rows, good: np.ndarray) -> None:
+        """Count ``rows``, of which ``good`` is 1, 0, or -1 for those to leave out."""
+        owner = np.repeat(good, np.diff(rows.at))
+        for label in (0, 1):
+            self.rows[label] += np.count_nonzero(good == label)
+            self.features[label] += np.bincount(rows.ids[owner == label], minlength=FEATURES)
+
+
+def telling_features(counts: Counts, most: int) -> np.ndarray:
     """The features whose share of good documents is least likely to be chance."""
-    n = np.bincount(rows.ids, minlength=FEATURES)
-    with_good = np.bincount(rows.ids, weights=np.repeat(good, np.diff(rows.at)), minlength=FEATURES)
-    share = np.clip(good.mean(), 1e-3, 1 - 1e-3)
-    score = np.abs(with_good - n * share) / np.sqrt(np.maximum(n, 1) * share * (1 - share))
+    n = counts.features.sum(axis=0)
+    share = np.clip(counts.rows[1] / max(counts.rows.sum(), 1), 1e-3, 1 - 1e-3)
+    score = np.abs(counts.features[1] - n * share) / np.sqrt(np.maximum(n, 1) * share * (1 - share))
     best = np.argsort(-score * (n >= LEAST_ROWS), kind="stable")[:most]
     return best[n[best] >= LEAST_ROWS]
 
 
-def fit_view(rows: Rows, good: np.ndarray) -> View:
-    """Fit on four fifths of the rows and calibrate on the rest."""
+def fit_view(rows: Rows, good: np.ndarray, learnt: Counts) -> View:
+    """Fit on four fifths of the labelled rows and calibrate on the rest.
+
+    A feature's evidence is its log ratio of good to bad documents, among the labelled ones and
+    those ``learnt`` from the other view.  The labelled rows give the weight of all such
+    evidence, and how far single features depart from it.
+    """
     held = np.arange(len(good)) % 5 == 0
     train, rest = rows.take(np.flatnonzero(~held)), rows.take(np.flatnonzero(held))
     y = good[~held].astype(np.float64)
-    used = telling_features(train, y, TELLING) if len(y) else np.empty(0, dtype=np.int64)
+    counts = Counts(learnt.rows.copy(), learnt.features.copy())
+    counts.add(train, good[~held])
+    used = telling_features(counts, TELLING)
+    bad_share, good_share = (counts.features[:, used] + 0.5) / (counts.rows[:, None] + 1)
+    ratio = np.log(good_share / bad_share)
     place = np.full(FEATURES, -1)
     place[used] = np.arange(len(used))
     ids, owner = place[train.ids], np.repeat(np.arange(len(y)), np.diff(train.at))
     ids, owner = ids[ids >= 0], owner[ids >= 0]
 
     def gradient(w):
-        error = sigmoid(np.bincount(owner, weights=w[ids], minlength=len(y)) + w[-1]) - y
-        return np.append(np.bincount(ids, weights=error[owner], minlength=len(used)) + 0.1 * w[:-1], error.sum())
+        """w has one departure for each feature, then the common weight and the constant."""
+        error = sigmoid(np.bincount(owner, weights=(ratio * (w[:-2] + w[-2]))[ids], minlength=len(y)) + w[-1]) - y
+        of_feature = ratio * np.bincount(ids, weights=error[owner], minlength=len(used))
+        return np.concatenate([of_feature + 0.1 * w[:-2], [of_feature.sum(), error.sum()]])
 
-    w = _descend(gradient, np.zeros(len(used) + 1), 200, 0.3)
+    w = _descend(gradient, np.zeros(len(used) + 2), 200, 0.3)
     weights = np.zeros(FEATURES)
-    weights[used] = w[:-1]
+    weights[used] = ratio * (w[:-2] + w[-2])
     x, y = rest.sums(weights) + w[-1], good[held].astype(np.float64)
     # Two pseudo-rows keep the slope finite when the view parts the rows without error.
     x, y = np.append(x, [x.max(initial=1), x.min(initial=-1)]), np.append(y, [0.5, 0.5])
@@ -169,49 +203,70 @@ class Classifier:
     prior: float
 
 
-def co_train(views: tuple[Rows, Rows], good: np.ndarray, pool: tuple[Rows, Rows], rounds: int = ROUNDS,
-             sure: float = SURE) -> Classifier:
-    """Fit both views; in each round, what one is sure of in the pool becomes a label for the other."""
-    if not len(good):
-        return Classifier(View(np.zeros(FEATURES)), View(np.zeros(FEATURES)), 0.0)
-    share = (good.sum() + 1) / (len(good) + 2)
-    labels = [np.full(len(p.at) - 1, -1) for p in pool]
-    fitted: list[View] = []
-    for turn in range(rounds + 1):
-        fitted = []
-        for rows, extra, given in zip(views, pool, labels):
-            new = np.flatnonzero(given >= 0)
-            fitted.append(fit_view(rows.plus(extra.take(new)), np.concatenate([good, given[new]])))
-        if turn < rounds:
-            chance = [sigmoid(view.log_odds(p)) for view, p in zip(fitted, pool)]
-            for mine, other in ((0, 1), (1, 0)):
-                labels[other] = np.where(chance[mine] >= sure, 1, np.where(chance[mine] <= 1 - sure, 0, labels[other]))
-    return Classifier(fitted[0], fitted[1], float(np.log(share / (1 - share))))
-
-
-def train_classifier(docs: DataFrame, labels: DataFrame, metadata: Sequence[str] = METADATA, sample: int = SAMPLE) -> Classifier:
-    """Co-train on at most ``sample`` labelled and ``sample`` other documents.
+def confident_counts(pool: DataFrame, views: Sequence[View], sure: float) -> list[Counts]:
+    """For each view, counts of the documents in ``pool`` whose label the other view is sure of.
+
+    Every task adds up its documents; at most two numbers a feature and view reach Spark's driver.
+    """
+    def count(batches):
+        found = [Counts.none() for _ in views]
+        for batch in batches:
+            rows = [Rows.of_lists(batch.column(name)) for name in VIEWS]
+            chance = [sigmoid(view.log_odds(r)) for view, r in zip(views, rows)]
+            for counts, own, other in zip(found, rows, reversed(chance)):
+                counts.add(own, np.where(other >= sure, 1, np.where(other <= 1 - sure, 0, -1)))
+        for i, counts in enumerate(found):
+            # The number of documents follows the features.
+            numbers = np.concatenate([counts.features, counts.rows[:, None]], axis=1).astype(np.int64)
+            ids = np.flatnonzero(numbers.any(axis=0))
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(ids), i)), pa.array(ids), *map(pa.array, numbers[:, ids])],
+                                             names=["view", "id", "bad", "good"])
+
+    summed = (pool.select(*VIEWS).mapInArrow(count, "view long, id long, bad long, good long")
+              .groupBy("view", "id").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).toArrow())
+    view, ids, bad, good = (summed[c].to_numpy() for c in ("view", "id", "bad", "good"))
+    out = []
+    for i in range(len(views)):
+        numbers = np.zeros((2, FEATURES + 1))
+        numbers[:, ids[view == i]] = bad[view == i], good[view == i]
+        out.append(Counts(numbers[:, -1], numbers[:, :-1]))
+    return out
+
+
+def _with_words(docs: DataFrame) -> DataFrame:
+    """``docs`` with the features of their text in its place."""
+    return with_text_columns(docs, "text", T.StructType([T.StructField("words", T.ArrayType(T.IntegerType()))]),
+                             lambda texts: [text_features(texts)]).drop("text")
+
+
+def train_classifier(docs: DataFrame, labels: DataFrame, metadata: Sequence[str] = METADATA, sample: int = SAMPLE,
+                     rounds: int = ROUNDS, sure: float = SURE) -> Classifier:
+    """Co-train on at most ``sample`` labelled documents and all others.
 
     ``labels`` has ``doc_id, quality, toxic``; a document is good if quality is 1 and toxic 0.
-    Both samples are drawn by a hash of doc_id.  Rows with a null id or label take no part.
+    The labelled documents are drawn by a hash of doc_id; of rows that share an id one counts.
+    Labels without an id or value take no part.  In each round, what one view is sure of among all
+    other documents, null ids and repeated rows included, becomes labels for the other view.
     Without any labels every document scores one half.
     """
     marked = (labels.where("doc_id IS NOT NULL AND quality IS NOT NULL AND toxic IS NOT NULL")
               .groupBy("doc_id").agg(F.min((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good")))
-    chosen = marked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    ids = docs.select("doc_id").where("doc_id IS NOT NULL").distinct()
-    others = (ids.join(marked, "doc_id", "left_anti").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-              .withColumn("good", F.lit(None).cast("boolean")))
-    # Both samples are bounded, so they can be broadcast.
-    drawn = docs.join(F.broadcast(chosen.unionByName(others)), "doc_id")
-    drawn = drawn.select("text", "good", metadata_features(metadata, dict(docs.dtypes)).alias("metadata"))
-    kept = with_text_columns(drawn, "text", T.StructType([T.StructField("words", T.ArrayType(T.IntegerType()))]),
-                             lambda texts: [text_features(texts)]).select("good", "metadata", "words").toArrow()
-    good = np.array([-1 if g is None else int(g) for g in kept["good"].to_pylist()])
-    views = [Rows(np.asarray(c.flatten()).astype(np.int64), np.asarray(c.offsets).astype(np.int64))
-             for c in (kept[name].combine_chunks() for name in ("words", "metadata"))]
-    labelled, pool = np.flatnonzero(good >= 0), np.flatnonzero(good < 0)
-    return co_train(tuple(v.take(labelled) for v in views), good[labelled], tuple(v.take(pool) for v in views))
+    run = new_run_dir(docs.sparkSession, "classifier")
+    # The sample is bounded, so it can be broadcast.
+    chosen = F.broadcast(write_table(marked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample), run_path(run, "labels")))
+    parts = docs.select("doc_id", "text", metadata_features(metadata, dict(docs.dtypes)).alias("metadata"))
+    kept = (_with_words(parts.join(chosen, "doc_id")).groupBy("doc_id", "good")
+            .agg(F.min(F.struct(*VIEWS)).alias("row")).orderBy("doc_id").select("good", "row.*").toArrow())
+    good = np.array(kept["good"].to_pylist(), dtype=np.int64)
+    if not len(good):
+        return Classifier(View(np.zeros(FEATURES)), View(np.zeros(FEATURES)), 0.0)
+    labelled = [Rows.of_lists(kept[name].combine_chunks()) for name in VIEWS]
+    pool = write_table(_with_words(parts.join(chosen, "doc_id", "left_anti").drop("doc_id")), run_path(run, "features"))
+    views = [fit_view(rows, good, Counts.none()) for rows in labelled]
+    for _ in range(rounds):
+        views = [fit_view(rows, good, learnt) for rows, learnt in zip(labelled, confident_counts(pool, views, sure))]
+    share = (good.sum() + 1) / (len(good) + 2)
+    return Classifier(*views, float(np.log(share / (1 - share))))
 
 
 def score_documents(docs: DataFrame, classifier: Classifier, metadata: Sequence[str] = METADATA, name: str = "quality") -> DataFrame:
@@ -219,9 +274,7 @@ def score_documents(docs: DataFrame, classifier: Classifier, metadata: Sequence[
     own, page = fresh(docs, "text_odds"), fresh(docs, "page_odds")
 
     def evidence(texts):
-        found = text_features(texts)
-        rows = Rows(np.asarray(found.flatten()).astype(np.int64), np.asarray(found.offsets).astype(np.int64))
-        return [pa.array(classifier.text.log_odds(rows))]
+        return [pa.array(classifier.text.log_odds(Rows.of_lists(text_features(texts))))]
 
     weights = classifier.metadata.weights
     # At most TELLING features have a weight.

@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from roomcast.llm import cotraining
@@ -35,3 +36,33 @@ def test_without_labels_all_stay(spark):
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert cotraining.keep_good_documents(docs, none).count() == len(ODD)
     assert cotraining.keep_good_documents(docs.limit(0), none).count() == 0
+
+
+def test_one_round_counts_what_the_other_view_is_sure_of(spark):
+    """Feature 1 of the text and feature 2 of the metadata speak for good documents, 3 and 4 against."""
+    rng = random.Random(2)
+    data = [([9] + [x for x in (1, 3) if rng.random() < 0.5], [x for x in (2, 4, 5) if rng.random() < 0.5]) for _ in range(500)]
+    weights = [{1: 5.0, 3: -5.0}, {2: 5.0, 4: -5.0}]
+    views = []
+    for part in weights:
+        views.append(cotraining.View(np.zeros(cotraining.FEATURES)))
+        views[-1].weights[list(part)] = list(part.values())
+    pool = spark.createDataFrame(data * 2, "words array<int>, metadata array<int>").repartition(5)
+    got = cotraining.confident_counts(pool, views, sure=0.98)
+    for own, counts in enumerate(got):
+        rows, features = [0, 0], {}
+        for row in data * 2:
+            evidence = sum(weights[1 - own].get(x, 0) for x in row[1 - own])
+            if evidence:
+                rows[evidence > 0] += 1
+                for x in row[own]:
+                    features[x, int(evidence > 0)] = features.get((x, int(evidence > 0)), 0) + 1
+        assert counts.rows.tolist() == rows
+        assert {(int(x), int(label)): n for label, x in np.argwhere(counts.features) for n in [counts.features[label, x]]} == features
+
+
+def test_repeated_labelled_rows_count_once(spark):
+    docs = spark.createDataFrame([(i, passage(i % 20, 9), "en", "s", 1) for i in range(40)], SCHEMA)
+    marks = spark.createDataFrame([(i, i % 2, 0) for i in range(30)], "doc_id long, quality int, toxic int")
+    once, often = (cotraining.train_classifier(d, marks, rounds=0) for d in (docs, docs.union(docs.where("doc_id = 3")).repartition(3)))
+    assert once.prior == often.prior and (once.text.weights == often.text.weights).all()
