@@ -21,6 +21,8 @@ KNOWN = {
     "card": r"(?<![0-9])[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+# What every known entity without white space holds.
+MAYBE_KNOWN = r"@|[0-9]\.[0-9]|\+[0-9]|[0-9-]{14}"
 UP_TO_255 = r"0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 
 # Words that stand before known entities may be cues if at least SUPPORT entities follow them
@@ -89,36 +91,68 @@ def _words_before(text: Column, entities: Column) -> Column:
     return F.transform(entities, word)
 
 
+def _broad(word: Column) -> Column:
+    """A cue stands for all words that differ in their numbers alone; 0 is any number."""
+    return F.regexp_replace(word, "[0-9]+", "0")
+
+
 def trusted_cues(docs: DataFrame, run: str, text: str = "text") -> DataFrame:
     """``cue``: words after which identifiers stand, learnt from the known entities of all of ``docs``.
 
     Known entities are the first instances.  A cue is as good as the instances that
     follow it, and an instance, taken by its shape, as good as the cues before it;
-    both are scored in turn.  Tables are written to ``run``, so that joins know their sizes.
+    both are scored in turn.  Shapes that stand mostly after trusted cues then suggest
+    further cues, which no known entity needs to follow, and these further shapes.
+    Repeated rows count each time.  Tables are written to ``run``, so that joins know their sizes.
     """
     words = docs.select(F.lower(text).alias("text"))
     # As a column, the entities of a text are found once.
     found = words.select("text", known_entities(F.col("text")).alias("entities"))
     before = _words_before(F.col("text"), F.col("entities"))
-    followed = write_table(found.select(F.explode(before).alias("cue")).where("cue != ''").groupBy("cue")
-                           .agg(F.count("*").alias("seeds")).where(F.col("seeds") >= SUPPORT), run_path(run, "followed"))
+    seeds = (found.select(F.explode(before).alias("cue")).where("cue != ''").groupBy(_broad(F.col("cue")).alias("cue"))
+             .agg(F.count("*").alias("seeds")).where(F.col("seeds") >= SUPPORT))
     numbered = F.col("token").rlike("[0-9]")
-    shape = F.regexp_replace(F.regexp_replace("token", "[0-9]+", "0"), r"\p{L}+", "a")
-    after = write_table(_neighbours(words).join(followed, "cue").groupBy("cue", "seeds", F.when(numbered, shape).alias("shape"))
-                        .agg(F.count("*").alias("n"), F.max(F.when(numbered, F.size(known_entities(F.col("token"))) > 0)).alias("seed")),
+    shape = F.regexp_replace(_broad(F.col("token")), r"\p{L}+", "a")
+    after = write_table(_neighbours(words).groupBy(_broad(F.col("cue")).alias("cue"), F.when(numbered, shape).alias("shape"))
+                        .agg(F.count("*").alias("n"), F.max(F.when(numbered & F.col("token").rlike(MAYBE_KNOWN),
+                                                                   F.size(known_entities(F.col("token"))) > 0)).alias("seed")),
                         run_path(run, "after"))
+    totals = write_table(after.where("cue != ''").groupBy("cue").agg(F.sum("n").alias("all"), F.sum(F.when(F.col("shape").isNotNull(), F.col("n"))).alias("ids"))
+                         .where(F.col("ids") >= SHARE * F.col("all")), run_path(run, "totals"))
+    pairs = write_table(after.where("shape IS NOT NULL").withColumn("seed", F.coalesce("seed", F.lit(False))), run_path(run, "pairs"))
+    return _further_cues(pairs, totals, _first_cues(pairs, totals, seeds, run), run)
+
+
+def _first_cues(pairs: DataFrame, totals: DataFrame, seeds: DataFrame, run: str) -> DataFrame:
+    """``cue``: those that known entities follow, if what else follows them is as good."""
     # Known entities and unseen ones share a cue, so a cue may have some of both.
-    good = after.groupBy("cue", "seeds").agg(F.sum("n").alias("all")).where(F.col("seeds") >= SHARE * F.col("all")).select("cue")
-    pairs = write_table(after.where("shape IS NOT NULL").join(good, "cue").select("cue", "shape", "n", "seed"), run_path(run, "pairs"))
-    scored = pairs.withColumn("score", F.col("seed").cast("double"))
+    good = seeds.join(totals, "cue").where(F.col("seeds") >= SHARE * F.col("all")).select("cue")
+    near = write_table(pairs.join(good, "cue"), run_path(run, "near"))
+    scored = near.withColumn("score", F.col("seed").cast("double"))
     for _ in range(ROUNDS):
         cues = scored.groupBy("cue").agg((F.sum(F.col("n") * F.col("score")) / F.sum("n")).alias("trust"))
-        shapes = (pairs.join(cues, "cue").groupBy("shape")
+        shapes = (near.join(cues, "cue").groupBy("shape")
                   .agg(F.when(F.max("seed"), 1.0).otherwise(F.sum(F.col("n") * F.col("trust")) / F.sum("n")).alias("score")))
-        scored = pairs.join(shapes, "shape")
+        scored = near.join(shapes, "shape")
     return write_table(cues.where(F.col("trust") >= CONFIDENCE).select("cue"), run_path(run, "cues"))
 
 
+def _further_cues(pairs: DataFrame, totals: DataFrame, cues: DataFrame, run: str) -> DataFrame:
+    """``cues`` and those that their finds suggest.
+
+    A shape counts if at least SHARE of all its instances follow trusted cues, and a
+    word becomes a cue if such shapes make up at least CONFIDENCE of all that follows it.
+    """
+    for i in range(1, ROUNDS + 1):
+        shapes = (pairs.join(cues.withColumn("trusted", F.lit(True)), "cue", "left").groupBy("shape")
+                  .agg(F.sum("n").alias("all"), F.sum(F.when(F.col("trusted"), F.col("n"))).alias("trusted"))
+                  .where(F.col("trusted") >= SHARE * F.col("all")).select("shape"))
+        new = (pairs.join(shapes, "shape").groupBy("cue").agg(F.sum("n").alias("finds")).where(F.col("finds") >= SUPPORT)
+               .join(totals, "cue").where(F.col("finds") >= CONFIDENCE * F.col("all")).select("cue"))
+        cues = write_table(cues.union(new).distinct(), run_path(run, f"cues-{i}"))
+    return cues
+
+
 def learn_cues(docs: DataFrame, text: str = "text") -> list[str]:
     """The trusted cues of ``docs`` in order."""
     return sorted(r.cue for r in trusted_cues(docs, new_run_dir(docs.sparkSession, "cues"), text).collect())
@@ -126,8 +160,9 @@ def learn_cues(docs: DataFrame, text: str = "text") -> list[str]:
 
 def _cue_pattern(cues: Column) -> Column:
     """Any of ``cues``, white space, and a token with a digit in it."""
-    # Lower-cased words hold no \E, so they can be quoted whole.
-    any_cue = F.array_join(F.transform(cues, lambda c: F.concat(F.lit(r"\Q"), c, F.lit(r"\E"))), "|")
+    # Lower-cased words hold no \E, so they can be quoted, but for their numbers.
+    any_cue = F.array_join(F.transform(cues, lambda c: F.concat(
+        F.lit(r"\Q"), F.replace(c, F.lit("0"), F.lit(r"\E[0-9]++\Q")), F.lit(r"\E"))), "|")
     return F.concat(F.lit(rf"(?iu)(?<![^{SPACE}])(?:"), any_cue, F.lit(rf")[{SPACE}]++(?=[^{SPACE}0-9]*+[0-9])[^{SPACE}]++"))
 
 
@@ -144,7 +179,7 @@ def find_personal_data(docs: DataFrame, text: str = "text", name: str = "entitie
     # Equal texts have the same cues, so a text's digest finds them again.
     digest = F.unhex(F.sha2(F.col(text), 256))
     texts = docs.select(digest.alias(same), F.lower(text).alias("text"))
-    cues_of = write_table(_neighbours(texts, same).where(F.col("token").rlike("[0-9]")).join(cues, "cue")
+    cues_of = write_table(_neighbours(texts, same).where(F.col("token").rlike("[0-9]")).withColumn("cue", _broad(F.col("cue"))).join(cues, "cue")
                           .groupBy(same).agg(F.collect_set("cue").alias(cued)), run_path(run, "cues_of_texts"))
     found = (docs.withColumn(known, known_entities(F.coalesce(F.col(text), F.lit("")))).withColumn(same, digest)
              .join(cues_of, same, "left"))

@@ -62,6 +62,18 @@ def test_long_and_distant_cues_count(spark):
         assert sorted(texts[r.doc_id][s.start:s.end] for r in got for s in r.entities) == [f"ID-{i}77" for i in range(8)]
 
 
+def test_finds_suggest_further_cues(spark):
+    """No known entity follows badge: or desk7:, whose identifiers look like those after contact:."""
+    texts = [f"{passage(i, 9)} contact: someone{i}@mail.example.com" for i in range(30)]
+    texts += [f"contact: ID-{i}77 {passage(i, 5)} room {i} of ours" for i in range(12)]
+    texts += [f"{passage(i, 4)} badge: ID-{i}5 and gate {i}" for i in range(10)] + [f"desk{i}: XY-{i}5 here" for i in range(9)]
+    docs = spark.createDataFrame(rows(texts), SCHEMA)
+    assert personal_data.learn_cues(docs) == ["badge:", "contact:", "desk0:"]
+    got = personal_data.find_personal_data(docs).where("doc_id >= 42").collect()
+    assert [[texts[r.doc_id][s.start:s.end] for s in r.entities] for r in sorted(got, key=lambda r: r.doc_id)] == [
+        [f"ID-{i}5"] for i in range(10)] + [[f"XY-{i}5"] for i in range(9)]
+
+
 def test_words_before_entities_are_whole(spark):
     text = "a@b.c x@y.z;mail 1.2.3.4 at  5.6.7.8,9.9.9.9 no1.1.1.1"
     found = spark.createDataFrame([(text,)], "text string").select(
