@@ -18,9 +18,12 @@ SPACE = r"\x20\x09-\x0D"
 KNOWN = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-    "card": r"(?<![0-9])[0-9](?:[\x20-]?[0-9])++",
+    # Runs of fewer digits are no cards, whole or in part.
+    "card": r"(?<![0-9])[0-9](?:[\x20-]?[0-9]){13,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+# Texts without a match of these, which are quickly searched for, hold no such entity.
+HINTS = {"email": "@", "ip": r"\.[0-9]+\.[0-9]", "card": KNOWN["card"], "phone": r"\+[0-9]"}
 # What every known entity without white space holds.
 MAYBE_KNOWN = r"@|[0-9]\.[0-9]|\+[0-9]|[0-9-]{14}"
 UP_TO_255 = r"0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
@@ -49,26 +52,28 @@ def _valid(kind: str, found: Column) -> Column:
     return F.lit(True)
 
 
+NO_PLACES = "array_repeat(struct(0 AS start, 0 AS `order`, '' AS kind, 0 AS end, '' AS found), 0)"
+
+
 def _places(text: Column, pattern: str | Column, kind: str, order: int) -> Column:
     """All matches as ``start, order, kind, end, found``, in characters.
 
     What lies between the matches gives their places: each starts where the gap before it ends.
     """
     found, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
-    none = F.expr("array_repeat(struct(0 AS start, 0 AS `order`, '' AS kind, 0 AS end, '' AS found), 0)")
-
     def add(done, pair):
         start = F.coalesce(F.try_element_at(done, F.lit(-1))["end"], F.lit(0)) + F.length(pair["gap"])
         return F.concat(done, F.array(F.struct(start.alias("start"), F.lit(order).alias("order"), F.lit(kind).alias("kind"),
                                                (start + F.length(pair["found"])).alias("end"), pair["found"].alias("found"))))
     pairs = F.filter(F.arrays_zip(gaps.alias("gap"), found.alias("found")), lambda p: p["found"].isNotNull())
-    return F.aggregate(pairs, none, add)
+    return F.aggregate(pairs, F.expr(NO_PLACES), add)
 
 
 def known_entities(text: Column) -> Column:
     """Emails, IP addresses, card and phone numbers, by start, then kind."""
     def of(kind, order):
-        return F.filter(_places(text, KNOWN[kind], kind, order), lambda p: _valid(kind, p["found"]))
+        found = F.filter(_places(text, KNOWN[kind], kind, order), lambda p: _valid(kind, p["found"]))
+        return F.when(text.rlike(HINTS[kind]), found).otherwise(F.expr(NO_PLACES))
     return F.array_sort(F.concat(*[of(kind, order) for order, kind in enumerate(KNOWN)]))
 
 
