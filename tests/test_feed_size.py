@@ -32,3 +32,13 @@ def test_partitions_grow_with_the_table(spark):
 def test_closes_merge_with_one_shuffle_and_one_sort(spark):
     plan = _plan(quotes.quotes_upsert(_feed(spark)).sortWithinPartitions("ticker", "trade_date"))
     assert plan.count("Exchange") == 1 and plan.count("Sort [") == 1 and "Aggregate" not in plan
+
+
+def test_feed_report_compares_neighbours(spark):
+    day, other = DAYS[:2]
+    early, late = (dt.datetime.combine(day, dt.time(22)) + dt.timedelta(n) for n in (0, 3))
+    rows = [("A", "m1", day, 1.0, 1, early)] * 3 + [("A", "m1", day, None, 1, late)] * 2 + [
+        ("A", "m1", other, float("nan"), 1, late), ("B", "m1", day, 2.0, 1, early)]
+    report = quotes.quote_quality_report(spark.createDataFrame(rows, QUOTES))
+    assert _plan(report).count("Exchange") == 2
+    assert [tuple(r) for r in report.collect()] == [("m1", 7, 3, 3, 1, 2, 1, 3)]
