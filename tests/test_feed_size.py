@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from roomcast.functions.partitions import gathered
+from roomcast.operators import events
 from roomcast.sources import quotes
 from roomcast.sources.tables import QUOTES
 
@@ -42,3 +44,14 @@ def test_feed_report_compares_neighbours(spark):
     report = quotes.quote_quality_report(spark.createDataFrame(rows, QUOTES))
     assert _plan(report).count("Exchange") == 2
     assert [tuple(r) for r in report.collect()] == [("m1", 7, 3, 3, 1, 2, 1, 3)]
+
+
+def test_reactions_take_one_pass_over_the_closes(spark):
+    closes = spark.createDataFrame([("A", d, None if i in (1, 4) else 100.0 + i) for i, d in enumerate(DAYS[:8])],
+                                   "ticker string, trade_date date, close double")
+    calendar = spark.createDataFrame([(i, "A", dt.datetime.combine(d, dt.time(9))) for i, d in enumerate(
+        [DAYS[0] - dt.timedelta(1), DAYS[1], DAYS[2], DAYS[2], DAYS[6]])], "event_id bigint, ticker string, event_ts timestamp_ntz")
+    out = events.event_reaction(calendar, closes)
+    assert _plan(out).count("Window [") == 1
+    got = {r.event_day: r.reaction_pct for r in out.collect()}
+    assert got == {DAYS[1]: pytest.approx(5.0), DAYS[2]: pytest.approx((106 / 102 - 1) * 100)}
