@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from roomcast.functions.partitions import gathered
 from roomcast.operators import events
+from roomcast.plans.inputs import ingested
 from roomcast.sources import quotes
 from roomcast.sources.tables import QUOTES
 
@@ -36,6 +39,26 @@ def test_closes_merge_with_one_shuffle_and_one_sort(spark):
     assert plan.count("Exchange") == 1 and plan.count("Sort [") == 1 and "Aggregate" not in plan
 
 
+@pytest.fixture
+def landed(spark):
+    """A landed feed, with shuffles that keep all their partitions."""
+    folder = tempfile.mkdtemp(prefix="feed-size-")
+    _feed(spark).write.parquet(os.path.join(folder, "quotes.parquet"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield folder
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def _tickers_in_files(df) -> tuple[int, int]:
+    files = df.select("ticker", F.input_file_name().alias("file"))
+    return files.distinct().count(), files.select("file").distinct().count()
+
+
+def test_stored_closes_of_a_ticker_share_a_file(spark, landed):
+    pairs, files = _tickers_in_files(ingested(spark, landed, "closes"))
+    assert pairs == 40 and files > 1
+
+
 def test_feed_report_compares_neighbours(spark):
     day, other = DAYS[:2]
     early, late = (dt.datetime.combine(day, dt.time(22)) + dt.timedelta(n) for n in (0, 3))
