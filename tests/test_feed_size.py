@@ -14,6 +14,7 @@ from roomcast.operators import events
 from roomcast.plans.inputs import ingested
 from roomcast.sources import quotes
 from roomcast.sources.tables import QUOTES
+from roomcast.streaming import quotes_upsert
 
 DAYS = [dt.date(2024, 1, 1) + dt.timedelta(d) for d in range(90)]
 
@@ -59,6 +60,15 @@ def test_stored_closes_of_a_ticker_share_a_file(spark, landed):
     assert pairs == 40 and files > 1
 
 
+def test_streamed_closes_of_a_ticker_share_a_file(spark, landed):
+    table = os.path.join(landed, "table")
+    quotes_upsert.start(spark, os.path.join(landed, "quotes.parquet"), table, os.path.join(landed, "checkpoint"),
+                        file_glob="*").awaitTermination()
+    pairs, files = _tickers_in_files(spark.read.parquet(table))
+    assert pairs == 40 and files > 1
+    assert quotes_upsert.close_table(spark, table).count() == 40 * len(DAYS)
+
+
 def test_feed_report_compares_neighbours(spark):
     day, other = DAYS[:2]
     early, late = (dt.datetime.combine(day, dt.time(22)) + dt.timedelta(n) for n in (0, 3))
