@@ -59,7 +59,7 @@ def bucket_backtest(spark: SparkSession, landed_dir: str, out_dir: str | None =
     base = companies.select(*keys).distinct()
     momentum = signals.entity_momentum(s.gate, interest, companies).join(bucket_of, "ticker")
     fwd = s.fwd.join(bucket_of, "ticker")
-    picks = selection.gated_topk(s.gate.join(base, "market"), momentum, keys)
+    picks = s._keep(selection.gated_topk(s.gate.join(base, "market"), momentum, keys))
     trades = jobs._persist(spark, selection.backtest_trades(picks, fwd, keys), "bucket_trades", out_dir)
     baseline = selection.baseline_stats(fwd, companies, base, keys)
     return selection.backtest_summary(trades, picks, baseline, base, keys)

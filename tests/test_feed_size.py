@@ -1,4 +1,4 @@
-"""Steps over the vendor feed shuffle and sort it once, in partitions of bounded size."""
+"""Steps over the vendor feed and the search pulls shuffle and sort them once, in partitions of bounded size."""
 
 from __future__ import annotations
 
@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from roomcast.functions.partitions import gathered
 from roomcast.operators import events
 from roomcast.plans.inputs import ingested
-from roomcast.sources import quotes
-from roomcast.sources.tables import QUOTES
+from roomcast.sources import quotes, search
+from roomcast.sources.tables import QUOTES, SEARCH_INTEREST
 from roomcast.streaming import quotes_upsert
 
 DAYS = [dt.date(2024, 1, 1) + dt.timedelta(d) for d in range(90)]
@@ -69,6 +69,21 @@ def test_streamed_closes_of_a_ticker_share_a_file(spark, landed):
     assert quotes_upsert.close_table(spark, table).count() == 40 * len(DAYS)
 
 
+def test_search_pulls_are_read_with_one_shuffle_and_one_sort(spark):
+    early, late = (dt.datetime(2024, 3, n) for n in (1, 2))
+
+    def pull(request, ticker, week, interest, at):
+        return request, "m1", ticker, "inn", DAYS[7 * week], interest, False, at
+
+    rows = [pull(9, "A", 0, 1, early), pull(3, "A", 0, 2, late), pull(4, "A", 0, 3, late), pull(4, "A", 1, None, late),
+            pull(4, "A", 2, 3, early), pull(5, "B", 0, 7, early)]
+    weekly = search.search_weekly(spark.createDataFrame(rows * 3, SEARCH_INTEREST))
+    plan = _plan(weekly)
+    assert plan.count("Exchange") == 1 and plan.count("Sort [") == 1 and "Aggregate" not in plan
+    assert sorted((r.ticker, r.week, r.interest) for r in weekly.collect()) == [
+        ("A", DAYS[0], 3.0), ("A", DAYS[7], None), ("A", DAYS[14], 3.0), ("B", DAYS[0], 7.0)]
+
+
 def test_feed_report_compares_neighbours(spark):
     day, other = DAYS[:2]
     early, late = (dt.datetime.combine(day, dt.time(22)) + dt.timedelta(n) for n in (0, 3))

@@ -96,6 +96,11 @@ def test_buckets_match_a_loop(spark, landed):
         assert r.baseline_mean == (base if base is None else pytest.approx(base))
 
 
+def test_buckets_rank_their_companies_once(spark, landed):
+    """The summary starts from the stored picks, and doesn't read and rank all search interest again."""
+    assert "Window" not in variants.bucket_backtest(spark, landed)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_room_rate_lags_are_those_of_the_scan(spark, landed, tmp_path):
     got = variants.lodging_ppi_nowcast(spark, landed, out_dir=str(tmp_path))
     scan = jobs.indicator_lag_scan(spark, landed).where("measure = 'lodging_ppi'").drop("measure")
